@@ -1,0 +1,26 @@
+"""Broadcast a join side only when its size is proven small.
+
+Reference tables (thresholds, default routes, the registry) are small today but
+some grow with the number of accounts. ``small_side`` counts the rows once and
+hints a broadcast only under the limit; past it the join is left to Spark's
+shuffle join and adaptive execution.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rigwatch.config import DEFAULT
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
