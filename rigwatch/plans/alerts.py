@@ -16,7 +16,113 @@ from rigwatch.functions.timeparts import hour_start, in_hours, utc_day, utc_hour
 from rigwatch.operators import alerts as al
 from rigwatch.operators import cycles as cyc
 from rigwatch.plans.context import Fleet
-from rigwatch.plans.oracle_parts import CYCLES, READINGS, STATES, with_ctes
+from rigwatch.plans.oracle_parts import ALERTS, READINGS, STATES, with_ctes
+
+# Reference SQL of the registry-based jobs reads the landed tables plus the
+# registry table as a view named ``registry`` (account, site, registered_count).
+MISSING_MACHINES_SQL = with_ctes(
+    ALERTS, "SELECT account, poll_ts, site, 'missing' AS kind, missing AS machines FROM missing_counts WHERE missing > 0"
+)
+MISSING_REPORT_SQL = with_ctes(
+    ALERTS, "SELECT account, poll_ts, site, registered_count, listed, missing FROM missing_counts WHERE missing > 0"
+)
+RULE_SET_SQL = with_ctes(ALERTS, "SELECT account, poll_ts, site, kind, machines FROM alerts_all")
+QUIET_HOURS_GATE_SQL = with_ctes(ALERTS, "SELECT account, poll_ts, site, kind, machines FROM gated")
+ALERT_DIGEST_COUNTS_SQL = with_ctes(
+    ALERTS,
+    """
+SELECT account, poll_ts, count(*)::BIGINT AS alerts,
+       coalesce(sum(machines) FILTER (WHERE kind = 'offline'), 0)::BIGINT AS offline_machines,
+       coalesce(sum(machines) FILTER (WHERE kind = 'low'), 0)::BIGINT AS low_machines,
+       coalesce(sum(machines) FILTER (WHERE kind = 'missing'), 0)::BIGINT AS missing_machines
+FROM gated GROUP BY account, poll_ts
+""",
+)
+MISSING_MACHINE_MINUTES_SQL = with_ctes(
+    ALERTS,
+    """
+SELECT CAST(timezone('UTC', poll_ts) AS DATE) AS day, account, site, count(*)::BIGINT AS cycles,
+       (15 * sum(missing))::BIGINT AS missing_minutes
+FROM missing_counts WHERE missing > 0 GROUP BY 1, 2, 3
+""",
+)
+ACCOUNT_AVAILABILITY_DAILY_SQL = with_ctes(
+    ALERTS,
+    """
+, r AS (SELECT day, account, count(*) AS readings, count(*) FILTER (WHERE hashrate > 0) AS hashing
+        FROM site_readings GROUP BY 1, 2),
+m AS (SELECT CAST(timezone('UTC', poll_ts) AS DATE) AS day, account, sum(missing) AS missing
+      FROM missing_counts WHERE missing > 0 GROUP BY 1, 2)
+SELECT coalesce(r.day, m.day) AS day, coalesce(r.account, m.account) AS account,
+       coalesce(readings, 0)::BIGINT AS readings, coalesce(hashing, 0)::BIGINT AS hashing,
+       coalesce(missing, 0)::BIGINT AS missing,
+       coalesce(hashing, 0) / (coalesce(readings, 0) + coalesce(missing, 0)) AS availability
+FROM r FULL OUTER JOIN m ON r.day = m.day AND r.account = m.account
+""",
+)
+ACCOUNT_STATUS_BOARD_SQL = with_ctes(
+    ALERTS,
+    """
+, latest AS (SELECT account, max(poll_ts) AS poll_ts FROM cycles GROUP BY account),
+lc AS (SELECT l.account, l.poll_ts, c.status FROM latest l JOIN cycles c USING (account, poll_ts)),
+cnt AS (SELECT account, poll_ts, count(*) AS listed, count(*) FILTER (WHERE state = 'offline') AS offline,
+               count(*) FILTER (WHERE state = 'low') AS low, count(*) FILTER (WHERE state = 'unknown') AS unknown,
+               sum(hashrate) AS total_hashrate
+        FROM states GROUP BY 1, 2),
+mis AS (SELECT account, poll_ts, sum(missing) AS missing FROM missing_counts WHERE missing > 0 GROUP BY 1, 2)
+SELECT lc.account, lc.poll_ts, lc.status, coalesce(listed, 0)::BIGINT AS listed,
+       coalesce(offline, 0)::BIGINT AS offline, coalesce(low, 0)::BIGINT AS low,
+       coalesce(unknown, 0)::BIGINT AS unknown,
+       CASE WHEN lc.status = 'error' THEN NULL ELSE coalesce(mis.missing, 0) END::BIGINT AS missing,
+       total_hashrate
+FROM lc LEFT JOIN cnt USING (account, poll_ts) LEFT JOIN mis USING (account, poll_ts)
+""",
+)
+SITE_STATUS_BOARD_SQL = with_ctes(
+    ALERTS,
+    """
+, latest AS (SELECT account, max(poll_ts) AS poll_ts FROM cycles WHERE status IN ('ok', 'empty') GROUP BY account),
+lv AS (SELECT s.account, s.poll_ts, s.site, count(*) AS live, count(*) FILTER (WHERE state = 'offline') AS offline,
+              count(*) FILTER (WHERE state = 'low') AS low
+       FROM states s JOIN latest l ON s.account = l.account AND s.poll_ts = l.poll_ts GROUP BY 1, 2, 3),
+rg AS (SELECT l.account, l.poll_ts, g.site, g.registered_count FROM latest l JOIN registry g ON g.account = l.account)
+SELECT coalesce(rg.account, lv.account) AS account, coalesce(rg.site, lv.site) AS site,
+       coalesce(rg.poll_ts, lv.poll_ts) AS poll_ts, rg.registered_count,
+       coalesce(live, 0)::BIGINT AS live, coalesce(offline, 0)::BIGINT AS offline, coalesce(low, 0)::BIGINT AS low,
+       CASE WHEN rg.registered_count IS NOT NULL
+            THEN greatest(rg.registered_count - coalesce(live, 0), 0) END::BIGINT AS missing
+FROM rg FULL OUTER JOIN lv ON rg.account = lv.account AND rg.poll_ts = lv.poll_ts AND rg.site IS NOT DISTINCT FROM lv.site
+""",
+)
+ALERT_TRANSITIONS_SQL = with_ctes(
+    ALERTS,
+    """
+, chain AS (
+  SELECT account, poll_ts, lag(poll_ts) OVER w AS prev_ts, lead(poll_ts) OVER w AS next_ts
+  FROM cycles WHERE status IN ('ok', 'empty') WINDOW w AS (PARTITION BY account ORDER BY poll_ts)
+),
+a AS (SELECT x.*, c.prev_ts, c.next_ts FROM alerts_all x JOIN chain c USING (account, poll_ts))
+SELECT account, site, kind, poll_ts, 'opened' AS change, machines FROM a
+WHERE NOT EXISTS (SELECT 1 FROM a b WHERE b.account = a.account AND b.site IS NOT DISTINCT FROM a.site
+                  AND b.kind = a.kind AND b.poll_ts = a.prev_ts)
+UNION ALL
+SELECT account, site, kind, next_ts AS poll_ts, 'cleared' AS change, NULL::BIGINT AS machines FROM a
+WHERE next_ts IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM a b WHERE b.account = a.account AND b.site IS NOT DISTINCT FROM a.site
+                  AND b.kind = a.kind AND b.poll_ts = a.next_ts)
+""",
+)
+REGISTRY_COVERAGE_SQL = with_ctes(
+    ALERTS,
+    """
+, g AS (SELECT account, sum(registered_count) AS registered_machines FROM registry GROUP BY account),
+p AS (SELECT account, bool_or(status = 'ok') AS ever_ok FROM cycles GROUP BY account)
+SELECT coalesce(g.account, p.account) AS account, g.account IS NOT NULL AS registered,
+       p.account IS NOT NULL AS fetched, coalesce(p.ever_ok, false) AS ever_ok,
+       registered_machines::BIGINT AS registered_machines
+FROM g FULL OUTER JOIN p ON g.account = p.account
+""",
+)
 
 
 def missing_machines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ WITH r AS (
   SELECT sample_id, account, poll_ts, unnest([
     CASE WHEN worker IS NULL THEN 'null_worker' END,
     CASE WHEN hashrate < 0 THEN 'negative_hashrate' END,
-    CASE WHEN detail IS NOT NULL AND NOT coalesce(json_valid(detail) AND json_type(detail) = 'OBJECT', false)
+    CASE WHEN detail IS NOT NULL
+          AND NOT (CASE WHEN json_valid(detail) THEN json_type(detail) = 'OBJECT' ELSE false END)
          THEN 'bad_detail' END,
     CASE WHEN epoch_us(poll_ts) % 900000000 <> 0 THEN 'off_grid' END,
     CASE WHEN received_ts < poll_ts THEN 'early_receipt' END]) AS reason

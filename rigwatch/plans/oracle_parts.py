@@ -72,3 +72,48 @@ runs AS (
 
 def with_ctes(ctes: str, body: str) -> str:
     return "WITH " + ctes.strip() + "\n" + body.strip() + "\n"
+
+# alerts over the registry table (a view named ``registry``: account, site,
+# registered_count, doc_id - the table written by the registry load)
+ALERTS = (
+    STATES
+    + ","
+    + CYCLES
+    + """,
+live AS (
+  SELECT account, poll_ts, site, count(*) AS n FROM site_readings WHERE site IS NOT NULL GROUP BY ALL
+),
+missing_counts AS (
+  SELECT c.account, c.poll_ts, g.site, g.registered_count,
+         coalesce(l.n, 0)::BIGINT AS listed, (g.registered_count - coalesce(l.n, 0))::BIGINT AS missing
+  FROM cycles c JOIN registry g ON g.account = c.account
+  LEFT JOIN live l ON l.account = c.account AND l.poll_ts = c.poll_ts AND l.site = g.site
+  WHERE c.status IN ('ok', 'empty')
+),
+alerts_all AS (
+  SELECT account, poll_ts, site, state AS kind, count(*)::BIGINT AS machines
+  FROM states WHERE state IN ('offline', 'low') GROUP BY ALL
+  UNION ALL
+  SELECT account, poll_ts, site, 'missing' AS kind, missing AS machines FROM missing_counts WHERE missing > 0
+),
+gated AS (
+  SELECT * FROM alerts_all
+  WHERE NOT (kind = 'offline' AND (hour(timezone('UTC', poll_ts)) >= 23 OR hour(timezone('UTC', poll_ts)) < 7))
+)"""
+)
+
+# resolved routes: own routes per channel, else the defaults of that channel
+ROUTES = """
+r AS (
+  SELECT DISTINCT account, lower(trim(channel)) AS channel, trim(address) AS address
+  FROM alert_routes WHERE enabled
+),
+accounts AS (SELECT account FROM pool_polls UNION SELECT account FROM worker_samples),
+own AS (SELECT r.* FROM r JOIN accounts a ON r.account = a.account),
+defaults AS (SELECT channel, address FROM r WHERE account IS NULL),
+routes AS (
+  SELECT account, channel, address FROM own
+  UNION ALL
+  SELECT a.account, d.channel, d.address FROM accounts a CROSS JOIN defaults d
+  WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.account = a.account AND o.channel = d.channel)
+)"""

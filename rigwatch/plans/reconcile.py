@@ -17,30 +17,31 @@ from pyspark.sql import functions as F
 
 from rigwatch.operators import alerts as al
 from rigwatch.plans.context import Fleet
+from rigwatch.plans.oracle_parts import READINGS, with_ctes
 
-# The readings/site/live-count definitions shared by the oracle queries below.
-READINGS_SQL = """
-readings AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY account, poll_ts, worker
-                                 ORDER BY received_ts, sample_id) AS rn
-    FROM worker_samples WHERE worker IS NOT NULL) WHERE rn = 1
-),
-site_readings AS (
-  SELECT *, CASE WHEN starts_with(worker, 'tq') THEN 'M'
-                 WHEN length(worker) = 5 THEN 'D'
-                 WHEN length(worker) = 6 OR starts_with(worker, 'rig') THEN 'H' END AS site
-  FROM readings
-)"""
-
-LIVE_SITE_COUNTS_SQL = (
-    "WITH "
-    + READINGS_SQL
-    + """
+LIVE_SITE_COUNTS_SQL = with_ctes(
+    READINGS,
+    """
 SELECT account, poll_ts, site, count(*)::BIGINT AS live_count
 FROM site_readings GROUP BY account, poll_ts, site
-"""
+""",
+)
+
+# over the landed tables plus the registry table (view ``registry``)
+RECONCILIATION_REPORT_SQL = with_ctes(
+    READINGS,
+    """
+, live AS (SELECT account, poll_ts, site, count(*)::BIGINT AS live_count
+           FROM site_readings WHERE site IS NOT NULL GROUP BY ALL)
+SELECT l.account, l.poll_ts, l.site, g.registered_count, l.live_count,
+       g.registered_count - l.live_count AS diff
+FROM live l JOIN registry g ON g.account = l.account AND g.site = l.site
+""",
+)
+RECONCILE_INNER_SQL = (
+    "SELECT account, poll_ts, site, registered_count, live_count FROM (" + RECONCILIATION_REPORT_SQL + ") t"
 )
+COUNT_DIFF_SQL = "SELECT account, poll_ts, site, diff FROM (" + RECONCILIATION_REPORT_SQL + ") t"
 
 
 def live_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:

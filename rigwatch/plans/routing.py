@@ -13,6 +13,7 @@ from rigwatch.operators import cycles as cyc
 from rigwatch.operators import routing as rt
 from rigwatch.plans.alerts import rules
 from rigwatch.plans.context import Fleet
+from rigwatch.plans.oracle_parts import ALERTS, ROUTES, with_ctes
 from rigwatch.session import table_path
 from rigwatch.sinks.tables import read_table, replace_partitions
 
@@ -51,13 +52,12 @@ WITH k AS (
   FROM alert_routes
 ),
 i AS (
-  SELECT route_id, account, list_sort(list_filter([
+  SELECT route_id, account, list_sort(list_distinct([
            CASE WHEN NOT enabled THEN 'disabled' END,
            CASE WHEN copies > 1 THEN 'duplicate' END,
            CASE WHEN channel <> ch THEN 'channel_spelling' END,
            CASE WHEN address <> ad THEN 'address_spaces' END,
-           CASE WHEN ch NOT IN ('email', 'dingtalk', 'wecom', 'telegram') THEN 'unknown_channel' END],
-         x -> x IS NOT NULL)) AS issues
+           CASE WHEN ch NOT IN ('email', 'dingtalk', 'wecom', 'telegram') THEN 'unknown_channel' END])) AS issues
   FROM k
 )
 SELECT * FROM i WHERE len(issues) > 0
@@ -70,6 +70,15 @@ def route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.audit(f.routes, f.params)
 
 
+CHANNEL_FANOUT_SQL = with_ctes(
+    ALERTS + "," + ROUTES,
+    """
+SELECT g.account, g.poll_ts, g.site, g.kind, g.machines, r.channel, r.address
+FROM gated g JOIN routes r ON r.account = g.account
+""",
+)
+
+
 def channel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gated alert addressed to every resolved route of its account."""
     f = Fleet(spark, data_dir)

@@ -171,7 +171,7 @@ WORKER_LAST_SEEN_SQL = with_ctes(
     """
 SELECT account, worker, max(poll_ts) AS last_seen,
        max(poll_ts) FILTER (WHERE hashrate > 0) AS last_hashing,
-       arg_max(hashrate, poll_ts) AS last_hashrate
+       arg_max_null(hashrate, poll_ts) AS last_hashrate
 FROM readings GROUP BY account, worker
 """,
 )
@@ -302,14 +302,18 @@ def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DETAIL_PARSE_SQL = """
-SELECT sample_id, v AS valid,
-       CASE WHEN v THEN detail->>'fw' END AS fw,
-       CASE WHEN v THEN CAST(detail->'temp_c' AS INT[]) END AS temp_c,
-       CASE WHEN v THEN CAST(detail->'fan_rpm' AS INT[]) END AS fan_rpm,
-       CASE WHEN v THEN coalesce(len(string_split(detail->>'log', chr(10))), 0)::INT END AS log_lines
-FROM (SELECT sample_id, detail,
-             coalesce(json_valid(detail) AND json_type(detail) = 'OBJECT', false) AS v
-      FROM worker_samples WHERE detail IS NOT NULL) t
+WITH v AS (
+  SELECT sample_id, detail,
+         CASE WHEN json_valid(detail) THEN json_type(detail) = 'OBJECT' ELSE false END AS valid
+  FROM worker_samples WHERE detail IS NOT NULL
+),
+j AS (SELECT sample_id, valid, CASE WHEN valid THEN detail END::JSON AS d FROM v)
+SELECT sample_id, valid,
+       d->>'fw' AS fw,
+       CAST(d->'temp_c' AS INT[]) AS temp_c,
+       CAST(d->'fan_rpm' AS INT[]) AS fan_rpm,
+       CASE WHEN valid THEN coalesce(len(string_split(d->>'log', chr(10))), 0)::INT END AS log_lines
+FROM j
 """
 
 DETAIL_SCHEMA = "fw STRING, temp_c ARRAY<INT>, fan_rpm ARRAY<INT>, log STRING"

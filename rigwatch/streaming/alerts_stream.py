@@ -3,12 +3,13 @@
 Both landed tables are read as one stream (their rows tagged by source). Each
 micro-batch:
 
-1. lands its poll attempts and samples, partitioned by cycle and batch id
-   (a replayed batch overwrites its own partitions);
+1. lands its poll attempts and samples, partitioned by UTC day and batch id
+   and sorted by cycle inside each file (a replayed batch overwrites its own
+   partitions);
 2. lists the cycles (account, poll_ts) it touched;
 3. recomputes the alerts of exactly those cycles from everything landed for
-   them so far (partition pruning on the cycle keeps this to the touched
-   cycles), with the registry and thresholds as static tables;
+   them so far (day partitions are pruned and row groups skipped by cycle),
+   with the registry and thresholds as static tables;
 4. appends the gated alerts as a new version of those cycles, and, for the
    outbox, the routed messages of those alerts.
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.config import DEFAULT, Params
-from rigwatch.functions.timeparts import micros
+from rigwatch.functions.timeparts import micros, utc_day
 from rigwatch.operators import alerts as al
 from rigwatch.operators import readings as rd
 from rigwatch.operators import registry as reg
@@ -65,14 +66,13 @@ CYCLE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-LANDED_POLLS = T.StructType(
-    [f for f in POOL_POLLS.fields if f.name in POLL_COLUMNS]
-    + [T.StructField("cycle", T.LongType()), T.StructField("batch_id", T.LongType())]
-)
-LANDED_SAMPLES = T.StructType(
-    [f for f in WORKER_SAMPLES.fields if f.name in SAMPLE_COLUMNS]
-    + [T.StructField("cycle", T.LongType()), T.StructField("batch_id", T.LongType())]
-)
+LANDED_TAIL = [
+    T.StructField("cycle", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+]
+LANDED_POLLS = T.StructType([f for f in POOL_POLLS.fields if f.name in POLL_COLUMNS] + LANDED_TAIL)
+LANDED_SAMPLES = T.StructType([f for f in WORKER_SAMPLES.fields if f.name in SAMPLE_COLUMNS] + LANDED_TAIL)
 OUTBOX_SCHEMA = T.StructType(
     ALERT_SCHEMA.fields[:5]
     + [
@@ -116,19 +116,22 @@ class AlertJob:
             batch.unpersist()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.withColumn("cycle", micros("poll_ts"))
-        polls = events.where(F.col("src") == "poll").select(*POLL_COLUMNS, "cycle")
-        samples = events.where(F.col("src") == "sample").select(*SAMPLE_COLUMNS, "cycle")
-        self.store.land("landed_polls", polls, batch_id, ["cycle"])
-        self.store.land("landed_samples", samples, batch_id, ["cycle"])
-        touched = events.select(*CYCLE_KEY, "cycle").distinct()
+        events = batch.withColumn("cycle", micros("poll_ts")).withColumn("day", utc_day("poll_ts"))
+        polls = events.where(F.col("src") == "poll").select(*POLL_COLUMNS, "cycle", "day")
+        samples = events.where(F.col("src") == "sample").select(*SAMPLE_COLUMNS, "cycle", "day")
+        self.store.land("landed_polls", polls, batch_id, ["day"], ["cycle", "account"])
+        self.store.land("landed_samples", samples, batch_id, ["day"], ["cycle", "account"])
+        touched = events.select(*CYCLE_KEY, "cycle", "day").distinct()
         # the distinct cycle times of one micro-batch: a few per trigger, a few
         # hundred when days-late rows arrive - a bounded list used for pruning
-        cycles = [r["cycle"] for r in touched.select("cycle").distinct().collect()]
-        if not cycles:
+        spans = touched.select("cycle", "day").distinct().collect()
+        if not spans:
             return
-        hist_polls = self.store.read("landed_polls", LANDED_POLLS).where(F.col("cycle").isin(cycles))
-        hist_samples = self.store.read("landed_samples", LANDED_SAMPLES).where(F.col("cycle").isin(cycles))
+        days = sorted({r["day"] for r in spans})
+        cycles = sorted({r["cycle"] for r in spans})
+        near = F.col("day").isin(days) & F.col("cycle").isin(cycles)
+        hist_polls = self.store.read("landed_polls", LANDED_POLLS).where(near)
+        hist_samples = self.store.read("landed_samples", LANDED_SAMPLES).where(near)
         keys = touched.select(*CYCLE_KEY)
         hist_polls = hist_polls.join(keys, on=CYCLE_KEY, how="left_semi")
         hist_samples = hist_samples.join(keys, on=CYCLE_KEY, how="left_semi")

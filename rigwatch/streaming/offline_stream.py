@@ -1,7 +1,7 @@
 """Streaming hourly offline report per account and site.
 
 Samples are read as a stream and landed per micro-batch, partitioned by the
-UTC hour of their cycle and the batch id. Each micro-batch recomputes the
+UTC day of their cycle and the batch id, sorted by hour inside each file. Each micro-batch recomputes the
 report of the (hour, account) pairs it touched from everything landed for
 those hours, and appends it as a new version; the report is the newest
 version of every (hour, account). A late or repeated sample therefore
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.config import DEFAULT, Params
-from rigwatch.functions.timeparts import MICROS_PER_HOUR, in_hours, micros, utc_hour
+from rigwatch.functions.timeparts import MICROS_PER_HOUR, in_hours, micros, utc_day, utc_hour
 from rigwatch.operators import readings as rd
 from rigwatch.plans.alerts import offline_hours
 from rigwatch.session import table_path
@@ -28,7 +28,11 @@ HOUR_KEY = ["hour_start", "account"]
 
 LANDED = T.StructType(
     [f for f in WORKER_SAMPLES.fields if f.name in SAMPLE_COLUMNS]
-    + [T.StructField("hour", T.LongType()), T.StructField("batch_id", T.LongType())]
+    + [
+        T.StructField("hour", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
 )
 REPORT_SCHEMA = T.StructType(
     [
@@ -66,14 +70,16 @@ class OfflineReportJob:
             batch.unpersist()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SAMPLE_COLUMNS).withColumn("hour", hour_of("poll_ts"))
-        self.store.land("landed_samples", rows, batch_id, ["hour"])
-        # distinct hours of one micro-batch: a bounded list used for partition pruning
-        hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
-        if not hours:
+        rows = batch.select(*SAMPLE_COLUMNS).withColumn("hour", hour_of("poll_ts")).withColumn("day", utc_day("poll_ts"))
+        self.store.land("landed_samples", rows, batch_id, ["day"], ["hour", "account"])
+        # distinct hours of one micro-batch: a bounded list used for pruning
+        spans = rows.select("hour", "day").distinct().collect()
+        if not spans:
             return
+        days = sorted({r["day"] for r in spans})
+        hours = sorted({r["hour"] for r in spans})
         touched = rows.select(F.timestamp_micros("hour").alias("hour_start"), "account").distinct()
-        hist = self.store.read("landed_samples", LANDED).where(F.col("hour").isin(hours))
+        hist = self.store.read("landed_samples", LANDED).where(F.col("day").isin(days) & F.col("hour").isin(hours))
         hist = hist.withColumn("hour_start", F.timestamp_micros("hour")).join(touched, on=HOUR_KEY, how="left_semi")
         readings = rd.with_site(rd.readings(hist, ["account", "poll_ts", "worker", "hashrate"]))
         report = offline_hours(readings)

@@ -36,9 +36,16 @@ class VersionedStore:
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
 
-    def land(self, name: str, rows: DataFrame, batch_id: int, partition_by: list[str]) -> None:
-        """Write this batch's rows under ``name``, replacing only its own partitions."""
+    def land(self, name: str, rows: DataFrame, batch_id: int, partition_by: list[str],
+             sort_by: list[str] | None = None) -> None:
+        """Write this batch's rows under ``name``, replacing only its own partitions.
+
+        ``sort_by`` orders rows inside each file so that parquet row-group
+        statistics let later reads skip to the keys they need.
+        """
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if sort_by:
+            tagged = tagged.sortWithinPartitions(*sort_by)
         replace_partitions(tagged, self.path(name), partition_by + ["batch_id"])
 
     def read(self, name: str, schema=None) -> DataFrame | None:
