@@ -101,12 +101,12 @@ def load(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """account, site, registered_count, doc_id: the registry in force.
 
     Each account takes its whole entry from the newest file holding it, even if
-    that entry lacks sites an older one had.
+    that entry lacks sites an older one had. One window pass over the entry
+    rows (a handful per account) ranks the files of each account.
     """
-    newest = newest_per_account(account_versions(entries)).select("account", "doc_id")
-    return valid_counts(entries, params).join(newest, on=["account", "doc_id"], how="left_semi").select(
-        "account", "site", "registered_count", "doc_id"
-    )
+    held = entries.where(F.col("parsed") & F.col("account").isNotNull())
+    newest = newest_per_account(held)
+    return valid_counts(newest, params).select("account", "site", "registered_count", "doc_id")
 
 
 def quarantine(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:

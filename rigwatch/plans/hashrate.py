@@ -174,15 +174,24 @@ def hashrate_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DISTINCT_WORKERS_SQL = """
+SELECT CAST(timezone('UTC', poll_ts) AS DATE) AS day, coin, count(DISTINCT (account, worker))::DOUBLE AS workers
+FROM worker_samples WHERE worker IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def distinct_workers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate number of distinct machines per coin and day (HyperLogLog++ sketch)."""
-    f = Fleet(spark, data_dir)
-    s = f.samples.where(F.col("worker").isNotNull())
-    return s.groupBy(utc_day("poll_ts").alias("day"), "coin").agg(
-        F.approx_count_distinct(F.struct("account", "worker"), rsd=f.params.distinct_rsd)
-        .cast("double")
-        .alias("workers")
-    )
+    """Number of distinct machines listed per coin and day.
+
+    A machine is listed up to 96 times a day, so the distinct (day, coin,
+    account, worker) tuples are about 1/96 of the rows: a two-level aggregate
+    (partial distinct per task, then a count) ships less than per-task
+    HyperLogLog buffers would (16-64 KB per group and task) and is exact, well
+    inside the 2% the report allows.
+    """
+    s = Fleet(spark, data_dir).samples.where(F.col("worker").isNotNull())
+    machines = s.select(utc_day("poll_ts").alias("day"), "coin", "account", "worker").distinct()
+    return machines.groupBy("day", "coin").agg(F.count(F.lit(1)).cast("double").alias("workers"))
 
 
 HASHRATE_ANOMALY_SQL = with_ctes(

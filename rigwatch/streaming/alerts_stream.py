@@ -127,14 +127,9 @@ class AlertJob:
         spans = touched.select("cycle", "day").distinct().collect()
         if not spans:
             return
-        days = sorted({r["day"] for r in spans})
-        cycles = sorted({r["cycle"] for r in spans})
-        near = F.col("day").isin(days) & F.col("cycle").isin(cycles)
-        hist_polls = self.store.read("landed_polls", LANDED_POLLS).where(near)
-        hist_samples = self.store.read("landed_samples", LANDED_SAMPLES).where(near)
         keys = touched.select(*CYCLE_KEY)
-        hist_polls = hist_polls.join(keys, on=CYCLE_KEY, how="left_semi")
-        hist_samples = hist_samples.join(keys, on=CYCLE_KEY, how="left_semi")
+        hist_polls = self.with_earlier("landed_polls", LANDED_POLLS, polls, spans, keys, batch_id)
+        hist_samples = self.with_earlier("landed_samples", LANDED_SAMPLES, samples, spans, keys, batch_id)
         states = rd.worker_states(hist_samples, self.thresholds, self.params)
         alerts = al.quiet_hours_gate(al.rule_set(states, self.registry, hist_polls, self.params), self.params)
         alerts = alerts.select(*[f.name for f in ALERT_SCHEMA.fields if f.name != "batch_id"])
@@ -144,6 +139,19 @@ class AlertJob:
             cols = [f.name for f in OUTBOX_SCHEMA.fields if f.name != "batch_id"]
             self.store.write_version("outbox", routed.select(*cols), keys, batch_id)
 
+    def with_earlier(self, name, schema, current: DataFrame, spans, keys: DataFrame, batch_id: int) -> DataFrame:
+        """This batch's rows of the touched cycles plus those landed by earlier
+        batches (day partitions pruned, row groups skipped by cycle)."""
+        stored = self.store.read(name, schema)
+        if stored is None:
+            return current
+        days = sorted({r["day"] for r in spans})
+        cycles = sorted({r["cycle"] for r in spans})
+        earlier = stored.where(
+            F.col("day").isin(days) & F.col("cycle").isin(cycles) & (F.col("batch_id") < batch_id)
+        ).join(keys, on=CYCLE_KEY, how="left_semi")
+        return current.unionByName(earlier.select(*current.columns))
+
     def alerts(self) -> DataFrame:
         return self.store.current("alerts", CYCLE_KEY, ALERT_SCHEMA, CYCLE_SCHEMA)
 

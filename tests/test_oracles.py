@@ -66,6 +66,7 @@ CASES = [
     ("coin_fleet_summary", hr.coin_fleet_summary, hr.COIN_FLEET_SUMMARY_SQL, ["coin", "poll_ts"]),
     ("hashrate_anomaly", hr.hashrate_anomaly, hr.HASHRATE_ANOMALY_SQL, ["account", "poll_ts", "worker"]),
     ("hashrate_trend", hr.hashrate_trend, hr.HASHRATE_TREND_SQL, ["account", "worker"]),
+    ("distinct_workers_approx", hr.distinct_workers_approx, hr.DISTINCT_WORKERS_SQL, ["day", "coin"]),
 ]
 
 # columns whose oracle value may carry rounding noise beyond 1e-9
