@@ -116,6 +116,25 @@ def cycle_alerts(f: Fleet, cycle_ts) -> DataFrame:
     return al.combine([state_rows, missing])
 
 
+MONITORING_CYCLE_SQL = with_ctes(
+    ALERTS + "," + ROUTES,
+    """
+, p AS (SELECT max(poll_ts) AS p FROM pool_polls),
+cycle_alerts AS (
+  SELECT account, poll_ts, site, state AS kind, count(*)::BIGINT AS machines
+  FROM states WHERE poll_ts = (SELECT p FROM p) AND state IN ('offline', 'low')
+    AND NOT (state = 'offline' AND (hour(timezone('UTC', poll_ts)) >= 23 OR hour(timezone('UTC', poll_ts)) < 7))
+  GROUP BY ALL
+  UNION ALL
+  SELECT account, poll_ts, site, 'missing', missing FROM missing_counts
+  WHERE poll_ts = (SELECT p FROM p) AND missing > 0
+)
+SELECT a.account, a.poll_ts, a.site, a.kind, a.machines, r.channel, r.address
+FROM cycle_alerts a JOIN routes r ON r.account = a.account
+""",
+)
+
+
 def latest_cycle(f: Fleet):
     return f.polls.agg(F.max("poll_ts").alias("p")).first()["p"]
 

@@ -85,12 +85,13 @@ OUTBOX_SCHEMA = T.StructType(
 )
 
 
-def event_stream(spark: SparkSession, polls_path: str, samples_path: str) -> DataFrame:
+def event_stream(spark: SparkSession, polls_path: str, samples_path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Poll attempts and samples as one stream with a common schema."""
-    polls = load_stream(spark, polls_path, "pool_polls").select(
+    polls = load_stream(spark, polls_path, "pool_polls", max_files_per_trigger).select(
         F.lit("poll").alias("src"), *POLL_COLUMNS
     )
-    samples = load_stream(spark, samples_path, "worker_samples").select(
+    samples = load_stream(spark, samples_path, "worker_samples", max_files_per_trigger).select(
         F.lit("sample").alias("src"), *SAMPLE_COLUMNS
     )
     return polls.unionByName(samples, allowMissingColumns=True).select(*EVENT_SCHEMA.fieldNames())
@@ -167,7 +168,7 @@ def static_registry(spark: SparkSession, data_dir: str, path: str, params: Param
 
 def start(spark: SparkSession, data_dir: str, name: str, with_routes: bool,
           trigger: dict | None = None, polls_path: str | None = None, samples_path: str | None = None,
-          params: Params = DEFAULT) -> AlertJob:
+          max_files_per_trigger: int | None = None, params: Params = DEFAULT) -> AlertJob:
     base = table_path(spark, data_dir, name)
     registry = static_registry(spark, data_dir, table_path(spark, data_dir, f"{name}_registry"), params)
     thresholds = load(spark, data_dir, "coin_thresholds")
@@ -185,29 +186,34 @@ def start(spark: SparkSession, data_dir: str, name: str, with_routes: bool,
         spark,
         polls_path or stream_location(data_dir, "pool_polls"),
         samples_path or stream_location(data_dir, "worker_samples"),
+        max_files_per_trigger,
     )
     run_stream(stream, job.handle, job.store.checkpoint, trigger or {"availableNow": True})
     return job
 
 
-def periodic_alerts(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def periodic_alerts(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming offline / low / missing alerts per cycle, restartable from its checkpoint.
 
     In production pass ``trigger={"processingTime": "15 minutes"}``; by default
     the job processes everything that has landed and stops.
     """
-    job = start(spark, data_dir, "stream_alerts", with_routes=False, trigger=trigger)
+    job = start(spark, data_dir, "stream_alerts", with_routes=False, trigger=trigger,
+                max_files_per_trigger=max_files_per_trigger)
     return job.alerts()
 
 
-def alert_outbox(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def alert_outbox(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Every gated alert addressed to each resolved route, as outbox message rows.
 
     Written per micro-batch under its batch id; a replay or restart rewrites the
     same partitions, and readers keep the newest version per cycle, so the
     outbox holds one row per (alert, channel, address).
     """
-    job = start(spark, data_dir, "stream_outbox", with_routes=True, trigger=trigger)
+    job = start(spark, data_dir, "stream_outbox", with_routes=True, trigger=trigger,
+                max_files_per_trigger=max_files_per_trigger)
     return job.outbox().select(
         "account", "poll_ts", "site", "kind", "machines", "channel", "address", "subject", "contents"
     )

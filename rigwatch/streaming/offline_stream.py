@@ -92,9 +92,11 @@ class OfflineReportJob:
 
 
 def hourly_offline_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
-                          samples_path: str | None = None) -> DataFrame:
+                          samples_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly offline machines per account and site, kept up to date as samples land."""
     job = OfflineReportJob(spark, table_path(spark, data_dir, "stream_offline_report"))
-    stream = load_stream(spark, samples_path or stream_location(data_dir, "worker_samples"), "worker_samples")
+    stream = load_stream(
+        spark, samples_path or stream_location(data_dir, "worker_samples"), "worker_samples", max_files_per_trigger
+    )
     run_stream(stream, job.handle, job.store.checkpoint, trigger or {"availableNow": True})
     return job.report()

@@ -82,9 +82,11 @@ class SampleLandingJob:
 
 
 def stream_sample_dedupe(spark: SparkSession, data_dir: str, trigger: dict | None = None,
-                         samples_path: str | None = None) -> DataFrame:
+                         samples_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land samples as a stream into the day-partitioned history, repeated deliveries dropped."""
     job = SampleLandingJob(spark, table_path(spark, data_dir, "stream_history"))
-    stream = load_stream(spark, samples_path or stream_location(data_dir, "worker_samples"), "worker_samples")
+    stream = load_stream(
+        spark, samples_path or stream_location(data_dir, "worker_samples"), "worker_samples", max_files_per_trigger
+    )
     run_stream(stream, job.handle, job.store.checkpoint, trigger or {"availableNow": True})
     return job.history()
