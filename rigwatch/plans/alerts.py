@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rigwatch.functions.states import LOW, OFFLINE, OK, UNKNOWN
-from rigwatch.functions.timeparts import hour_start, in_hours, utc_day, utc_hour
+from rigwatch.functions.timeparts import hour_start, in_hours, micros, utc_day, utc_hour
 from rigwatch.operators import alerts as al
 from rigwatch.operators import cycles as cyc
 from rigwatch.plans.context import Fleet
@@ -174,6 +175,18 @@ GROUP BY hour_start, account, site
 )
 
 
+HOURLY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("offline_workers", T.LongType()),
+        T.StructField("workers", T.StringType()),
+        T.StructField("hour", T.LongType()),
+    ]
+)
+
+
 def offline_hours(site_readings: DataFrame) -> DataFrame:
     """hour_start, account, site, offline_workers, workers (names sorted, comma-joined).
 
@@ -200,19 +213,42 @@ def gate_hours(df: DataFrame, f: Fleet) -> DataFrame:
     return df.where(~quiet)
 
 
+def hourly_messages(base: str, report: DataFrame) -> DataFrame:
+    """One hourly offline message per reported hour, its report partition attached."""
+    per_hour = report.groupBy("hour_start").agg(
+        F.countDistinct("account").alias("accounts"), F.sum("offline_workers").alias("machines")
+    )
+    path = F.concat(F.lit(base.rstrip("/") + "/hour="), micros("hour_start").cast("string"))
+    return per_hour.select(
+        "hour_start",
+        F.format_string("Offline machines, hour of %s UTC", F.date_format("hour_start", "yyyy-MM-dd HH:mm")).alias(
+            "subject"
+        ),
+        F.format_string("%d offline machine(s) in %d account(s).", F.col("machines"), F.col("accounts")).alias(
+            "contents"
+        ),
+        F.array(path).alias("attachments"),
+        micros("hour_start").alias("hour"),
+    )
+
+
 def hourly_offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly offline machines per account and site, withheld during quiet hours.
 
-    The report rows are stored as a table so the hourly message can attach them.
+    The report is stored partitioned by hour; each hour's message row carries
+    the path of its partition as the attachment. Rewriting an hour replaces
+    that hour only.
     """
     from rigwatch.session import table_path
-    from rigwatch.sinks.tables import replace_table
+    from rigwatch.sinks.tables import read_table, replace_partitions
 
     f = Fleet(spark, data_dir)
     report = gate_hours(offline_hours(f.site_readings(["account", "poll_ts", "worker", "hashrate"])), f)
-    path = table_path(spark, data_dir, "hourly_offline_report")
-    replace_table(report, path)
-    return spark.read.schema(report.schema).parquet(path)
+    base = table_path(spark, data_dir, "hourly_offline_report")
+    replace_partitions(report.withColumn("hour", micros("hour_start")), base, ["hour"])
+    stored = read_table(spark, base, HOURLY_REPORT_SCHEMA).drop("hour")
+    replace_partitions(hourly_messages(base, stored), table_path(spark, data_dir, "hourly_messages"), ["hour"])
+    return stored
 
 
 ACCOUNT_SUMMARY_SQL = with_ctes(

@@ -22,7 +22,7 @@ from rigwatch.operators import runs as rn
 from rigwatch.plans.context import Fleet
 from rigwatch.plans.oracle_parts import CYCLES, READINGS, RUNS, STATES, with_ctes
 from rigwatch.session import table_path
-from rigwatch.sinks.tables import read_table, replace_partitions, table_exists
+from rigwatch.sinks.tables import read_table, replace_partitions
 
 DAILY_WORKER_STATUS_SQL = with_ctes(
     STATES,
@@ -260,14 +260,12 @@ def daily_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_days(spark: SparkSession, data_dir: str, listing: DataFrame) -> None:
     """Recompute the stored daily report for the listed days and replace only
-    those day partitions; nothing happens before the report was first exported.
+    those day partitions (other days are left as they are).
 
     Runs are recomputed over the whole history so runs crossing midnight
     stay whole; only the listed days are written.
     """
     base = report_path(spark, data_dir)
-    if not table_exists(spark, base):
-        return
     f = Fleet(spark, data_dir)
     days = listing.select("day").distinct()
     report = build_daily_report(f.states, f.params).join(F.broadcast(days), on="day", how="left_semi")

@@ -64,7 +64,19 @@ def sample_load(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(history_rows(f.samples), path, ["day"])
     quarantine = f.samples.where(F.col("worker").isNull()).withColumn("reason", F.lit("null_worker"))
     replace_table(quarantine, table_path(spark, data_dir, "sample_quarantine"))
-    return read_table(spark, path, HISTORY_SCHEMA)
+    stored = read_table(spark, path, HISTORY_SCHEMA)
+    replace_table(load_stats(f.samples, stored), table_path(spark, data_dir, "sample_load_stats"))
+    return stored
+
+
+def load_stats(samples: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day: rows landed, rows quarantined, repeated copies dropped, readings kept."""
+    landed = samples.groupBy(utc_day("poll_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(F.col("worker").isNull()).alias("quarantined")
+    )
+    kept = history.groupBy("day").agg(F.count(F.lit(1)).alias("kept"))
+    both = landed.join(kept, on="day", how="left").na.fill(0, ["kept"])
+    return both.withColumn("copies_dropped", F.col("landed") - F.col("quarantined") - F.col("kept"))
 
 
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
