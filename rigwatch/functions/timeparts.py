@@ -23,19 +23,30 @@ def micros(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def floor_to(us: Column, unit: int) -> Column:
+    """``us`` rounded down to a whole multiple of ``unit`` microseconds (exact, in BIGINT)."""
+    return us - F.pmod(us, F.lit(unit))
+
+
+def whole_units(us: Column, unit: int) -> Column:
+    """How many whole ``unit``s fit in ``us`` (floor); exact for epoch microseconds
+    (below 2^53, i.e. until the year 2255)."""
+    return (floor_to(us, unit) / F.lit(unit)).cast("long")
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(whole_units(micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
     """UTC clock hour (0-23) of a timestamp."""
-    return F.pmod(F.floor(micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    return whole_units(F.pmod(micros(ts), F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR).cast("int")
 
 
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC clock hour holding a timestamp."""
-    return F.timestamp_micros(F.floor(micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(floor_to(micros(ts), MICROS_PER_HOUR))
 
 
 def day_start(day: Column | str) -> Column:

@@ -104,15 +104,20 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
             | ((F.col("received_ts") == F.col("_rx")) & (F.col("sample_id") < F.col("_sid")))
         )
         .drop("_rx", "_sid")
+        .persist()
     )
     changed_days = better.select("day").distinct()
     if changed_days.limit(1).count() == 0:
+        better.unpersist()
         return
     kept = current.join(F.broadcast(changed_days), on="day", how="left_semi").join(
         better.select(*HISTORY_KEY), on=HISTORY_KEY, how="left_anti"
     )
     merged = kept.unionByName(better.select(*[c.name for c in HISTORY_SCHEMA.fields]))
-    replace_partitions_from(spark, merged, path, ["day"], HISTORY_SCHEMA)
+    try:
+        replace_partitions_from(spark, merged, path, ["day"], HISTORY_SCHEMA)
+    finally:
+        better.unpersist()
 
 
 # the cut time that splits the landed rows into a stored history and a new batch

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigwatch.functions.timeparts import MICROS_PER_DAY, micros, utc_day
+from rigwatch.functions.timeparts import MICROS_PER_DAY, floor_to, micros, utc_day, whole_units
 from rigwatch.operators import cycles as cyc
 from rigwatch.operators.quantiles import relative_quantiles
 from rigwatch.plans.context import Fleet
@@ -153,14 +153,14 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     if lo is None:
         return f.polls.select("account", "poll_ts").limit(0)
     lo_us = micros(F.lit(lo))
-    slot = (micros("poll_ts") - lo_us) / F.lit(step)
+    slot = whole_units(micros("poll_ts") - lo_us, step)
     attempted = (
         f.polls.select("account", "poll_ts")
         .where(((micros("poll_ts") - lo_us) % F.lit(step)) == 0)
-        .select("account", slot.cast("long").alias("slot"))
+        .select("account", slot.alias("slot"))
         .distinct()
     )
-    n_slots = F.floor((micros(F.lit(hi)) - lo_us) / F.lit(step)).cast("long")
+    n_slots = whole_units(micros(F.lit(hi)) - lo_us, step)
     accounts = f.polls.select("account").distinct()
     edges = accounts.select("account", F.lit(-1).cast("long").alias("slot")).unionByName(
         accounts.select("account", (n_slots + 1).alias("slot"))
@@ -229,7 +229,7 @@ def late_day_listing(polls: DataFrame, samples: DataFrame) -> DataFrame:
     grace = MICROS_PER_DAY + 60 * 60 * 1_000_000
 
     def late(first_col: str) -> F.Column:
-        day_start = F.floor(micros("poll_ts") / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
+        day_start = floor_to(micros("poll_ts"), MICROS_PER_DAY)
         return micros(first_col) > day_start + F.lit(grace)
 
     s = _first_arrivals(samples, ["account", "poll_ts", "worker"], "received_ts")

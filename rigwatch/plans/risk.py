@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.states import LOW, OFFLINE, UNKNOWN
 from rigwatch.functions.timeparts import MICROS_PER_HOUR, micros
+from rigwatch.operators.readings import with_state
 from rigwatch.plans.context import Fleet
 from rigwatch.session import checkpoint_dir
 
@@ -42,10 +43,10 @@ FEATURES = [
 TRAIN_SHARE = 0.7
 
 
-def features(states: DataFrame, hashrates: DataFrame) -> DataFrame:
-    """One row per reading: account, worker, poll_ts, features and label (null when
-    the next six hours are not fully observed)."""
-    s = states.join(hashrates, on=["account", "poll_ts", "worker"], how="inner")
+def features(s: DataFrame) -> DataFrame:
+    """One row per reading (account, worker, poll_ts, hashrate, hashrate_1h,
+    hashrate_24h, state): the features, and whether the machine is offline at
+    some reading of the next six hours."""
     t = micros("poll_ts")
     machine = Window.partitionBy("account", "worker").orderBy(t)
     past6 = machine.rangeBetween(-(HORIZON_HOURS * MICROS_PER_HOUR - 1), 0)
@@ -83,9 +84,9 @@ def fit_and_score(feats: DataFrame, last_ts) -> tuple[DataFrame, float]:
     test = labelled.where(micros("poll_ts") > F.lit(split))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
-            StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
+            # features are standardized inside the regression
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
     )
     model = pipeline.fit(train)
@@ -107,8 +108,8 @@ def worker_fault_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's estimated risk of going offline within the next six hours,
     with the model's held-out AUC alongside."""
     f = Fleet(spark, data_dir)
-    hashrates = f.readings(["account", "poll_ts", "worker", "hashrate_1h", "hashrate_24h"])
-    feats = features(f.states.select("account", "poll_ts", "worker", "hashrate", "state"), hashrates)
+    readings = f.readings(["account", "coin", "poll_ts", "worker", "hashrate", "hashrate_1h", "hashrate_24h"])
+    feats = features(with_state(readings, f.thresholds, f.params))
     # training makes several passes; materialize the features once in the shared checkpoint folder
     checkpoint_dir(spark)
     feats = feats.checkpoint(eager=True)

@@ -290,14 +290,14 @@ FROM worker_samples GROUP BY 1, 2
 
 def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows arrived after their cycle was over, per account and day."""
-    from rigwatch.functions.timeparts import utc_day
+    from rigwatch.functions.timeparts import utc_day, whole_units
 
     s = Fleet(spark, data_dir).samples
     delay = micros("received_ts") - micros("poll_ts")
     return s.groupBy("account", utc_day("poll_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > F.lit(15 * 60 * 1_000_000)).alias("late_rows"),
-        F.max(F.floor(delay / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"),
+        F.max(whole_units(delay, 1_000_000)).alias("max_delay_seconds"),
     )
 
 

@@ -37,7 +37,7 @@ from rigwatch.session import table_path
 from rigwatch.sinks.tables import read_table, replace_table
 from rigwatch.sources.registry_yaml import registry_entries
 from rigwatch.sources.tables import POOL_POLLS, WORKER_SAMPLES, load, load_stream, stream_location
-from rigwatch.streaming.versioned import VersionedStore, run_stream
+from rigwatch.streaming.versioned import VersionedStore, run_stream, spread
 
 POLL_COLUMNS = ["poll_id", "account", "coin", "poll_ts", "fetched_ts", "status"]
 SAMPLE_COLUMNS = ["sample_id", "account", "coin", "poll_ts", "received_ts", "worker", "hashrate"]
@@ -110,7 +110,7 @@ class AlertJob:
         self.params = params
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             self._handle(batch, batch_id)
         finally:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.config import DEFAULT, Params
-from rigwatch.functions.timeparts import MICROS_PER_HOUR, in_hours, micros, utc_day, utc_hour
+from rigwatch.functions.timeparts import MICROS_PER_HOUR, floor_to, in_hours, micros, utc_day, utc_hour
 from rigwatch.operators import readings as rd
 from rigwatch.plans.alerts import offline_hours
 from rigwatch.session import table_path
 from rigwatch.sources.tables import WORKER_SAMPLES, load_stream, stream_location
-from rigwatch.streaming.versioned import VersionedStore, run_stream
+from rigwatch.streaming.versioned import VersionedStore, run_stream, spread
 
 SAMPLE_COLUMNS = ["sample_id", "account", "poll_ts", "received_ts", "worker", "hashrate"]
 HOUR_KEY = ["hour_start", "account"]
@@ -54,7 +54,7 @@ KEY_SCHEMA = T.StructType(
 
 
 def hour_of(ts: str) -> F.Column:
-    return F.floor(micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
+    return floor_to(micros(ts), MICROS_PER_HOUR)
 
 
 class OfflineReportJob:
@@ -63,7 +63,7 @@ class OfflineReportJob:
         self.params = params
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             self._handle(batch, batch_id)
         finally:

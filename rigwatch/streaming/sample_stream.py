@@ -21,7 +21,7 @@ from rigwatch.functions.timeparts import MICROS_PER_DAY, micros, utc_day
 from rigwatch.operators import readings as rd
 from rigwatch.session import table_path
 from rigwatch.sources.tables import load_stream, stream_location
-from rigwatch.streaming.versioned import VersionedStore, run_stream
+from rigwatch.streaming.versioned import VersionedStore, run_stream, spread
 
 KEY = ["account", "poll_ts", "worker"]
 HORIZON_DAYS = 5
@@ -50,7 +50,7 @@ class SampleLandingJob:
         self.horizon_us = horizon_days * MICROS_PER_DAY
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             self._handle(batch, batch_id)
         finally:

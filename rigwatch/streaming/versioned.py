@@ -77,6 +77,17 @@ class VersionedStore:
         return rows.join(newest, on=cond, how="left_semi").drop("batch_id")
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch that arrived in fewer partitions than the cluster has cores
+    (one large file, say) is spread round-robin so that landing and
+    recomputation use every core. Round-robin rather than by key: one account
+    may hold a large share of a cycle's rows."""
+    target = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < target:
+        return batch.repartition(target)
+    return batch
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None):
     """Start ``stream`` with ``handler`` as its foreachBatch sink.
 
