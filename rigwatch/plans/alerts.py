@@ -463,3 +463,62 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("ever_ok", F.lit(False)).alias("ever_ok"),
         F.col("registered_machines").cast("long").alias("registered_machines"),
     )
+
+
+OFFLINE_HOUR_PROFILE_SQL = with_ctes(
+    READINGS,
+    """
+SELECT account, site, hour(timezone('UTC', poll_ts))::INT AS hour_of_day,
+       count(*)::BIGINT AS offline_readings, count(DISTINCT worker)::BIGINT AS machines,
+       count(DISTINCT day)::BIGINT AS days
+FROM site_readings WHERE hashrate <= 0 GROUP BY 1, 2, 3
+""",
+)
+
+
+def offline_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline readings per account, site and UTC hour of day over the whole
+    history, to spot outages that recur at the same hours (power rationing,
+    scheduled maintenance). ``machines`` and ``days`` count distinct machines and
+    days with an offline reading at that hour.
+
+    Distinct machines and days come from one pre-aggregate per (account, site,
+    hour, worker, day), so no per-group sets are built.
+    """
+    r = Fleet(spark, data_dir).site_readings(["account", "poll_ts", "worker", "hashrate"])
+    off = r.where(F.col("hashrate") <= 0).select(
+        "account", "site", utc_hour("poll_ts").alias("hour_of_day"), "worker", utc_day("poll_ts").alias("day")
+    )
+    per_machine_day = off.groupBy("account", "site", "hour_of_day", "worker", "day").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_machine_day.groupBy("account", "site", "hour_of_day").agg(
+        F.sum("n").alias("offline_readings"),
+        F.count_distinct("worker").alias("machines"),
+        F.count_distinct("day").alias("days"),
+    )
+
+
+ALERT_VOLUME_DAILY_SQL = with_ctes(
+    ALERTS,
+    """
+SELECT CAST(timezone('UTC', poll_ts) AS DATE) AS day, account, kind, count(*)::BIGINT AS alerts,
+       sum(machines)::BIGINT AS machines, count(DISTINCT poll_ts)::BIGINT AS cycles
+FROM gated GROUP BY 1, 2, 3
+""",
+)
+
+
+def alert_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many gated alerts each account raises per day and kind (rows, machines,
+    cycles with one), to tune thresholds and quiet hours against alert noise."""
+    f = Fleet(spark, data_dir)
+    g = al.quiet_hours_gate(rules(f), f.params)
+    per_cycle = g.groupBy(utc_day("poll_ts").alias("day"), "account", "kind", "poll_ts").agg(
+        F.count(F.lit(1)).alias("alerts"), F.sum("machines").alias("machines")
+    )
+    return per_cycle.groupBy("day", "account", "kind").agg(
+        F.sum("alerts").alias("alerts"),
+        F.sum("machines").cast("long").alias("machines"),
+        F.count(F.lit(1)).alias("cycles"),
+    )

@@ -74,3 +74,37 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "live_count",
         (F.col("registered_count") - F.col("live_count")).alias("diff"),
     )
+
+
+SITE_SHORTFALL_DAILY_SQL = with_ctes(
+    READINGS,
+    """
+, live AS (SELECT account, poll_ts, site, count(*)::BIGINT AS live_count
+           FROM site_readings WHERE site IS NOT NULL GROUP BY ALL),
+rec AS (SELECT l.account, l.poll_ts, l.site, g.registered_count, l.live_count,
+               g.registered_count - l.live_count AS diff
+        FROM live l JOIN registry g ON g.account = l.account AND g.site = l.site)
+SELECT CAST(timezone('UTC', poll_ts) AS DATE) AS day, account, site, count(*)::BIGINT AS cycles,
+       max(registered_count)::BIGINT AS registered_count, avg(live_count) AS avg_live,
+       avg(diff) AS avg_diff, max(diff)::BIGINT AS max_shortfall,
+       count(*) FILTER (WHERE diff > 0)::BIGINT AS short_cycles
+FROM rec GROUP BY 1, 2, 3
+""",
+)
+
+
+def site_shortfall_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reconciliation per account and site: over the cycles that listed the
+    site, the average listed machines, the average and largest shortfall against
+    the registry, and how many cycles fell short."""
+    from rigwatch.functions.timeparts import utc_day
+
+    r = reconciliation_report(spark, data_dir)
+    return r.groupBy(utc_day("poll_ts").alias("day"), "account", "site").agg(
+        F.count(F.lit(1)).alias("cycles"),
+        F.max("registered_count").alias("registered_count"),
+        F.avg("live_count").alias("avg_live"),
+        F.avg("diff").alias("avg_diff"),
+        F.max("diff").alias("max_shortfall"),
+        F.count_if(F.col("diff") > 0).alias("short_cycles"),
+    )

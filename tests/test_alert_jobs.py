@@ -29,6 +29,8 @@ CASES = [
     ("alert_transitions", al.alert_transitions, al.ALERT_TRANSITIONS_SQL, ["account", "site", "kind", "poll_ts"]),
     ("registry_coverage", al.registry_coverage, al.REGISTRY_COVERAGE_SQL, ["account"]),
     ("channel_fanout", rt.channel_fanout, rt.CHANNEL_FANOUT_SQL, ["account", "poll_ts", "site", "kind", "channel", "address"]),
+    ("alert_volume_daily", al.alert_volume_daily, al.ALERT_VOLUME_DAILY_SQL, ["day", "account", "kind"]),
+    ("site_shortfall_daily", rc.site_shortfall_daily, rc.SITE_SHORTFALL_DAILY_SQL, ["day", "account", "site"]),
 ]
 
 
