@@ -83,9 +83,6 @@ def message_columns(alerts: DataFrame) -> DataFrame:
     )
 
 
-ROUTE_ISSUES = ["address_spaces", "channel_spelling", "disabled", "duplicate", "unknown_channel"]
-
-
 def audit(routes: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """route_id, account, issues (sorted) for every route with at least one issue.
 

@@ -16,6 +16,7 @@ from rigwatch.operators import cycles as cyc
 from rigwatch.operators import readings as rd
 from rigwatch.operators import registry as reg
 from rigwatch.sources.registry_yaml import registry_entries
+from rigwatch.session import checkpoint_dir
 from rigwatch.sources.tables import Tables
 
 
@@ -54,8 +55,14 @@ class Fleet:
 
     @cached_property
     def registry(self) -> DataFrame:
-        """account, site, registered_count, doc_id - the registry in force."""
-        return reg.load(self.entries, self.params)
+        """account, site, registered_count, doc_id - the registry in force.
+
+        Checkpointed once into the shared checkpoint folder: the YAML files are
+        parsed a single time per job (the size check before a broadcast and the
+        join itself read the checkpoint), and the lineage stops there.
+        """
+        checkpoint_dir(self.spark)
+        return reg.load(self.entries, self.params).checkpoint(eager=True)
 
     # readings and cycles -------------------------------------------------
     def readings(self, columns: list[str] | None = None) -> DataFrame:

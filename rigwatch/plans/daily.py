@@ -159,20 +159,6 @@ DAILY_REPORT_SCHEMA = T.StructType(
     ]
 )
 
-REPORT_COLUMNS = [
-    "day",
-    "account",
-    "worker",
-    "observed",
-    "offline_polls",
-    "low_polls",
-    "unknown_polls",
-    "offline_minutes",
-    "long_offline",
-    "frequent_offline",
-    "sustained_low",
-    "frequent_low",
-]
 
 
 def build_daily_report(states: DataFrame, params: Params = DEFAULT) -> DataFrame:

@@ -10,7 +10,6 @@ text form - so a user can inspect every stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.operators import registry as reg

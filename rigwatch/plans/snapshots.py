@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions.sites import site_of
-from rigwatch.functions.states import OFFLINE
 from rigwatch.functions.timeparts import micros, shift_minutes
 from rigwatch.operators import cycles as cyc
 from rigwatch.operators import readings as rd
