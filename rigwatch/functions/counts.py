@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 # a plain decimal number with an optional exponent; rejects nan, inf, hex and suffixes
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# leading or trailing white space of any kind (Unicode spaces, tabs, line breaks, separators)
+EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+
+
+def strip_space(text: Column) -> Column:
+    return F.regexp_replace(text, EDGE_SPACE, "")
 
 
 def count_value(text: Column) -> Column:
     """The count text as a double, or null when it is not a decimal number."""
-    t = F.trim(text)
+    t = strip_space(text)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
