@@ -38,11 +38,22 @@ def with_run_id(states: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return marked.withColumn("run_id", F.sum(F.col("run_start").cast("int")).over(running))
 
 
+def with_run_length(numbered: DataFrame) -> DataFrame:
+    """Add ``run_readings``: the number of readings in each reading's run.
+
+    The window is keyed by (account, worker, run_id), which the (account,
+    worker) partitioning of ``with_run_id`` already satisfies: no new shuffle.
+    """
+    w = Window.partitionBy(*MACHINE, "run_id")
+    return numbered.withColumn("run_readings", F.count(F.lit(1)).over(w))
+
+
 def runs(states: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """account, worker, state, start_ts, end_ts, readings, minutes - one row per run."""
     numbered = with_run_id(states.select("account", "worker", "poll_ts", "state"), params)
-    grouped = numbered.drop("run_start").groupBy("account", "worker", "run_id").agg(
-        F.first("state").alias("state"),
+    # every reading of a run has the run's state, so it is a grouping key: the
+    # aggregate stays hash-based and reuses the (account, worker) partitioning
+    grouped = numbered.drop("run_start").groupBy("account", "worker", "run_id", "state").agg(
         F.min("poll_ts").alias("start_ts"),
         F.max("poll_ts").alias("end_ts"),
         F.count(F.lit(1)).alias("readings"),

@@ -162,16 +162,28 @@ DAILY_REPORT_SCHEMA = T.StructType(
 
 
 def build_daily_report(states: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """The daily report rows from labelled readings (whole history)."""
-    counts = worker_day_counts(states)
-    r = rn.runs(states, params)
-    flags = r.groupBy(utc_day("start_ts").alias("day"), "account", "worker").agg(
-        F.bool_or((F.col("state") == OFFLINE) & (F.col("minutes") >= params.long_run_minutes)).alias("long_offline"),
-        (F.count_if(F.col("state") == OFFLINE) >= params.frequent_offline_runs).alias("frequent_offline"),
-        F.bool_or((F.col("state") == LOW) & (F.col("minutes") >= params.long_run_minutes)).alias("sustained_low"),
+    """The daily report rows from labelled readings (whole history).
+
+    One pass: each reading is marked with whether it opens a run and how long
+    its run is (windows over the machine's readings), then a single
+    aggregate per (day, account, worker) yields the counts and the flags of
+    the runs that start that day.
+    """
+    marked = rn.with_run_length(rn.with_run_id(states.select("account", "worker", "poll_ts", "state"), params))
+    long_run = F.col("run_readings") * F.lit(params.poll_minutes) >= F.lit(params.long_run_minutes)
+    opens = F.col("run_start")
+    offline = F.col("state") == OFFLINE
+    low = F.col("state") == LOW
+    agg = marked.groupBy(utc_day("poll_ts").alias("day"), "account", "worker").agg(
+        F.count(F.lit(1)).alias("observed"),
+        F.count_if(offline).alias("offline_polls"),
+        F.count_if(low).alias("low_polls"),
+        F.count_if(F.col("state") == "unknown").alias("unknown_polls"),
+        F.bool_or(opens & offline & long_run).alias("long_offline"),
+        (F.count_if(opens & offline) >= params.frequent_offline_runs).alias("frequent_offline"),
+        F.bool_or(opens & low & long_run).alias("sustained_low"),
     )
-    out = counts.join(flags, on=["day", "account", "worker"], how="left")
-    return out.select(
+    return agg.select(
         "day",
         "account",
         "worker",
@@ -180,9 +192,9 @@ def build_daily_report(states: DataFrame, params: Params = DEFAULT) -> DataFrame
         "low_polls",
         "unknown_polls",
         (F.col("offline_polls") * F.lit(params.poll_minutes)).alias("offline_minutes"),
-        F.coalesce("long_offline", F.lit(False)).alias("long_offline"),
-        F.coalesce("frequent_offline", F.lit(False)).alias("frequent_offline"),
-        F.coalesce("sustained_low", F.lit(False)).alias("sustained_low"),
+        "long_offline",
+        "frequent_offline",
+        "sustained_low",
         (F.col("low_polls") >= params.frequent_low_polls).alias("frequent_low"),
     )
 
