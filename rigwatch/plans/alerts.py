@@ -281,34 +281,68 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("account", "coin", "poll_ts", "listed", "offline", "low", "unknown", "total_hashrate")
 
 
+def with_expected(site_level: DataFrame, f: Fleet, cycles: DataFrame | None = None) -> DataFrame:
+    """Per-site counts joined (full outer, null sites kept apart) with the
+    registered sites expected at each ok or empty cycle; ``missing`` is the
+    shortfall of a registered site, 0 elsewhere."""
+    expected = al.expected_sites(f.registry, f.polls, f.params)
+    if cycles is not None:
+        expected = expected.join(cycles, on=["account", "poll_ts"], how="left_semi")
+    both = site_level.join(expected, on=["account", "poll_ts", "site"], how="full_outer")
+    live = F.coalesce(F.col("live"), F.lit(0)).cast("long")
+    return both.withColumn(
+        "missing", F.greatest(F.coalesce(F.col("registered_count") - live, F.lit(0)), F.lit(0)).cast("long")
+    )
+
+
 def account_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every account: its latest cycle and the machines listed,
-    offline, low, unknown and missing in it."""
+    offline, low, unknown and missing in it.
+
+    The readings of each account's latest cycle are counted once per site; the
+    same rows give the per-account totals and, joined with the registry, the
+    missing machines.
+    """
     f = Fleet(spark, data_dir)
     latest = f.cycles.groupBy("account").agg(F.max(F.struct("poll_ts", "status")).alias("_l")).select(
         "account", F.col("_l.poll_ts").alias("poll_ts"), F.col("_l.status").alias("status")
     )
-    counts = cycle_counts(f.states.join(latest.select("account", "poll_ts"), on=["account", "poll_ts"], how="left_semi"))
-    missing = (
-        al.missing_alerts(f.registry, f.polls, f.site_readings(["account", "poll_ts", "worker"]), f.params)
-        .join(latest.select("account", "poll_ts"), on=["account", "poll_ts"], how="left_semi")
-        .groupBy("account", "poll_ts")
-        .agg(F.sum("machines").alias("_missing"))
+    at_latest = latest.select("account", "poll_ts")
+    site_level = (
+        f.states.join(at_latest, on=["account", "poll_ts"], how="left_semi")
+        .groupBy("account", "poll_ts", "site")
+        .agg(
+            F.count(F.lit(1)).alias("live"),
+            F.count_if(F.col("state") == OFFLINE).alias("offline"),
+            F.count_if(F.col("state") == LOW).alias("low"),
+            F.count_if(F.col("state") == UNKNOWN).alias("unknown"),
+            F.sum("hashrate").alias("hashrate"),
+        )
     )
-    out = latest.join(counts.drop("coin"), on=["account", "poll_ts"], how="left").join(
-        missing, on=["account", "poll_ts"], how="left"
+    per_account = (
+        with_expected(site_level, f, at_latest)
+        .groupBy("account", "poll_ts")
+        .agg(
+            F.sum("live").alias("listed"),
+            F.sum("offline").alias("offline"),
+            F.sum("low").alias("low"),
+            F.sum("unknown").alias("unknown"),
+            F.sum("missing").alias("_missing"),
+            F.sum("hashrate").alias("total_hashrate"),
+        )
     )
+    out = latest.join(per_account, on=["account", "poll_ts"], how="left")
     zero = F.lit(0).cast("long")
     return out.select(
         "account",
         "poll_ts",
         "status",
-        F.coalesce("listed", zero).alias("listed"),
-        F.coalesce("offline", zero).alias("offline"),
-        F.coalesce("low", zero).alias("low"),
-        F.coalesce("unknown", zero).alias("unknown"),
+        F.coalesce(F.col("listed").cast("long"), zero).alias("listed"),
+        F.coalesce(F.col("offline").cast("long"), zero).alias("offline"),
+        F.coalesce(F.col("low").cast("long"), zero).alias("low"),
+        F.coalesce(F.col("unknown").cast("long"), zero).alias("unknown"),
         F.when(F.col("status") == cyc.ERROR, F.lit(None).cast("long"))
-        .otherwise(F.coalesce("_missing", zero))
+        .otherwise(F.coalesce(F.col("_missing").cast("long"), zero))
         .alias("missing"),
         "total_hashrate",
     )
@@ -356,34 +390,36 @@ def site_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each alert opens and clears, instead of repeating it every cycle.
 
-    Each account's ok or empty cycles are chained (previous and next cycle by
-    a per-account window over the cycle table); an alert opens where the
-    previous cycle had none, and clears at the next cycle that has none.
+    Each alert is placed on its account's chain of ok or empty cycles
+    (previous and next cycle, from a per-account window over the cycle table).
+    A window over the alerts of one (account, site, kind) then gives the
+    previous and next cycle that had the same alert: the alert opens where the
+    previous such alert is not on the previous cycle, and clears at the next
+    cycle when the next such alert is not there. One pass, no self-joins.
     """
     f = Fleet(spark, data_dir)
     live = cyc.live_cycles(f.polls).select("account", "poll_ts")
-    w = Window.partitionBy("account").orderBy("poll_ts")
-    chain = live.withColumn("prev_ts", F.lag("poll_ts").over(w)).withColumn("next_ts", F.lead("poll_ts").over(w))
+    chain_w = Window.partitionBy("account").orderBy("poll_ts")
+    chain = live.withColumn("prev_ts", F.lag("poll_ts").over(chain_w)).withColumn(
+        "next_ts", F.lead("poll_ts").over(chain_w)
+    )
     a = rules(f).join(chain, on=["account", "poll_ts"], how="inner")
-    key = ["account", "site", "kind"]
-    prev_alerts = a.select(*key, F.col("poll_ts").alias("_p"))
-    same = [a["account"] == prev_alerts["account"], a["site"].eqNullSafe(prev_alerts["site"]), a["kind"] == prev_alerts["kind"]]
-    opened = a.join(prev_alerts, on=same + [a["prev_ts"] == prev_alerts["_p"]], how="left_anti").select(
-        "account", "site", "kind", "poll_ts", F.lit("opened").alias("change"), "machines"
+    same = Window.partitionBy("account", "site", "kind").orderBy("poll_ts")
+    a = a.withColumn("_prev_alert", F.lag("poll_ts").over(same)).withColumn(
+        "_next_alert", F.lead("poll_ts").over(same)
     )
-    nxt = a.where(F.col("next_ts").isNotNull()).select(*key, F.col("next_ts").alias("_n"))
-    cur = a.select(*[F.col(k).alias(f"_c_{k}") for k in key], F.col("poll_ts").alias("_c_ts"))
-    cleared = nxt.join(
-        cur,
-        on=[
-            nxt["account"] == cur["_c_account"],
-            nxt["site"].eqNullSafe(cur["_c_site"]),
-            nxt["kind"] == cur["_c_kind"],
-            nxt["_n"] == cur["_c_ts"],
-        ],
-        how="left_anti",
-    ).select("account", "site", "kind", F.col("_n").alias("poll_ts"), F.lit("cleared").alias("change"), F.lit(None).cast("long").alias("machines"))
-    return opened.unionByName(cleared)
+    opened = F.col("prev_ts").isNull() | F.col("_prev_alert").isNull() | (F.col("_prev_alert") != F.col("prev_ts"))
+    cleared = F.col("next_ts").isNotNull() & (
+        F.col("_next_alert").isNull() | (F.col("_next_alert") != F.col("next_ts"))
+    )
+    events = F.array(
+        F.when(opened, F.struct(F.col("poll_ts").alias("poll_ts"), F.lit("opened").alias("change"),
+                                F.col("machines").alias("machines"))),
+        F.when(cleared, F.struct(F.col("next_ts").alias("poll_ts"), F.lit("cleared").alias("change"),
+                                 F.lit(None).cast("long").alias("machines"))),
+    )
+    out = a.select("account", "site", "kind", F.explode(F.array_compact(events)).alias("e"))
+    return out.select("account", "site", "kind", "e.poll_ts", "e.change", "e.machines")
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,23 +459,26 @@ def missing_machine_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of expected machine-polls in which an account's machines were
-    hashing, with missing machines counted as unavailable."""
+    hashing, with missing machines counted as unavailable.
+
+    One per-(account, cycle, site) count of readings and hashing machines is
+    joined with the expected registered sites; the per-day sums follow.
+    """
     f = Fleet(spark, data_dir)
     sr = f.site_readings(["account", "poll_ts", "worker", "hashrate"])
-    r = sr.groupBy(utc_day("poll_ts").alias("day"), "account").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("hashrate") > 0).alias("hashing")
+    site_level = sr.groupBy("account", "poll_ts", "site").agg(
+        F.count(F.lit(1)).alias("live"), F.count_if(F.col("hashrate") > 0).alias("hashing")
     )
-    m = (
-        al.missing_alerts(f.registry, f.polls, sr, f.params)
+    per_day = (
+        with_expected(site_level, f)
         .groupBy(utc_day("poll_ts").alias("day"), "account")
-        .agg(F.sum("machines").alias("missing"))
+        .agg(F.sum("live").alias("readings"), F.sum("hashing").alias("hashing"), F.sum("missing").alias("missing"))
     )
-    out = r.join(m, on=["day", "account"], how="full_outer")
     zero = F.lit(0).cast("long")
-    readings = F.coalesce("readings", zero)
-    hashing = F.coalesce("hashing", zero)
-    missing = F.coalesce("missing", zero).cast("long")
-    return out.select(
+    readings = F.coalesce(F.col("readings").cast("long"), zero)
+    hashing = F.coalesce(F.col("hashing").cast("long"), zero)
+    missing = F.coalesce(F.col("missing").cast("long"), zero)
+    return per_day.where((readings > 0) | (missing > 0)).select(
         "day",
         "account",
         readings.alias("readings"),
