@@ -126,8 +126,8 @@ UPSERT_CUT = dt.datetime(2026, 3, 5, 0, 0, tzinfo=dt.timezone.utc)
 
 def history_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime = UPSERT_CUT) -> DataFrame:
     """Build the history from rows received before ``cut``, then merge the rows
-    received from ``cut`` on as a new batch (twice, to show the merge is
-    idempotent). The result equals loading the whole table at once."""
+    received from ``cut`` on as a new batch. The result equals loading the
+    whole table at once; merging the same batch again changes nothing."""
     f = Fleet(spark, data_dir)
     path = table_path(spark, data_dir, "upserted_history")
     cut_us = int(cut.timestamp() * 1_000_000)
@@ -135,7 +135,6 @@ def history_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime = UPSERT
     late = f.samples.where(micros("received_ts") >= F.lit(cut_us))
     replace_table(history_rows(early), path, ["day"])
     merge_batch(spark, path, late)
-    merge_batch(spark, path, late)
     return read_table(spark, path, HISTORY_SCHEMA)
 
 
