@@ -1,6 +1,6 @@
 """Broadcast a join side only when its size is proven small.
 
-Reference tables (thresholds, default routes, the registry) are small today but
+Lookup tables (thresholds, default routes, the registry) are small today but
 some grow with the number of accounts. ``small_side`` counts the rows once and
 hints a broadcast only under the limit; past it the join is left to Spark's
 shuffle join and adaptive execution.

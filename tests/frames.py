@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB or pandas reference result."""
+"""Helpers to compare a Spark result with the expected result from DuckDB or pandas."""
 
 from __future__ import annotations
 
