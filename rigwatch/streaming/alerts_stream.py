@@ -166,21 +166,24 @@ def static_registry(spark: SparkSession, data_dir: str, path: str, params: Param
     return read_table(spark, path)
 
 
-def start(spark: SparkSession, data_dir: str, name: str, with_routes: bool,
-          trigger: dict | None = None, polls_path: str | None = None, samples_path: str | None = None,
-          max_files_per_trigger: int | None = None, params: Params = DEFAULT) -> AlertJob:
-    base = table_path(spark, data_dir, name)
-    registry = static_registry(spark, data_dir, table_path(spark, data_dir, f"{name}_registry"), params)
+STREAM_NAME = "stream_alerts"
+
+
+def start(spark: SparkSession, data_dir: str, trigger: dict | None = None, polls_path: str | None = None,
+          samples_path: str | None = None, max_files_per_trigger: int | None = None,
+          params: Params = DEFAULT) -> AlertJob:
+    """Start (or resume) the alert stream of ``data_dir``: one streaming job per
+    landed folder, writing both the alert versions and the routed outbox
+    messages, with one checkpoint."""
+    from rigwatch.plans.context import Fleet
+    from rigwatch.plans.routing import recipients
+
+    base = table_path(spark, data_dir, STREAM_NAME)
+    registry = static_registry(spark, data_dir, table_path(spark, data_dir, f"{STREAM_NAME}_registry"), params)
     thresholds = load(spark, data_dir, "coin_thresholds")
-    routes = None
-    if with_routes:
-        from rigwatch.plans.context import Fleet
-        from rigwatch.plans.routing import recipients
-
-        resolved = recipients(Fleet(spark, data_dir, params))
-        routes_path = table_path(spark, data_dir, f"{name}_routes")
-        replace_table(resolved, routes_path)
-        routes = read_table(spark, routes_path)
+    routes_path = table_path(spark, data_dir, f"{STREAM_NAME}_routes")
+    replace_table(recipients(Fleet(spark, data_dir, params)), routes_path)
+    routes = read_table(spark, routes_path)
     job = AlertJob(spark, base, registry, thresholds, routes, params)
     stream = event_stream(
         spark,
@@ -199,8 +202,7 @@ def periodic_alerts(spark: SparkSession, data_dir: str, trigger: dict | None = N
     In production pass ``trigger={"processingTime": "15 minutes"}``; by default
     the job processes everything that has landed and stops.
     """
-    job = start(spark, data_dir, "stream_alerts", with_routes=False, trigger=trigger,
-                max_files_per_trigger=max_files_per_trigger)
+    job = start(spark, data_dir, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
     return job.alerts()
 
 
@@ -208,12 +210,12 @@ def alert_outbox(spark: SparkSession, data_dir: str, trigger: dict | None = None
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Every gated alert addressed to each resolved route, as outbox message rows.
 
-    Written per micro-batch under its batch id; a replay or restart rewrites the
-    same partitions, and readers keep the newest version per cycle, so the
-    outbox holds one row per (alert, channel, address).
+    The alert stream writes the messages of each recomputed cycle under its
+    micro-batch id; a replay or restart rewrites the same partitions, and
+    readers keep the newest version per cycle, so the outbox holds one row per
+    (alert, channel, address).
     """
-    job = start(spark, data_dir, "stream_outbox", with_routes=True, trigger=trigger,
-                max_files_per_trigger=max_files_per_trigger)
+    job = start(spark, data_dir, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
     return job.outbox().select(
         "account", "poll_ts", "site", "kind", "machines", "channel", "address", "subject", "contents"
     )
