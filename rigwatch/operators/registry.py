@@ -109,8 +109,9 @@ def load(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return valid_counts(newest, params).select("account", "site", "registered_count", "doc_id")
 
 
-def quarantine(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """doc_id, account, site, raw_value, reason for every rejected file, entry or value."""
+def quarantine(entries: DataFrame, params: Params = DEFAULT, with_error: bool = False) -> DataFrame:
+    """doc_id, account, site, raw_value, reason for every rejected file, entry or
+    value; ``with_error`` adds the YAML parser's message for unparseable files."""
     value = count_value(F.col("raw_value"))
     reason = (
         F.when(~F.col("parsed"), F.lit("unparseable"))
@@ -122,11 +123,8 @@ def quarantine(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:
             F.lit("bad_count"),
         )
     )
-    return (
-        entries.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("doc_id", "account", "site", "raw_value", "reason")
-    )
+    cols = ["doc_id", "account", "site", "raw_value", "reason"] + (["error"] if with_error else [])
+    return entries.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols)
 
 
 def history(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:

@@ -99,7 +99,8 @@ def registry_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the registry files into the registry table; rejects go to the quarantine table.
+    """Load the registry files into the registry table; rejects go to the quarantine
+    table with their reason (and the parser's message for unparseable files).
 
     Both tables are rewritten whole from the landed files, so reloading the same
     files changes nothing.
@@ -107,7 +108,8 @@ def registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
     path = table_path(spark, data_dir, "registry")
     replace_table(reg.load(f.entries, f.params), path)
-    replace_table(reg.quarantine(f.entries, f.params), table_path(spark, data_dir, "registry_quarantine"))
+    rejects = reg.quarantine(f.entries, f.params, with_error=True)
+    replace_table(rejects, table_path(spark, data_dir, "registry_quarantine"))
     return read_table(spark, path, REGISTRY_SCHEMA)
 
 
