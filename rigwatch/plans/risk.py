@@ -86,7 +86,7 @@ def fit_and_score(feats: DataFrame, last_ts) -> tuple[DataFrame, float]:
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
             # features are standardized inside the regression
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.01),
         ]
     )
     model = pipeline.fit(train)
