@@ -99,3 +99,26 @@ def test_monitoring_cycle_matches_reference_sql(spark, sf_small):
     assert_same(got, want, key=["account", "poll_ts", "site", "kind", "channel", "address"])
     again = rt.monitoring_cycle(spark, sf_small).toPandas()
     assert len(again) == len(got)
+
+
+def test_hourly_report_attaches_each_hour(spark, sf_small):
+    from rigwatch.plans import alerts as al
+
+    report = al.hourly_offline_report(spark, sf_small).toPandas()
+    messages = spark.read.parquet(table_path(spark, sf_small, "hourly_messages")).toPandas()
+    assert len(messages) == report["hour_start"].nunique()
+    for _, m in messages.iterrows():
+        attached = spark.read.parquet(m["attachments"][0]).count()
+        assert attached == (report["hour_start"] == m["hour_start"]).sum()
+    assert not report["hour_start"].dt.hour.isin([23, 0, 1, 2, 3, 4, 5, 6]).any()
+
+
+def test_sample_load_counts_what_it_drops(spark, odd):
+    history = ld.sample_load(spark, odd)
+    stats = spark.read.parquet(table_path(spark, odd, "sample_load_stats")).toPandas()
+    samples = pd.read_parquet(os.path.join(odd, "worker_samples.parquet"))
+    assert stats["landed"].sum() == len(samples)
+    assert stats["quarantined"].sum() == samples["worker"].isna().sum()
+    assert stats["kept"].sum() == history.count()
+    assert (stats["copies_dropped"] >= 0).all()
+    assert stats["copies_dropped"].sum() == len(samples) - samples["worker"].isna().sum() - history.count()
