@@ -37,7 +37,7 @@ from rigwatch.session import table_path
 from rigwatch.sinks.tables import read_table, replace_table
 from rigwatch.sources.registry_yaml import registry_entries
 from rigwatch.sources.tables import POOL_POLLS, WORKER_SAMPLES, load, load_stream, stream_location
-from rigwatch.streaming.versioned import VersionedStore, run_stream, spread
+from rigwatch.streaming.versioned import STATE_LAYOUT, VersionedStore, run_stream, spread
 
 POLL_COLUMNS = ["poll_id", "account", "coin", "poll_ts", "fetched_ts", "status"]
 SAMPLE_COLUMNS = ["sample_id", "account", "coin", "poll_ts", "received_ts", "worker", "hashrate"]
@@ -166,7 +166,7 @@ def static_registry(spark: SparkSession, data_dir: str, path: str, params: Param
     return read_table(spark, path)
 
 
-STREAM_NAME = "stream_alerts"
+STREAM_NAME = f"stream_alerts_v{STATE_LAYOUT}"
 
 
 def start(spark: SparkSession, data_dir: str, trigger: dict | None = None, polls_path: str | None = None,

@@ -21,7 +21,7 @@ from rigwatch.operators import readings as rd
 from rigwatch.plans.alerts import offline_hours
 from rigwatch.session import table_path
 from rigwatch.sources.tables import WORKER_SAMPLES, load_stream, stream_location
-from rigwatch.streaming.versioned import VersionedStore, run_stream, spread
+from rigwatch.streaming.versioned import STATE_LAYOUT, VersionedStore, run_stream, spread
 
 SAMPLE_COLUMNS = ["sample_id", "account", "poll_ts", "received_ts", "worker", "hashrate"]
 HOUR_KEY = ["hour_start", "account"]
@@ -94,7 +94,7 @@ class OfflineReportJob:
 def hourly_offline_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
                           samples_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly offline machines per account and site, kept up to date as samples land."""
-    job = OfflineReportJob(spark, table_path(spark, data_dir, "stream_offline_report"))
+    job = OfflineReportJob(spark, table_path(spark, data_dir, f"stream_offline_report_v{STATE_LAYOUT}"))
     stream = load_stream(
         spark, samples_path or stream_location(data_dir, "worker_samples"), "worker_samples", max_files_per_trigger
     )

@@ -21,7 +21,7 @@ from rigwatch.functions.timeparts import MICROS_PER_DAY, micros, utc_day
 from rigwatch.operators import readings as rd
 from rigwatch.session import table_path
 from rigwatch.sources.tables import load_stream, stream_location
-from rigwatch.streaming.versioned import VersionedStore, run_stream, spread
+from rigwatch.streaming.versioned import STATE_LAYOUT, VersionedStore, run_stream, spread
 
 KEY = ["account", "poll_ts", "worker"]
 HORIZON_DAYS = 5
@@ -84,7 +84,7 @@ class SampleLandingJob:
 def stream_sample_dedupe(spark: SparkSession, data_dir: str, trigger: dict | None = None,
                          samples_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land samples as a stream into the day-partitioned history, repeated deliveries dropped."""
-    job = SampleLandingJob(spark, table_path(spark, data_dir, "stream_history"))
+    job = SampleLandingJob(spark, table_path(spark, data_dir, f"stream_history_v{STATE_LAYOUT}"))
     stream = load_stream(
         spark, samples_path or stream_location(data_dir, "worker_samples"), "worker_samples", max_files_per_trigger
     )
