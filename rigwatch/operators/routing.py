@@ -51,7 +51,10 @@ def resolve(accounts: DataFrame, routes: DataFrame, params: Params = DEFAULT) ->
             "account", F.explode(F.filter(literal, lambda d: _channel_not_own(d["channel"]))).alias("d")
         ).select("account", "d.channel", "d.address")
     else:
-        names = [r["channel"] for r in defaults.select("channel").distinct().collect()]
+        channels = defaults.select("channel").distinct()
+        if not row_count_at_most(channels, DEFAULTS_INLINE_MAX):
+            raise ValueError("default routes use more distinct channels than a route table can hold")
+        names = [r["channel"] for r in channels.collect()]
         pairs = with_own.select("account", "_own", F.explode(F.array(*[F.lit(n) for n in names])).alias("channel"))
         pairs = pairs.where(_channel_not_own(F.col("channel"))).select("account", "channel")
         picked = pairs.join(defaults, on="channel", how="inner").select("account", "channel", "address")
