@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from rigwatch.config import DEFAULT, Params
 from rigwatch.operators.sizing import row_count_at_most, small_side
 
+# default routes inlined into the plan as a literal array up to this many rows
 DEFAULTS_INLINE_MAX = 10_000
+# distinct channel names a route table may use
+CHANNELS_MAX = 1_000
 
 
 def clean_routes(routes: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def resolve(accounts: DataFrame, routes: DataFrame, params: Params = DEFAULT) ->
         ).select("account", "d.channel", "d.address")
     else:
         channels = defaults.select("channel").distinct()
-        if not row_count_at_most(channels, DEFAULTS_INLINE_MAX):
+        if not row_count_at_most(channels, CHANNELS_MAX):
             raise ValueError("default routes use more distinct channels than a route table can hold")
         names = [r["channel"] for r in channels.collect()]
         pairs = with_own.select("account", "_own", F.explode(F.array(*[F.lit(n) for n in names])).alias("channel"))

@@ -169,3 +169,12 @@ def test_quantile_sketch_is_within_relative_error(spark, dist):
     for name, q in [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]:
         exact = srt[math.ceil(q * len(srt)) - 1]
         assert abs(got[name] - exact) <= 0.01 * abs(exact) + 1e-12, (name, got[name], exact)
+
+
+def test_recipient_fallback_join_path_equals_inline_path(spark, sf_small, monkeypatch):
+    from rigwatch.plans.routing import recipient_fallback
+
+    inline = sorted(tuple(r) for r in recipient_fallback(spark, sf_small).collect())
+    monkeypatch.setattr(rt, "DEFAULTS_INLINE_MAX", 0)
+    joined = sorted(tuple(r) for r in recipient_fallback(spark, sf_small).collect())
+    assert joined == inline and len(inline) > 0
