@@ -249,7 +249,7 @@ def daily_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
     base = report_path(spark, data_dir)
     report = build_daily_report(f.states, f.params)
-    replace_partitions(report, base, ["day"])
+    replace_partitions(report, base, ["day"], spread_by=["account"])
     stored = read_table(spark, base, DAILY_REPORT_SCHEMA)
     summary = export_summary(stored)
     replace_partitions(daily_messages(spark, base, summary), table_path(spark, data_dir, "daily_messages"), ["day"])
@@ -267,7 +267,7 @@ def restate_days(spark: SparkSession, data_dir: str, listing: DataFrame) -> None
     f = Fleet(spark, data_dir)
     days = listing.select("day").distinct()
     report = build_daily_report(f.states, f.params).join(F.broadcast(days), on="day", how="left_semi")
-    replace_partitions(report, base, ["day"])
+    replace_partitions(report, base, ["day"], spread_by=["account"])
 
 
 MEAN_TIME_BETWEEN_FAILURES_SQL = with_ctes(

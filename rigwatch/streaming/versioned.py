@@ -50,7 +50,7 @@ class VersionedStore:
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if sort_by:
             tagged = tagged.sortWithinPartitions(*sort_by)
-        replace_partitions(tagged, self.path(name), partition_by + ["batch_id"])
+        replace_partitions(tagged, self.path(name), partition_by + ["batch_id"], cluster=False)
 
     def read(self, name: str, schema=None) -> DataFrame | None:
         p = self.path(name)
