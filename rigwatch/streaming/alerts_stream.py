@@ -3,15 +3,15 @@
 Both landed tables are read as one stream (their rows tagged by source). Each
 micro-batch:
 
-1. lands its poll attempts and samples, partitioned by UTC day and batch id
-   and sorted by cycle inside each file (a replayed batch overwrites its own
-   partitions);
+1. lands its poll attempts and samples as one events table, partitioned by
+   source, UTC day and batch id and sorted by cycle inside each file (a
+   replayed batch overwrites its own partitions);
 2. lists the cycles (account, poll_ts) it touched;
 3. recomputes the alerts of exactly those cycles from everything landed for
    them so far (day partitions are pruned and row groups skipped by cycle),
    with the registry and thresholds as static tables;
-4. appends the gated alerts as a new version of those cycles, and, for the
-   outbox, the routed messages of those alerts.
+4. appends the gated alerts and their routed outbox messages as a new
+   version of those cycles, with one marker row per recomputed cycle.
 
 A cycle whose samples arrive late (or in pieces) is recomputed when they
 arrive and ends with the same alerts as if they had come on time. Because a
@@ -66,13 +66,15 @@ CYCLE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-LANDED_TAIL = [
-    T.StructField("cycle", T.LongType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-]
-LANDED_POLLS = T.StructType([f for f in POOL_POLLS.fields if f.name in POLL_COLUMNS] + LANDED_TAIL)
-LANDED_SAMPLES = T.StructType([f for f in WORKER_SAMPLES.fields if f.name in SAMPLE_COLUMNS] + LANDED_TAIL)
+LANDED_EVENTS = T.StructType(
+    [f for f in EVENT_SCHEMA.fields if f.name != "src"]
+    + [
+        T.StructField("cycle", T.LongType()),
+        T.StructField("src", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 OUTBOX_SCHEMA = T.StructType(
     ALERT_SCHEMA.fields[:5]
     + [
@@ -118,10 +120,7 @@ class AlertJob:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.withColumn("cycle", micros("poll_ts")).withColumn("day", utc_day("poll_ts"))
-        polls = events.where(F.col("src") == "poll").select(*POLL_COLUMNS, "cycle", "day")
-        samples = events.where(F.col("src") == "sample").select(*SAMPLE_COLUMNS, "cycle", "day")
-        self.store.land("landed_polls", polls, batch_id, ["day"], ["cycle", "account"])
-        self.store.land("landed_samples", samples, batch_id, ["day"], ["cycle", "account"])
+        self.store.land("landed_events", events, batch_id, ["src", "day"], ["cycle", "account"])
         touched = events.select(*CYCLE_KEY, "cycle", "day").distinct()
         # the distinct cycle times of one micro-batch: a few per trigger, a few
         # hundred when days-late rows arrive - a bounded list used for pruning
@@ -129,21 +128,23 @@ class AlertJob:
         if not spans:
             return
         keys = touched.select(*CYCLE_KEY)
-        hist_polls = self.with_earlier("landed_polls", LANDED_POLLS, polls, spans, keys, batch_id)
-        hist_samples = self.with_earlier("landed_samples", LANDED_SAMPLES, samples, spans, keys, batch_id)
+        cycle_events = self.with_earlier(events.drop("day"), spans, keys, batch_id)
+        hist_polls = cycle_events.where(F.col("src") == "poll").select(*POLL_COLUMNS)
+        hist_samples = cycle_events.where(F.col("src") == "sample").select(*SAMPLE_COLUMNS)
         states = rd.worker_states(hist_samples, self.thresholds, self.params)
         alerts = al.quiet_hours_gate(al.rule_set(states, self.registry, hist_polls, self.params), self.params)
         alerts = alerts.select(*[f.name for f in ALERT_SCHEMA.fields if f.name != "batch_id"])
-        self.store.write_version("alerts", alerts, keys, batch_id)
+        self.store.write_version("alerts", alerts, keys, batch_id, keys_name="cycles")
         if self.routes is not None:
             routed = rt.message_columns(rt.fanout(alerts, self.routes, self.params))
             cols = [f.name for f in OUTBOX_SCHEMA.fields if f.name != "batch_id"]
-            self.store.write_version("outbox", routed.select(*cols), keys, batch_id)
+            self.store.write_version("outbox", routed.select(*cols), None, batch_id)
 
-    def with_earlier(self, name, schema, current: DataFrame, spans, keys: DataFrame, batch_id: int) -> DataFrame:
-        """This batch's rows of the touched cycles plus those landed by earlier
-        batches (day partitions pruned, row groups skipped by cycle)."""
-        stored = self.store.read(name, schema)
+    def with_earlier(self, current: DataFrame, spans, keys: DataFrame, batch_id: int) -> DataFrame:
+        """This batch's events of the touched cycles plus those landed by earlier
+        batches (day partitions pruned, row groups skipped by cycle). The first
+        batch has no earlier batch to read."""
+        stored = self.store.read("landed_events", LANDED_EVENTS) if batch_id > 0 else None
         if stored is None:
             return current
         days = sorted({r["day"] for r in spans})
@@ -154,10 +155,10 @@ class AlertJob:
         return current.unionByName(earlier.select(*current.columns))
 
     def alerts(self) -> DataFrame:
-        return self.store.current("alerts", CYCLE_KEY, ALERT_SCHEMA, CYCLE_SCHEMA)
+        return self.store.current("alerts", CYCLE_KEY, ALERT_SCHEMA, CYCLE_SCHEMA, keys_name="cycles")
 
     def outbox(self) -> DataFrame:
-        return self.store.current("outbox", CYCLE_KEY, OUTBOX_SCHEMA, CYCLE_SCHEMA)
+        return self.store.current("outbox", CYCLE_KEY, OUTBOX_SCHEMA, CYCLE_SCHEMA, keys_name="cycles")
 
 
 def static_registry(spark: SparkSession, data_dir: str, path: str, params: Params = DEFAULT) -> DataFrame:

@@ -61,19 +61,23 @@ class VersionedStore:
             reader = reader.schema(schema)
         return reader.parquet(p)
 
-    def write_version(self, name: str, rows: DataFrame, keys: DataFrame, batch_id: int) -> None:
-        """Append one version: result rows plus a marker per recomputed key."""
+    def write_version(self, name: str, rows: DataFrame, keys: DataFrame | None, batch_id: int,
+                      keys_name: str | None = None) -> None:
+        """Append one version: result rows plus (unless ``keys`` is None, when
+        another result of the same batch already wrote them) a marker per
+        recomputed key."""
         self.land(f"{name}_rows", rows, batch_id, [])
-        self.land(f"{name}_keys", keys, batch_id, [])
+        if keys is not None:
+            self.land(f"{keys_name or name}_keys", keys, batch_id, [])
 
-    def current(self, name: str, key: list[str], row_schema, key_schema) -> DataFrame:
+    def current(self, name: str, key: list[str], row_schema, key_schema, keys_name: str | None = None) -> DataFrame:
         """Rows of the newest version of every key.
 
         The newest version per key is a per-key max over the (small) marker
         table; the rows then join it on key and batch id.
         """
         rows = self.read(f"{name}_rows", row_schema)
-        keys = self.read(f"{name}_keys", key_schema)
+        keys = self.read(f"{keys_name or name}_keys", key_schema)
         if rows is None or keys is None:
             return self.spark.createDataFrame([], row_schema).drop("batch_id")
         newest = keys.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
