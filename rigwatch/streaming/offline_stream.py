@@ -76,10 +76,16 @@ class OfflineReportJob:
         spans = rows.select("hour", "day").distinct().collect()
         if not spans:
             return
-        days = sorted({r["day"] for r in spans})
-        hours = sorted({r["hour"] for r in spans})
         touched = rows.select(F.timestamp_micros("hour").alias("hour_start"), "account").distinct()
-        hist = self.store.read("landed_samples", LANDED).where(F.col("day").isin(days) & F.col("hour").isin(hours))
+        hist = rows.drop("day")
+        stored = self.store.read("landed_samples", LANDED) if batch_id > 0 else None
+        if stored is not None:
+            days = sorted({r["day"] for r in spans})
+            hours = sorted({r["hour"] for r in spans})
+            earlier = stored.where(
+                F.col("day").isin(days) & F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)
+            )
+            hist = hist.unionByName(earlier.select(*hist.columns))
         hist = hist.withColumn("hour_start", F.timestamp_micros("hour")).join(touched, on=HOUR_KEY, how="left_semi")
         readings = rd.with_site(rd.readings(hist, ["account", "poll_ts", "worker", "hashrate"]))
         report = offline_hours(readings)

@@ -65,7 +65,7 @@ class SampleLandingJob:
             return
         # the distinct days of one micro-batch: a bounded list used for partition pruning
         days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        known = self.store.read("history", HISTORY_SCHEMA)
+        known = self.store.read("history", HISTORY_SCHEMA) if batch_id > 0 else None
         if known is not None:
             horizon = micros(F.lit(bounds["lo"])) - F.lit(self.horizon_us)
             known = known.where(
