@@ -214,6 +214,16 @@ FROM ls FULL OUTER JOIN lp ON ls.day = lp.day AND ls.account = lp.account
 """
 
 
+LATE_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("late_samples", T.LongType()),
+        T.StructField("late_attempts", T.LongType()),
+    ]
+)
+
+
 def _first_arrivals(df: DataFrame, key: list[str], ts: str) -> DataFrame:
     """key, first (earliest ts), n_first (rows arriving at that instant).
 
@@ -252,12 +262,15 @@ def late_day_listing(polls: DataFrame, samples: DataFrame) -> DataFrame:
 def late_day_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report days (per account) whose results change because data arrived late.
 
-    When the stored daily report exists, its listed days are recomputed and
-    only those day partitions are replaced (see ``plans.daily.restate_days``).
+    The listing is stored (the restatement work queue), then the daily report
+    is recomputed for the listed days and only those day partitions are
+    replaced (see ``plans.daily.restate_days``).
     """
     from rigwatch.plans.daily import restate_days
 
     f = Fleet(spark, data_dir)
-    listing = late_day_listing(f.polls, f.samples)
+    path = table_path(spark, data_dir, "late_days")
+    replace_table(late_day_listing(f.polls, f.samples), path)
+    listing = read_table(spark, path, LATE_DAYS_SCHEMA)
     restate_days(spark, data_dir, listing)
     return listing
