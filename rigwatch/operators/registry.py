@@ -165,3 +165,27 @@ def split_explode(packed_df: DataFrame, params: Params = DEFAULT) -> DataFrame:
 def group_count(packed_df: DataFrame) -> DataFrame:
     """groups: number of distinct (account, packed) pairs."""
     return packed_df.select("account", "packed").distinct().agg(F.count(F.lit(1)).alias("groups"))
+
+
+def changes(entries: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """account, site, doc_id, loaded_ts, previous_count, registered_count, change
+    for every site whose count a registry version adds, removes or changes
+    against the account's previous version (the first version adds its sites)."""
+    w = Window.partitionBy("account").orderBy("loaded_ts", "doc_id")
+    versions = account_versions(entries).withColumn("prev_doc", F.lag("doc_id").over(w))
+    counts = valid_counts(entries, params).select("account", "doc_id", "site", "registered_count")
+    cur = counts.join(versions.select("account", "doc_id"), on=["account", "doc_id"], how="inner")
+    prev = counts.select(
+        "account", F.col("doc_id").alias("prev_doc"), "site", F.col("registered_count").alias("previous_count")
+    ).join(versions.select("account", "doc_id", "prev_doc"), on=["account", "prev_doc"], how="inner").drop("prev_doc")
+    both = cur.join(prev, on=["account", "doc_id", "site"], how="full_outer").join(
+        versions.select("account", "doc_id", "loaded_ts"), on=["account", "doc_id"], how="inner"
+    )
+    change = (
+        F.when(F.col("previous_count").isNull(), F.lit("added"))
+        .when(F.col("registered_count").isNull(), F.lit("removed"))
+        .when(F.col("previous_count") != F.col("registered_count"), F.lit("changed"))
+    )
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "account", "site", "doc_id", "loaded_ts", "previous_count", "registered_count", "change"
+    )

@@ -561,3 +561,36 @@ def alert_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("machines").cast("long").alias("machines"),
         F.count(F.lit(1)).alias("cycles"),
     )
+
+
+SITE_OUTAGES_SQL = with_ctes(
+    STATES,
+    """
+SELECT account, poll_ts, site, count(*) FILTER (WHERE state = 'offline')::BIGINT AS offline,
+       count(*)::BIGINT AS listed, count(*) FILTER (WHERE state = 'offline') / count(*) AS offline_share
+FROM states WHERE site IS NOT NULL GROUP BY account, poll_ts, site
+HAVING count(*) FILTER (WHERE state = 'offline') >= 2
+   AND count(*) FILTER (WHERE state = 'offline') * 2 >= count(*)
+""",
+)
+
+# a site outage: at least this many machines, and at least this share of the listed ones, offline at once
+OUTAGE_MIN_MACHINES = 2
+OUTAGE_MIN_SHARE = 0.5
+
+
+def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cycles in which a large share of a site's listed machines went offline
+    together - a site-wide power or network problem rather than single machines."""
+    f = Fleet(spark, data_dir)
+    counts = al.site_counts(f.states.where(F.col("site").isNotNull()))
+    return counts.where(
+        (F.col("offline") >= OUTAGE_MIN_MACHINES) & (F.col("offline") >= F.lit(OUTAGE_MIN_SHARE) * F.col("live"))
+    ).select(
+        "account",
+        "poll_ts",
+        "site",
+        "offline",
+        F.col("live").alias("listed"),
+        (F.col("offline") / F.col("live")).alias("offline_share"),
+    )

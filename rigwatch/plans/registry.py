@@ -126,3 +126,10 @@ def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, data_dir, "registry_history")
     replace_table(reg.history(f.entries, f.params), path)
     return read_table(spark, path, HISTORY_SCHEMA)
+
+
+def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites whose registered count a newer registry file adds, removes or changes,
+    per account and file - the audit trail of registry edits."""
+    f = Fleet(spark, data_dir)
+    return reg.changes(f.entries, f.params)

@@ -147,3 +147,30 @@ def history(docs_df: pd.DataFrame) -> pd.DataFrame:
                     if v is not None and v >= 0 and c is not None:
                         rows.append((account, site, doc_id, c, ts, valid_to))
     return pd.DataFrame(rows, columns=["account", "site", "doc_id", "registered_count", "valid_from", "valid_to"])
+
+
+def changes(docs_df: pd.DataFrame) -> pd.DataFrame:
+    h = history(docs_df)
+    parsed = [d for d in docs(docs_df) if d["ok"]]
+    versions: dict[str, list] = {}
+    for d in parsed:
+        for account in d["accounts"]:
+            versions.setdefault(account, []).append((d["loaded_ts"], d["doc_id"]))
+    counts = {(r.account, r.doc_id, r.site): r.registered_count for r in h.itertuples()}
+    rows = []
+    for account, vs in versions.items():
+        vs.sort()
+        prev_doc = None
+        for ts, doc_id in vs:
+            for site in SITES:
+                cur = counts.get((account, doc_id, site))
+                old = counts.get((account, prev_doc, site)) if prev_doc is not None else None
+                if old is None and cur is not None:
+                    rows.append((account, site, doc_id, ts, None, cur, "added"))
+                elif old is not None and cur is None:
+                    rows.append((account, site, doc_id, ts, old, None, "removed"))
+                elif old is not None and cur != old:
+                    rows.append((account, site, doc_id, ts, old, cur, "changed"))
+            prev_doc = doc_id
+    return pd.DataFrame(rows, columns=["account", "site", "doc_id", "loaded_ts", "previous_count",
+                                       "registered_count", "change"])

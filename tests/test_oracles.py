@@ -68,6 +68,7 @@ CASES = [
     ("hashrate_trend", hr.hashrate_trend, hr.HASHRATE_TREND_SQL, ["account", "worker"]),
     ("distinct_workers_approx", hr.distinct_workers_approx, hr.DISTINCT_WORKERS_SQL, ["day", "coin"]),
     ("offline_hour_profile", al.offline_hour_profile, al.OFFLINE_HOUR_PROFILE_SQL, ["account", "site", "hour_of_day"]),
+    ("site_outages", al.site_outages, al.SITE_OUTAGES_SQL, ["account", "poll_ts", "site"]),
 ]
 
 # columns whose oracle value may carry rounding noise beyond 1e-9

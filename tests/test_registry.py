@@ -47,6 +47,13 @@ def test_history_matches_brute_force(spark, request, folder):
     assert_same(got, want, key=["account", "site", "doc_id"])
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "sf_mid", "odd"])
+def test_changes_match_brute_force(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    got = rj.registry_changes(spark, d).toPandas()
+    assert_same(got, ref.changes(docs_frame(d)), key=["account", "site", "doc_id"])
+
+
 def test_unpivot_present_and_counts_laws(spark, sf_mid):
     wide = rj.registry_wide(spark, sf_mid)
     long = rj.registry_unpivot(spark, sf_mid)
