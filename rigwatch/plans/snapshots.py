@@ -13,6 +13,7 @@ from rigwatch.functions.sites import site_of
 from rigwatch.functions.timeparts import micros, shift_minutes
 from rigwatch.operators import cycles as cyc
 from rigwatch.operators import readings as rd
+from rigwatch.operators.sizing import small_side
 from rigwatch.plans.context import Fleet
 from rigwatch.plans.oracle_parts import CYCLES, READINGS, STATES, with_ctes
 
@@ -339,3 +340,33 @@ def detail_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("valid"), F.col("d.fan_rpm")).alias("fan_rpm"),
         F.when(F.col("valid"), lines.cast("int")).alias("log_lines"),
     )
+
+
+COIN_THRESHOLD_GAPS_SQL = with_ctes(
+    READINGS,
+    """
+, t AS (SELECT coin FROM coin_thresholds GROUP BY coin HAVING max(min_hashrate) IS NOT NULL)
+SELECT coin, count(DISTINCT account)::BIGINT AS accounts, count(DISTINCT (account, worker))::BIGINT AS machines,
+       count(*)::BIGINT AS readings
+FROM readings WHERE coin NOT IN (SELECT coin FROM t) GROUP BY coin
+""",
+)
+
+
+def coin_threshold_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coins listed at the pool without a (non-null) hashrate threshold: their
+    machines can never raise a low-hashrate alert. Counts accounts, machines
+    and readings per such coin."""
+    f = Fleet(spark, data_dir)
+    with_threshold = (
+        f.thresholds.groupBy("coin").agg(F.max("min_hashrate").alias("m")).where(F.col("m").isNotNull()).select("coin")
+    )
+    r = f.readings(["account", "coin", "poll_ts", "worker"]).join(
+        small_side(with_threshold, f.params.broadcast_max_rows), on="coin", how="left_anti"
+    )
+    per_machine = r.groupBy("coin", "account", "worker").agg(F.count(F.lit(1)).alias("n"))
+    return per_machine.groupBy("coin").agg(
+        F.count_distinct("account").alias("accounts"),
+        F.count(F.lit(1)).alias("machines"),
+        F.sum("n").alias("readings"),
+    )

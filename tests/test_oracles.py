@@ -69,6 +69,7 @@ CASES = [
     ("distinct_workers_approx", hr.distinct_workers_approx, hr.DISTINCT_WORKERS_SQL, ["day", "coin"]),
     ("offline_hour_profile", al.offline_hour_profile, al.OFFLINE_HOUR_PROFILE_SQL, ["account", "site", "hour_of_day"]),
     ("site_outages", al.site_outages, al.SITE_OUTAGES_SQL, ["account", "poll_ts", "site"]),
+    ("coin_threshold_gaps", sn.coin_threshold_gaps, sn.COIN_THRESHOLD_GAPS_SQL, ["coin"]),
 ]
 
 # columns whose oracle value may carry rounding noise beyond 1e-9
