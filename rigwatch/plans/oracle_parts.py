@@ -73,6 +73,7 @@ runs AS (
 def with_ctes(ctes: str, body: str) -> str:
     return "WITH " + ctes.strip() + "\n" + body.strip() + "\n"
 
+
 # alerts over the registry table (a view named ``registry``: account, site,
 # registered_count, doc_id - the table written by the registry load)
 ALERTS = (
