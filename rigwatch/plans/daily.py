@@ -8,6 +8,7 @@ midnight counts whole; a run belongs to the day it starts.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -256,18 +257,33 @@ def daily_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("day", "rows", "flagged", "accounts")
 
 
-def restate_days(spark: SparkSession, data_dir: str, listing: DataFrame) -> None:
-    """Recompute the stored daily report for the listed days and replace only
-    those day partitions (other days are left as they are).
+def report_for_days(states: DataFrame, days: list, params: Params = DEFAULT) -> DataFrame:
+    """The daily report rows of the given days, reading only what they depend on.
 
-    Runs are recomputed over the whole history so runs crossing midnight
-    stay whole; only the listed days are written.
+    A day's rows need its own readings, the reading one poll interval before
+    it (does its first reading continue a run?) and ``long_run_minutes`` after
+    it (is a run starting late that day long?). The filter on poll_ts is
+    pushed to the scan, so restating a few days reads a few days.
     """
+    before = dt.timedelta(minutes=params.poll_minutes)
+    after = dt.timedelta(days=1, minutes=params.long_run_minutes)
+    near = F.lit(False)
+    for d in days:
+        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+        near = near | ((F.col("poll_ts") >= F.lit(start - before)) & (F.col("poll_ts") < F.lit(start + after)))
+    return build_daily_report(states.where(near), params).where(F.col("day").isin(days))
+
+
+def restate_days(spark: SparkSession, data_dir: str, listing: DataFrame) -> None:
+    """Recompute the stored daily report for the listed days and replace only
+    those day partitions (other days are left as they are)."""
     base = report_path(spark, data_dir)
     f = Fleet(spark, data_dir)
-    days = listing.select("day").distinct()
-    report = build_daily_report(f.states, f.params).join(F.broadcast(days), on="day", how="left_semi")
-    replace_partitions(report, base, ["day"], spread_by=["account"])
+    # the distinct listed days: bounded by the calendar of the history
+    days = sorted(r["day"] for r in listing.select("day").distinct().collect())
+    if not days:
+        return
+    replace_partitions(report_for_days(f.states, days, f.params), base, ["day"], spread_by=["account"])
 
 
 MEAN_TIME_BETWEEN_FAILURES_SQL = with_ctes(

@@ -122,3 +122,17 @@ def test_sample_load_counts_what_it_drops(spark, odd):
     assert stats["kept"].sum() == history.count()
     assert (stats["copies_dropped"] >= 0).all()
     assert stats["copies_dropped"].sum() == len(samples) - samples["worker"].isna().sum() - history.count()
+
+
+def test_report_for_some_days_equals_full_report(spark, sf_mid):
+    import datetime as dt
+
+    from rigwatch.plans.context import Fleet
+
+    f = Fleet(spark, sf_mid)
+    days = [dt.date(2026, 3, 3), dt.date(2026, 3, 6)]
+    part = dl.report_for_days(f.states, days, f.params).toPandas()
+    full = dl.daily_report(spark, sf_mid).toPandas()
+    want = full[full["day"].isin(days)]
+    assert len(part) > 0
+    assert_same(part, want, key=["day", "account", "worker"])
