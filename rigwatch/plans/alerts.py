@@ -182,6 +182,7 @@ HOURLY_REPORT_SCHEMA = T.StructType(
         T.StructField("site", T.StringType()),
         T.StructField("offline_workers", T.LongType()),
         T.StructField("workers", T.StringType()),
+        T.StructField("day", T.DateType()),
         T.StructField("hour", T.LongType()),
     ]
 )
@@ -218,7 +219,12 @@ def hourly_messages(base: str, report: DataFrame) -> DataFrame:
     per_hour = report.groupBy("hour_start").agg(
         F.countDistinct("account").alias("accounts"), F.sum("offline_workers").alias("machines")
     )
-    path = F.concat(F.lit(base.rstrip("/") + "/hour="), micros("hour_start").cast("string"))
+    path = F.concat(
+        F.lit(base.rstrip("/") + "/day="),
+        utc_day("hour_start").cast("string"),
+        F.lit("/hour="),
+        micros("hour_start").cast("string"),
+    )
     return per_hour.select(
         "hour_start",
         F.format_string("Offline machines, hour of %s UTC", F.date_format("hour_start", "yyyy-MM-dd HH:mm")).alias(
@@ -228,6 +234,7 @@ def hourly_messages(base: str, report: DataFrame) -> DataFrame:
             "contents"
         ),
         F.array(path).alias("attachments"),
+        utc_day("hour_start").alias("day"),
         micros("hour_start").alias("hour"),
     )
 
@@ -235,9 +242,9 @@ def hourly_messages(base: str, report: DataFrame) -> DataFrame:
 def hourly_offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly offline machines per account and site, withheld during quiet hours.
 
-    The report is stored partitioned by hour; each hour's message row carries
-    the path of its partition as the attachment. Rewriting an hour replaces
-    that hour only.
+    The report is stored partitioned by day and hour; each hour's message row
+    carries the path of its partition as the attachment. Rewriting an hour
+    replaces that hour only.
     """
     from rigwatch.session import table_path
     from rigwatch.sinks.tables import read_table, replace_partitions
@@ -245,9 +252,11 @@ def hourly_offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
     report = gate_hours(offline_hours(f.site_readings(["account", "poll_ts", "worker", "hashrate"])), f)
     base = table_path(spark, data_dir, "hourly_offline_report")
-    replace_partitions(report.withColumn("hour", micros("hour_start")), base, ["hour"])
-    stored = read_table(spark, base, HOURLY_REPORT_SCHEMA).drop("hour")
-    replace_partitions(hourly_messages(base, stored), table_path(spark, data_dir, "hourly_messages"), ["hour"])
+    parts = report.withColumn("day", utc_day("hour_start")).withColumn("hour", micros("hour_start"))
+    replace_partitions(parts, base, ["day", "hour"])
+    stored = read_table(spark, base, HOURLY_REPORT_SCHEMA).drop("day", "hour")
+    messages = hourly_messages(base, stored)
+    replace_partitions(messages, table_path(spark, data_dir, "hourly_messages"), ["day", "hour"])
     return stored
 
 
