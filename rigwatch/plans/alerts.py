@@ -242,21 +242,21 @@ def hourly_messages(base: str, report: DataFrame) -> DataFrame:
 def hourly_offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly offline machines per account and site, withheld during quiet hours.
 
-    The report is stored partitioned by day and hour; each hour's message row
-    carries the path of its partition as the attachment. Rewriting an hour
-    replaces that hour only.
+    The report is stored partitioned by day and hour, rewritten whole (every
+    hour is recomputed); each hour's message row carries the path of its
+    partition as the attachment.
     """
     from rigwatch.session import table_path
-    from rigwatch.sinks.tables import read_table, replace_partitions
+    from rigwatch.sinks.tables import read_table, replace_table
 
     f = Fleet(spark, data_dir)
     report = gate_hours(offline_hours(f.site_readings(["account", "poll_ts", "worker", "hashrate"])), f)
     base = table_path(spark, data_dir, "hourly_offline_report")
     parts = report.withColumn("day", utc_day("hour_start")).withColumn("hour", micros("hour_start"))
-    replace_partitions(parts, base, ["day", "hour"])
+    replace_table(parts, base, ["day", "hour"])
     stored = read_table(spark, base, HOURLY_REPORT_SCHEMA).drop("day", "hour")
     messages = hourly_messages(base, stored)
-    replace_partitions(messages, table_path(spark, data_dir, "hourly_messages"), ["day", "hour"])
+    replace_table(messages, table_path(spark, data_dir, "hourly_messages"), ["day", "hour"])
     return stored
 
 

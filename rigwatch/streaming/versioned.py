@@ -23,7 +23,7 @@ from rigwatch.sinks.tables import replace_partitions, table_exists
 
 # version of the folder layout below; stream jobs keep their state under a
 # name carrying it, so a layout change starts from fresh state
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 class VersionedStore:
