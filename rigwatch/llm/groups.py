@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigwatch.llm.tables import map_arrow
+
 BLOCK_ROWS = 256
 
 
@@ -55,14 +57,15 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterato
         if held and (last := function(pa.concat_tables(held))) is not None:
             yield from emit([last])
 
-    return rows.repartition(F.col(key)).sortWithinPartitions(key).mapInArrow(run, schema)
+    return map_arrow(rows.repartition(F.col(key)).sortWithinPartitions(key), run, schema)
 
 
 def block_pairs(rows: DataFrame, group: str, member: str, size: Column, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cut groups into blocks and repeat rows so that every pair of blocks meets once.
 
     ``size`` is a column with the number of rows in the row's group. Adds ``block``
-    (the row's block) and ``cell`` (the pair of blocks, a key for ``map_groups``).
+    (the row's block), ``cell`` (the pair of blocks, a key for ``map_groups``) and ``cross``
+    (whether the cell compares two different blocks).
     A group of one block is one cell; a cell never holds much more than two blocks,
     and a group of n rows costs n * n / block_rows rows, not n * n pairs.
     """
@@ -72,6 +75,7 @@ def block_pairs(rows: DataFrame, group: str, member: str, size: Column, block_ro
         rows.withColumn("_blocks", blocks)
         .withColumn("block", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumn("cross", F.col("block") != F.col("_other"))
         .withColumn(
             "cell", F.xxhash64(group, F.least("block", "_other"), F.greatest("block", "_other"))
         )

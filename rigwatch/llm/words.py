@@ -62,6 +62,19 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def running_hash(codes: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hash`` takes the hash of any range of ``codes``."""
+    _POWERS.upto(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _POWERS.up[: len(codes)], out=total[1:])
+    return total
+
+
+def span_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of the ranges start:end, wherever they lie."""
+    return (total[end] - total[start]) * _POWERS.down[start]
+
+
 @dataclass
 class Words:
     """Words of a chunk: byte ranges, hashes, and where each text's words begin."""
@@ -108,8 +121,5 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     closes[:n] = white
     closes[bounds] = True
     end = np.flatnonzero(closes[1:] & ~white) + 1
-    _POWERS.upto(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _POWERS.up[:n], out=total[1:])
-    value = mix((total[end] - total[start]) * _POWERS.down[start])
+    value = mix(span_hash(running_hash(_BYTE_CODES[data]), start, end))
     return Words(start, end, value, np.searchsorted(start, bounds))
