@@ -37,8 +37,8 @@ PATTERN = (
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: distinct words whose tokens a worker remembers before it starts afresh
-_REMEMBERED = 400_000
-_PART_BYTES = 4 << 20
+_REMEMBERED = 200_000
+_PART_BYTES = 1 << 20
 
 
 class BytePairs:
