@@ -33,8 +33,8 @@ from rigwatch.llm.text import held_out
 from rigwatch.llm.words import IS_WHITE, LOWER, Words, find_words, text_chunks
 
 UNKNOWN = "und"
-#: bounds of the training sample, per language
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 800, 4 << 20
+#: bounds of the training sample: documents of each language, and bytes of all
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 800, 8 << 20
 SPAN = 64
 _NGRAM_BITS, _WORD_BITS = 16, 17
 _STEPS = 60
@@ -210,7 +210,8 @@ def _fit_chain(model: LanguageModel, groups: np.ndarray, truth: np.ndarray) -> N
 
 def learn(docs: DataFrame) -> LanguageModel | None:
     """A model of the languages in ``lang``, from documents outside the held-out fold."""
-    sample = training_sample(docs, "lang", SAMPLE_DOCUMENTS, SAMPLE_BYTES)
+    labelled = docs.select("doc_id", F.col("lang").alias("label"), F.octet_length("text").alias("size"))
+    sample = training_sample(docs, labelled, SAMPLE_DOCUMENTS, SAMPLE_BYTES)
     return train([r.text for r in sample], [r.label for r in sample]) if sample else None
 
 

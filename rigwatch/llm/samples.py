@@ -11,24 +11,27 @@ from rigwatch.llm.text import held_out
 _PARTS = 1 << 30
 
 
-def training_sample(docs: DataFrame, label: str, per_label: int, text_bytes: int) -> list:
-    """Rows (text, label) for each value of the column ``label``, of any fold but the held-out one.
-
-    About ``per_label`` documents of every label, fewer if they hold more than
-    ``text_bytes`` of text; they are chosen by a hash of doc_id, so reruns agree. Only
-    the counts per label and the sample itself reach the driver.
+def training_sample(docs: DataFrame, labelled: DataFrame, per_label: int, text_bytes: int) -> list:
+    """Rows (doc_id, text, label) for each label, of any fold but the held-out one.
+
+    ``labelled`` has doc_id, label and size (bytes of text) and need not hold the texts.
+    About ``per_label`` documents of every label are taken, fewer if the sample would
+    hold more than ``text_bytes`` of text, which the labels share equally; they are
+    chosen by a hash of doc_id, so reruns agree. Only the counts per label and the
+    sample itself reach the driver.
     """
-    usable = docs.select("doc_id", "text", F.col(label).alias("label"))
-    usable = usable.where(F.col("label").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = usable.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()
+    usable = labelled.where(F.col("label").isNotNull() & F.col("size").isNotNull() & ~held_out(F.col("doc_id")))
+    counts = usable.groupBy("label").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).collect()
     if not counts:
         return []
     share = F.lit(0)
     for row in counts:
-        part = min(1.0, per_label / row.n, text_bytes / max(row["size"], 1))
+        part = min(1.0, per_label / row.n, text_bytes / len(counts) / max(row.bytes, 1))
         share = F.when(F.col("label") == row.label, int(part * _PARTS)).otherwise(share)
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)) < share)
-    return sorted(chosen.collect(), key=lambda row: (str(row.label), row.doc_id))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)) < share).select("doc_id", "label")
+    # the sample's ids are bounded by per_label, so texts need not be shuffled to meet them
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
+    return sorted(found, key=lambda row: (str(row.label), row.doc_id))
 
 
 class Ascent:

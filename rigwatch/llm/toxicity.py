@@ -29,8 +29,8 @@ from rigwatch.llm.tables import map_arrow, read
 from rigwatch.llm.text import held_out
 from rigwatch.llm.words import LOWER, Words, find_words, hashed, text_chunks
 
-#: bounds of the training sample, per label
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1500, 8 << 20
+#: bounds of the training sample: documents of each label, and bytes of both
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1500, 6 << 20
 WINDOW, HIDDEN, INPUTS = 64, 8, 3
 _GRAM, _BITS = 5, 18
 _PRIOR = 2.0
@@ -159,6 +159,14 @@ def window_scores(weights: list[np.ndarray], x: np.ndarray, real: np.ndarray, tr
     ]
 
 
+def _heights(weights: list[np.ndarray], x: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """Logits of any number of windows, some thousands at a time."""
+    brief = [w.astype(np.float32) for w in weights]
+    return np.concatenate(
+        [window_scores(brief, x[:, lo : lo + 4096], real[:, lo : lo + 4096]) for lo in range(0, x.shape[1], 4096)]
+    )
+
+
 @dataclass
 class ToxicityModel:
     """Excess of words and of character sequences in toxic text, and the network's weights."""
@@ -174,7 +182,7 @@ class ToxicityModel:
         inputs = np.concatenate([_inputs(self.words[word], self.grams[gram], owner), np.zeros((1, INPUTS), np.float32)])
         index, real, text = windows(words.first)
         x = inputs[np.where(real, index, len(word))]
-        logit = window_scores([w.astype(np.float32) for w in self.weights], x, real)
+        logit = _heights(self.weights, x, real)
         return _sigmoid(np.maximum.reduceat(logit, np.flatnonzero(np.diff(text, prepend=-1))).astype(np.float64))
 
 
@@ -193,7 +201,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
             label = toxic[rows][once >> _BITS]
             for y in (0, 1):
                 counts[kind, y] += np.bincount(once[label == y] & (1 << _BITS) - 1, minlength=1 << _BITS)
-        parts.append((rows, words.first, word, gram, owner, document))
+        parts.append((rows, words.first, word, gram.astype(np.int32), owner.astype(np.int32), document))
     xs, reals, owners = [], [], []
     for rows, first, word, gram, owner, document in parts:
         own = toxic[rows][document]
@@ -217,15 +225,16 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         x_top, real_top = x[:, top].astype(np.float64), real[:, top]
         for _ in range(_STEPS):
             ascent.step(window_scores(ascent.values, x_top, real_top, (toxic, weight)))
-        height = window_scores([w.astype(np.float32) for w in ascent.values], x, real)
+        height = _heights(ascent.values, x, real)
     model.weights = ascent.values
     return model
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """A model of ``labels.toxic``, from documents outside the held-out fold."""
-    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample = training_sample(docs.select("doc_id", "text").join(marked, "doc_id"), "toxic", SAMPLE_DOCUMENTS, SAMPLE_BYTES)
+    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size"))
+    sample = training_sample(docs, sizes.join(marked, "doc_id"), SAMPLE_DOCUMENTS, SAMPLE_BYTES)
     if len({r.label for r in sample}) < 2:
         return None
     return train([r.text for r in sample], [r.label for r in sample])
