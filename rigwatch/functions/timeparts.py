@@ -44,6 +44,12 @@ def utc_hour(ts: Column | str) -> Column:
     return whole_units(F.pmod(micros(ts), F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR).cast("int")
 
 
+def utc_minute_text(ts: Column | str) -> Column:
+    """A timestamp as UTC text to the minute, e.g. 2026-03-02 12:00."""
+    minute = whole_units(F.pmod(micros(ts), F.lit(MICROS_PER_HOUR)), MICROS_PER_MINUTE).cast("int")
+    return F.format_string("%s %02d:%02d", utc_day(ts).cast("string"), utc_hour(ts), minute)
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC clock hour holding a timestamp."""
     return F.timestamp_micros(floor_to(micros(ts), MICROS_PER_HOUR))

@@ -3,10 +3,8 @@
 Routes are cleaned first (enabled only, channel trimmed and lower-cased,
 address trimmed, duplicates collapsed). An account uses its own routes on a
 channel when it has any there, otherwise the default routes (null account) of
-that channel. Default routes are a small configuration set: when their row
-count is under the limit they are inlined into the plan as a literal array
-and exploded per account (no join at all); past the limit the accounts are
-paired with the default channel names and joined to the defaults on channel.
+that channel. The default routes are a fixed set that does not grow with the
+accounts; they enter the plan as one array value and are exploded per account.
 """
 
 from __future__ import annotations
@@ -15,12 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.config import DEFAULT, Params
-from rigwatch.operators.sizing import row_count_at_most, small_side
-
-# default routes inlined into the plan as a literal array up to this many rows
-DEFAULTS_INLINE_MAX = 10_000
-# distinct channel names a route table may use
-CHANNELS_MAX = 1_000
+from rigwatch.functions.timeparts import utc_minute_text
+from rigwatch.operators.sizing import small_side
 
 
 def clean_routes(routes: DataFrame) -> DataFrame:
@@ -45,22 +39,12 @@ def resolve(accounts: DataFrame, routes: DataFrame, params: Params = DEFAULT) ->
     own = own.join(accounts, on="account", how="left_semi")
     own_channels = own.groupBy("account").agg(F.collect_set("channel").alias("_own"))
     with_own = accounts.join(own_channels, on="account", how="left")
-    if row_count_at_most(defaults, DEFAULTS_INLINE_MAX):
-        rows = defaults.collect()
-        literal = F.array(
-            *[F.struct(F.lit(r["channel"]).alias("channel"), F.lit(r["address"]).alias("address")) for r in rows]
-        ) if rows else F.array().cast("array<struct<channel:string,address:string>>")
-        picked = with_own.select(
-            "account", F.explode(F.filter(literal, lambda d: _channel_not_own(d["channel"]))).alias("d")
-        ).select("account", "d.channel", "d.address")
-    else:
-        channels = defaults.select("channel").distinct()
-        if not row_count_at_most(channels, CHANNELS_MAX):
-            raise ValueError("default routes use more distinct channels than a route table can hold")
-        names = [r["channel"] for r in channels.collect()]
-        pairs = with_own.select("account", "_own", F.explode(F.array(*[F.lit(n) for n in names])).alias("channel"))
-        pairs = pairs.where(_channel_not_own(F.col("channel"))).select("account", "channel")
-        picked = pairs.join(defaults, on="channel", how="inner").select("account", "channel", "address")
+    every = defaults.agg(F.collect_list(F.struct("channel", "address"))).scalar()
+    picked = (
+        with_own.select("account", "_own", F.explode(every).alias("d"))
+        .where(_channel_not_own(F.col("d.channel")))
+        .select("account", "d.channel", "d.address")
+    )
     return picked.unionByName(own.select("account", "channel", "address"))
 
 
@@ -73,7 +57,7 @@ def fanout(alerts: DataFrame, routes: DataFrame, params: Params = DEFAULT) -> Da
 def message_columns(alerts: DataFrame) -> DataFrame:
     """Add subject and contents text naming account, kind, site, machines and poll time."""
     site = F.coalesce(F.col("site"), F.lit("unknown"))
-    when = F.date_format(F.col("poll_ts"), "yyyy-MM-dd HH:mm 'UTC'")
+    when = F.concat(utc_minute_text("poll_ts"), F.lit(" UTC"))
     return alerts.withColumn(
         "subject", F.format_string("[%s] %s alert at site %s", F.col("account"), F.col("kind"), site)
     ).withColumn(

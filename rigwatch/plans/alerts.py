@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.functions.states import LOW, OFFLINE, OK, UNKNOWN
-from rigwatch.functions.timeparts import hour_start, in_hours, micros, utc_day, utc_hour
+from rigwatch.functions.timeparts import hour_start, in_hours, micros, utc_day, utc_hour, utc_minute_text
 from rigwatch.operators import alerts as al
 from rigwatch.operators import cycles as cyc
 from rigwatch.plans.context import Fleet
@@ -227,7 +227,7 @@ def hourly_messages(base: str, report: DataFrame) -> DataFrame:
     )
     return per_hour.select(
         "hour_start",
-        F.format_string("Offline machines, hour of %s UTC", F.date_format("hour_start", "yyyy-MM-dd HH:mm")).alias(
+        F.format_string("Offline machines, hour of %s UTC", utc_minute_text("hour_start")).alias(
             "subject"
         ),
         F.format_string("%d offline machine(s) in %d account(s).", F.col("machines"), F.col("accounts")).alias(

@@ -14,7 +14,7 @@ from rigwatch.plans.alerts import rules
 from rigwatch.plans.context import Fleet
 from rigwatch.plans.oracle_parts import ALERTS, ROUTES, with_ctes
 from rigwatch.session import table_path
-from rigwatch.sinks.tables import read_table, replace_partitions
+from rigwatch.sinks.tables import read_table
 
 RECIPIENT_FALLBACK_SQL = """
 WITH r AS (
@@ -152,9 +152,10 @@ def monitoring_cycle(spark: SparkSession, data_dir: str, cycle_ts=None) -> DataF
             "account", "poll_ts", "site", "kind", "machines", "channel", "address"
         )
     routed = rt.fanout(cycle_alerts(f, p), recipients(f), f.params)
-    messages = rt.message_columns(routed).withColumn("cycle", micros("poll_ts"))
-    messages = messages.select(*[c.name for c in OUTBOX_SCHEMA.fields])
+    messages = rt.message_columns(routed).select(*[c.name for c in OUTBOX_SCHEMA.fields if c.name != "cycle"])
     path = table_path(spark, data_dir, "cycle_outbox")
-    replace_partitions(messages, path, ["cycle"])
-    stored = read_table(spark, path, OUTBOX_SCHEMA).where(F.col("cycle") == micros(F.lit(p).cast("timestamp")))
+    cycle = spark.range(1).select(micros(F.lit(p).cast("timestamp"))).first()[0]
+    # the cycle's own folder is replaced, so a rerun without alerts leaves none behind
+    messages.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/cycle={cycle}")
+    stored = read_table(spark, path, OUTBOX_SCHEMA).where(F.col("cycle") == cycle)
     return stored.select("account", "poll_ts", "site", "kind", "machines", "channel", "address")

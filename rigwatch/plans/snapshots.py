@@ -321,7 +321,10 @@ DETAIL_SCHEMA = "fw STRING, temp_c ARRAY<INT>, fan_rpm ARRAY<INT>, log STRING"
 
 def detail_columns(detail) -> tuple:
     """(valid, parsed struct) of a sample's optional JSON detail."""
-    valid = F.json_object_keys(detail).isNotNull()
+    # the key listing alone accepts text after the object, single quotes and raw control characters
+    alone = F.concat(F.lit("["), detail, F.lit("]"))
+    strict = F.try_parse_json(alone).isNotNull() & F.coalesce(F.json_array_length(alone) == 1, F.lit(False))
+    valid = F.json_object_keys(detail).isNotNull() & strict
     parsed = F.from_json(detail, DETAIL_SCHEMA, {"mode": "PERMISSIVE"})
     return valid, parsed
 

@@ -88,7 +88,6 @@ def parse_body(body: str | None) -> tuple[str | None, list]:
     if body is None:
         return "empty file", []
     try:
-        yaml.safe_load(body)  # the file must load as YAML, not only compose
         root = yaml.compose(body, Loader=yaml.SafeLoader)
     except yaml.YAMLError as exc:
         return f"yaml error: {str(exc).splitlines()[0]}", []

@@ -171,10 +171,32 @@ def test_quantile_sketch_is_within_relative_error(spark, dist):
         assert abs(got[name] - exact) <= 0.01 * abs(exact) + 1e-12, (name, got[name], exact)
 
 
-def test_recipient_fallback_join_path_equals_inline_path(spark, sf_small, monkeypatch):
-    from rigwatch.plans.routing import recipient_fallback
+def test_message_times_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        alerts = spark.sql(
+            "SELECT 'a' account, 'M' site, 'low' kind, 2L machines, timestamp'2026-03-02 12:05:00Z' poll_ts"
+        )
+        assert "2026-03-02 12:05 UTC" in rt.message_columns(alerts).first()["contents"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_json_detail_must_be_one_strict_object(spark):
+    from rigwatch.plans.snapshots import detail_columns
+
+    # made-up details, some deliberately broken
+    cases = {'{"fw":"a"}': True, '{"fw":"a"} junk': False, "{'fw':'a'}": False, '{"log":"a\tb"}': False, "[1]": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "detail string")
+    got = {r["detail"]: r["valid"] for r in rows.select("detail", detail_columns(rows["detail"])[0].alias("valid")).collect()}
+    assert got == cases
+
+
+def test_impossible_dates_in_a_registry_file_stay_text():
+    from rigwatch.sources.registry_yaml import parse_body
 
-    inline = sorted(tuple(r) for r in recipient_fallback(spark, sf_small).collect())
-    monkeypatch.setattr(rt, "DEFAULTS_INLINE_MAX", 0)
-    joined = sorted(tuple(r) for r in recipient_fallback(spark, sf_small).collect())
-    assert joined == inline and len(inline) > 0
+    # made-up registry file with values that look like dates but are none
+    error, accounts = parse_body("account-record:\n  2026-99-99: {M: 2026-02-30}\n")
+    assert error is None
+    assert accounts == [("2026-99-99", True, [("M", "2026-02-30")])]
