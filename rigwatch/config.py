@@ -40,8 +40,6 @@ class Params:
     # readings in the trailing window needed before a z-score is trusted
     anomaly_min_baseline: int = 8
     anomaly_z: float = 3.0
-    # the largest table, in rows, that a job may broadcast to every executor
-    broadcast_max_rows: int = 1_000_000
     extra: dict = field(default_factory=dict)
 
     @property

@@ -21,7 +21,6 @@ from rigwatch.config import DEFAULT, Params
 from rigwatch.functions.states import LOW, OFFLINE
 from rigwatch.functions.timeparts import in_hours, utc_hour
 from rigwatch.operators.cycles import live_cycles
-from rigwatch.operators.sizing import small_side
 
 ALERT_COLUMNS = ["account", "poll_ts", "site", "kind", "machines"]
 MISSING = "missing"
@@ -34,7 +33,7 @@ def live_site_counts(site_readings: DataFrame) -> DataFrame:
 
 def reconcile(registry: DataFrame, live: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Inner join of registered and live counts on account and site, per cycle."""
-    reg = small_side(registry.select("account", "site", "registered_count"), params.broadcast_max_rows)
+    reg = registry.select("account", "site", "registered_count")
     return live.where(F.col("site").isNotNull()).join(reg, on=["account", "site"], how="inner").select(
         "account", "poll_ts", "site", "registered_count", "live_count"
     )
@@ -77,7 +76,7 @@ def missing_from_live(
     """account, poll_ts, site, registered_count, listed, missing for every
     registered site and every ok or empty cycle of its account, given live
     counts (account, poll_ts, site, live_count)."""
-    reg = small_side(registry.select("account", "site", "registered_count"), params.broadcast_max_rows)
+    reg = registry.select("account", "site", "registered_count")
     expected = live_cycles(polls).select("account", "poll_ts").join(reg, on="account", how="inner")
     joined = expected.join(live.where(F.col("site").isNotNull()), on=["account", "poll_ts", "site"], how="left")
     listed = F.coalesce(F.col("live_count"), F.lit(0)).cast("long")
@@ -121,7 +120,7 @@ def combine(rules: list[DataFrame]) -> DataFrame:
 def expected_sites(registry: DataFrame, polls: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """account, poll_ts, site, registered_count for every registered site and
     every ok or empty cycle of its account: where machines are expected."""
-    reg = small_side(registry.select("account", "site", "registered_count"), params.broadcast_max_rows)
+    reg = registry.select("account", "site", "registered_count")
     return live_cycles(polls).select("account", "poll_ts").join(reg, on="account", how="inner")
 
 

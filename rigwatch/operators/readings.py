@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from rigwatch.config import DEFAULT, Params
 from rigwatch.functions.sites import site_of
 from rigwatch.functions.states import state_of
-from rigwatch.operators.sizing import small_side
 
 READING_KEY = ["account", "poll_ts", "worker"]
 
@@ -59,11 +58,6 @@ def with_site(df: DataFrame) -> DataFrame:
     return df.withColumn("site", site_of(F.col("worker")))
 
 
-def thresholds_side(thresholds: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Per-coin thresholds as a (checked) broadcast side of a join."""
-    return small_side(thresholds.select("coin", "min_hashrate"), params.broadcast_max_rows)
-
-
 def with_state(df: DataFrame, thresholds: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Add ``state`` (ok / low / offline / unknown) from the coin's threshold.
 
@@ -71,9 +65,7 @@ def with_state(df: DataFrame, thresholds: DataFrame, params: Params = DEFAULT) -
     If a coin had several rows, the highest threshold would be used - the
     thresholds table holds one row per coin.
     """
-    th = thresholds_side(
-        thresholds.groupBy("coin").agg(F.max("min_hashrate").alias("min_hashrate")), params
-    )
+    th = thresholds.groupBy("coin").agg(F.max("min_hashrate").alias("min_hashrate"))
     joined = df.join(th, on="coin", how="left")
     return joined.withColumn("state", state_of(F.col("hashrate"), F.col("min_hashrate")))
 

@@ -4,17 +4,16 @@ Routes are cleaned first (enabled only, channel trimmed and lower-cased,
 address trimmed, duplicates collapsed). An account uses its own routes on a
 channel when it has any there, otherwise the default routes (null account) of
 that channel. The default routes are a fixed set that does not grow with the
-accounts; they enter the plan as one array value and are exploded per account.
+accounts; they enter the plan as one array value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.config import DEFAULT, Params
 from rigwatch.functions.timeparts import utc_minute_text
-from rigwatch.operators.sizing import small_side
 
 
 def clean_routes(routes: DataFrame) -> DataFrame:
@@ -26,32 +25,32 @@ def clean_routes(routes: DataFrame) -> DataFrame:
     )
 
 
-def _channel_not_own(channel: Column) -> Column:
-    return ~F.array_contains(F.coalesce(F.col("_own"), F.array().cast("array<string>")), channel)
+def fanout(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every row once per recipient of its account, with ``channel`` and ``address``.
 
-
-def resolve(accounts: DataFrame, routes: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """account, channel, address for every account in ``accounts``."""
+    Rows without an account have no recipient.
+    """
     clean = clean_routes(routes)
-    own = clean.where(F.col("account").isNotNull())
-    defaults = clean.where(F.col("account").isNull()).select("channel", "address")
-    accounts = accounts.select("account").where(F.col("account").isNotNull()).distinct()
-    own = own.join(accounts, on="account", how="left_semi")
-    own_channels = own.groupBy("account").agg(F.collect_set("channel").alias("_own"))
-    with_own = accounts.join(own_channels, on="account", how="left")
-    every = defaults.agg(F.collect_list(F.struct("channel", "address"))).scalar()
-    picked = (
-        with_own.select("account", "_own", F.explode(every).alias("d"))
-        .where(_channel_not_own(F.col("d.channel")))
-        .select("account", "d.channel", "d.address")
+    pairs = F.collect_list(F.struct("channel", "address"))
+    own = clean.where(F.col("account").isNotNull()).groupBy("account").agg(pairs.alias("_own"))
+    defaults = clean.where(F.col("account").isNull()).agg(pairs).scalar()
+    mine = F.coalesce("_own", F.array().cast("array<struct<channel:string,address:string>>"))
+    others = F.filter(
+        "_defaults",
+        lambda d: ~F.exists(mine, lambda o: F.coalesce(o["channel"] == d["channel"], F.lit(False))),
+    )
+    return (
+        rows.where(F.col("account").isNotNull())
+        .join(own, on="account", how="left")
+        .withColumn("_defaults", defaults)
+        .withColumn("_route", F.explode(F.concat(mine, others)))
+        .select(*rows.columns, "_route.channel", "_route.address")
     )
-    return picked.unionByName(own.select("account", "channel", "address"))
 
 
-def fanout(alerts: DataFrame, routes: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Every alert addressed to every resolved route of its account."""
-    r = small_side(routes.select("account", "channel", "address"), params.broadcast_max_rows)
-    return alerts.join(r, on="account", how="inner")
+def resolve(accounts: DataFrame, routes: DataFrame) -> DataFrame:
+    """account, channel, address for every account in ``accounts``."""
+    return fanout(accounts.select("account").distinct(), routes)
 
 
 def message_columns(alerts: DataFrame) -> DataFrame:

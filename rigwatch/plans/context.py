@@ -58,8 +58,7 @@ class Fleet:
         """account, site, registered_count, doc_id - the registry in force.
 
         Checkpointed once into the shared checkpoint folder: the YAML files are
-        parsed a single time per job (the size check before a broadcast and the
-        join itself read the checkpoint), and the lineage stops there.
+        parsed a single time per job, and the lineage stops there.
         """
         checkpoint_dir(self.spark)
         return reg.load(self.entries, self.params).checkpoint(eager=True)

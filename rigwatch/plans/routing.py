@@ -36,7 +36,7 @@ def accounts_seen(f: Fleet) -> DataFrame:
 
 
 def recipients(f: Fleet) -> DataFrame:
-    return rt.resolve(accounts_seen(f), f.routes, f.params)
+    return rt.resolve(accounts_seen(f), f.routes)
 
 
 def recipient_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def channel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gated alert addressed to every resolved route of its account."""
     f = Fleet(spark, data_dir)
     gated = al.quiet_hours_gate(rules(f), f.params)
-    return rt.fanout(gated, recipients(f), f.params).select(
+    return rt.fanout(gated, f.routes).select(
         "account", "poll_ts", "site", "kind", "machines", "channel", "address"
     )
 
@@ -151,7 +151,7 @@ def monitoring_cycle(spark: SparkSession, data_dir: str, cycle_ts=None) -> DataF
         return spark.createDataFrame([], OUTBOX_SCHEMA).select(
             "account", "poll_ts", "site", "kind", "machines", "channel", "address"
         )
-    routed = rt.fanout(cycle_alerts(f, p), recipients(f), f.params)
+    routed = rt.fanout(cycle_alerts(f, p), f.routes)
     messages = rt.message_columns(routed).select(*[c.name for c in OUTBOX_SCHEMA.fields if c.name != "cycle"])
     path = table_path(spark, data_dir, "cycle_outbox")
     cycle = spark.range(1).select(micros(F.lit(p).cast("timestamp"))).first()[0]

@@ -13,7 +13,6 @@ from rigwatch.functions.sites import site_of
 from rigwatch.functions.timeparts import micros, shift_minutes
 from rigwatch.operators import cycles as cyc
 from rigwatch.operators import readings as rd
-from rigwatch.operators.sizing import small_side
 from rigwatch.plans.context import Fleet
 from rigwatch.plans.oracle_parts import CYCLES, READINGS, STATES, with_ctes
 
@@ -103,7 +102,7 @@ def low_hashrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines hashing below their coin's threshold, per cycle."""
     f = Fleet(spark, data_dir)
     r = f.readings(["account", "coin", "poll_ts", "worker", "hashrate"])
-    th = rd.thresholds_side(f.thresholds.groupBy("coin").agg(F.max("min_hashrate").alias("min_hashrate")))
+    th = f.thresholds.groupBy("coin").agg(F.max("min_hashrate").alias("min_hashrate"))
     low = r.join(th, on="coin", how="inner").where(
         (F.col("hashrate") > 0) & F.col("min_hashrate").isNotNull() & (F.col("hashrate") < F.col("min_hashrate"))
     )
@@ -364,9 +363,7 @@ def coin_threshold_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     with_threshold = (
         f.thresholds.groupBy("coin").agg(F.max("min_hashrate").alias("m")).where(F.col("m").isNotNull()).select("coin")
     )
-    r = f.readings(["account", "coin", "poll_ts", "worker"]).join(
-        small_side(with_threshold, f.params.broadcast_max_rows), on="coin", how="left_anti"
-    )
+    r = f.readings(["account", "coin", "poll_ts", "worker"]).join(with_threshold, on="coin", how="left_anti")
     per_machine = r.groupBy("coin", "account", "worker").agg(F.count(F.lit(1)).alias("n"))
     return per_machine.groupBy("coin").agg(
         F.count_distinct("account").alias("accounts"),

@@ -102,11 +102,21 @@ def stream_location(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parque[t]")
 
 
+#: compressed bytes that a stream reads per micro-batch (always at least one file)
+STREAM_BYTES = 8 << 30
+
+
 def load_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream of the files matching ``path``."""
+    """Read a landed table as a stream of the files matching ``path``.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files, or STREAM_BYTES if
+    no number is given, so a long history is read in several steps.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(STREAM_BYTES))
     return reader.parquet(path)
 
 

@@ -9,7 +9,7 @@ micro-batch:
 2. lists the cycles (account, poll_ts) it touched;
 3. recomputes the alerts of exactly those cycles from everything landed for
    them so far (day partitions are pruned and row groups skipped by cycle),
-   with the registry and thresholds as static tables;
+   with the registry and thresholds as they are now;
 4. appends the gated alerts and their routed outbox messages as a new
    version of those cycles, with one marker row per recomputed cycle.
 
@@ -31,12 +31,10 @@ from rigwatch.config import DEFAULT, Params
 from rigwatch.functions.timeparts import micros, utc_day
 from rigwatch.operators import alerts as al
 from rigwatch.operators import readings as rd
-from rigwatch.operators import registry as reg
 from rigwatch.operators import routing as rt
+from rigwatch.plans.context import Fleet
 from rigwatch.session import table_path
-from rigwatch.sinks.tables import read_table, replace_table
-from rigwatch.sources.registry_yaml import registry_entries
-from rigwatch.sources.tables import POOL_POLLS, WORKER_SAMPLES, load, load_stream, stream_location
+from rigwatch.sources.tables import POOL_POLLS, WORKER_SAMPLES, load_stream, stream_location
 from rigwatch.streaming.versioned import STATE_LAYOUT, VersionedStore, run_stream, spread
 
 POLL_COLUMNS = ["poll_id", "account", "coin", "poll_ts", "fetched_ts", "status"]
@@ -100,15 +98,16 @@ def event_stream(spark: SparkSession, polls_path: str, samples_path: str,
 
 
 class AlertJob:
-    """State of one streaming alert job: its folders and static inputs."""
+    """State of one streaming alert job under ``base``.
 
-    def __init__(self, spark: SparkSession, base: str, registry: DataFrame, thresholds: DataFrame,
-                 routes: DataFrame | None = None, params: Params = DEFAULT):
+    Registry, thresholds and routes are read from ``data_dir`` for every
+    micro-batch, so changes to them take effect without a restart.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, data_dir: str, params: Params = DEFAULT):
         self.spark = spark
         self.store = VersionedStore(spark, base)
-        self.registry = registry
-        self.thresholds = thresholds
-        self.routes = routes
+        self.data_dir = data_dir
         self.params = params
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,14 +130,15 @@ class AlertJob:
         cycle_events = self.with_earlier(events.drop("day"), spans, keys, batch_id)
         hist_polls = cycle_events.where(F.col("src") == "poll").select(*POLL_COLUMNS)
         hist_samples = cycle_events.where(F.col("src") == "sample").select(*SAMPLE_COLUMNS)
-        states = rd.worker_states(hist_samples, self.thresholds, self.params)
-        alerts = al.quiet_hours_gate(al.rule_set(states, self.registry, hist_polls, self.params), self.params)
+        now = Fleet(self.spark, self.data_dir, self.params)
+        states = rd.worker_states(hist_samples, now.thresholds, self.params)
+        alerts = al.quiet_hours_gate(al.rule_set(states, now.registry, hist_polls, self.params), self.params)
         alerts = alerts.select(*[f.name for f in ALERT_SCHEMA.fields if f.name != "batch_id"])
         self.store.write_version("alerts", alerts, keys, batch_id, keys_name="cycles")
-        if self.routes is not None:
-            routed = rt.message_columns(rt.fanout(alerts, self.routes, self.params))
-            cols = [f.name for f in OUTBOX_SCHEMA.fields if f.name != "batch_id"]
-            self.store.write_version("outbox", routed.select(*cols), None, batch_id)
+        written = self.store.read("alerts_rows", ALERT_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+        routed = rt.message_columns(rt.fanout(written, now.routes))
+        cols = [f.name for f in OUTBOX_SCHEMA.fields if f.name != "batch_id"]
+        self.store.write_version("outbox", routed.select(*cols), None, batch_id)
 
     def with_earlier(self, current: DataFrame, spans, keys: DataFrame, batch_id: int) -> DataFrame:
         """This batch's events of the touched cycles plus those landed by earlier
@@ -161,12 +161,6 @@ class AlertJob:
         return self.store.current("outbox", CYCLE_KEY, OUTBOX_SCHEMA, CYCLE_SCHEMA, keys_name="cycles")
 
 
-def static_registry(spark: SparkSession, data_dir: str, path: str, params: Params = DEFAULT) -> DataFrame:
-    """The registry in force, written once as a table the micro-batches read."""
-    replace_table(reg.load(registry_entries(load(spark, data_dir, "registry_docs")), params), path)
-    return read_table(spark, path)
-
-
 STREAM_NAME = f"stream_alerts_v{STATE_LAYOUT}"
 
 
@@ -176,16 +170,7 @@ def start(spark: SparkSession, data_dir: str, trigger: dict | None = None, polls
     """Start (or resume) the alert stream of ``data_dir``: one streaming job per
     landed folder, writing both the alert versions and the routed outbox
     messages, with one checkpoint."""
-    from rigwatch.plans.context import Fleet
-    from rigwatch.plans.routing import recipients
-
-    base = table_path(spark, data_dir, STREAM_NAME)
-    registry = static_registry(spark, data_dir, table_path(spark, data_dir, f"{STREAM_NAME}_registry"), params)
-    thresholds = load(spark, data_dir, "coin_thresholds")
-    routes_path = table_path(spark, data_dir, f"{STREAM_NAME}_routes")
-    replace_table(recipients(Fleet(spark, data_dir, params)), routes_path)
-    routes = read_table(spark, routes_path)
-    job = AlertJob(spark, base, registry, thresholds, routes, params)
+    job = AlertJob(spark, table_path(spark, data_dir, STREAM_NAME), data_dir, params)
     stream = event_stream(
         spark,
         polls_path or stream_location(data_dir, "pool_polls"),

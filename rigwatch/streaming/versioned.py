@@ -2,8 +2,8 @@
 
 Structured Streaming's ``foreachBatch`` is at-least-once: after a failure a
 micro-batch runs again with the same id and the same input. Every write here
-is keyed by the batch id and replaces exactly its own partitions, so a replay
-rewrites what it wrote before and never duplicates a row.
+goes to a folder of its batch id and replaces all of it, so a replay never
+duplicates a row and leaves none behind that it no longer produces.
 
 Results that late data can change (the alerts of a cycle, the offline report
 of an hour) are recomputed for the keys a batch touches and appended as a new
@@ -19,11 +19,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.sinks.tables import replace_partitions, table_exists
+from rigwatch.sinks.tables import table_exists
 
 # version of the folder layout below; stream jobs keep their state under a
 # name carrying it, so a layout change starts from fresh state
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 class VersionedStore:
@@ -42,15 +42,15 @@ class VersionedStore:
 
     def land(self, name: str, rows: DataFrame, batch_id: int, partition_by: list[str],
              sort_by: list[str] | None = None) -> None:
-        """Write this batch's rows under ``name``, replacing only its own partitions.
+        """Write this batch's rows under ``name``, replacing all that this batch wrote before.
 
         ``sort_by`` orders rows inside each file so that parquet row-group
         statistics let later reads skip to the keys they need.
         """
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if sort_by:
-            tagged = tagged.sortWithinPartitions(*sort_by)
-        replace_partitions(tagged, self.path(name), partition_by + ["batch_id"], cluster=False)
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{self.path(name)}/batch_id={batch_id}")
 
     def read(self, name: str, schema=None) -> DataFrame | None:
         p = self.path(name)

@@ -46,6 +46,6 @@ def test_daily_report_shuffles_readings_twice(spark, sf_small):
     assert len(sample_shuffles) == 2, sample_shuffles
 
 
-def test_registry_is_broadcast_after_its_size_check(spark, sf_small):
+def test_small_registry_is_broadcast(spark, sf_small):
     text = formatted(rc.reconciliation_report(spark, sf_small))
     assert "BroadcastHashJoin" in text

@@ -6,17 +6,21 @@ delivered twice, and the stream is stopped and restarted from its checkpoint
 half-way.
 """
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rigwatch.plans import alerts as al
 from rigwatch.plans import loads as ld
 from rigwatch.plans import routing as rt
+from rigwatch.sources.tables import SCHEMAS, load
 from rigwatch.streaming import alerts_stream, offline_stream, sample_stream
+from rigwatch.streaming.alerts_stream import EVENT_SCHEMA, POLL_COLUMNS, SAMPLE_COLUMNS, AlertJob
 from tests.frames import assert_same
 
 STATIC = ["registry_docs", "coin_thresholds", "alert_routes"]
@@ -86,20 +90,52 @@ def test_stream_jobs_survive_split_input_and_restart(spark, split_folder):
     assert_same(got_outbox.drop(columns=["subject", "contents"]), rt.channel_fanout(spark, folder).toPandas(), key=key)
 
 
+def events(spark, folder):
+    polls = load(spark, folder, "pool_polls").select(F.lit("poll").alias("src"), *POLL_COLUMNS)
+    samples = load(spark, folder, "worker_samples").select(F.lit("sample").alias("src"), *SAMPLE_COLUMNS)
+    return polls.unionByName(samples, allowMissingColumns=True).select(*EVENT_SCHEMA.fieldNames())
+
+
 def test_replayed_batch_writes_nothing_twice(spark, sf_small):
-    from rigwatch.sources.tables import load
-    from rigwatch.streaming.alerts_stream import EVENT_SCHEMA, POLL_COLUMNS, SAMPLE_COLUMNS, AlertJob, static_registry
-    from pyspark.sql import functions as F
-
-    base = tempfile.mkdtemp(prefix="rigwatch-replay-")
-    registry = static_registry(spark, sf_small, os.path.join(base, "registry"))
-    job = AlertJob(spark, os.path.join(base, "job"), registry, load(spark, sf_small, "coin_thresholds"))
-    polls = load(spark, sf_small, "pool_polls").select(F.lit("poll").alias("src"), *POLL_COLUMNS)
-    samples = load(spark, sf_small, "worker_samples").select(F.lit("sample").alias("src"), *SAMPLE_COLUMNS)
-    batch = polls.unionByName(samples, allowMissingColumns=True).select(*EVENT_SCHEMA.fieldNames())
-    job.handle(batch, 0)
+    job = AlertJob(spark, tempfile.mkdtemp(prefix="rigwatch-replay-"), sf_small)
+    job.handle(events(spark, sf_small), 0)
     first = job.alerts().toPandas()
-    job.handle(batch, 0)  # the same micro-batch delivered again after a failure
+    job.handle(events(spark, sf_small), 0)  # the same micro-batch delivered again after a failure
     again = job.alerts().toPandas()
     assert_same(again, first, key=["account", "poll_ts", "site", "kind"])
     assert_same(first, al.quiet_hours_gate(spark, sf_small).toPandas(), key=["account", "poll_ts", "site", "kind"])
+
+
+def test_running_stream_follows_new_accounts_registry_and_routes(spark, tmp_path):
+    """Accounts, registry files and routes here are made up for the test."""
+    folder = str(tmp_path / "landed")
+
+    def put(name, rows):
+        frame = spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1)
+        frame.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def cycle(account, hour):
+        at = dt.datetime(2024, 5, 1, hour)
+        poll = spark.createDataFrame([("poll", account, "btc", at, "ok")], "src string, account string, coin string, poll_ts timestamp, status string")
+        sample = spark.createDataFrame([("sample", account, "btc", at, "M1x1", 0.0)], "src string, account string, coin string, poll_ts timestamp, worker string, hashrate double")
+        both = poll.unionByName(sample, allowMissingColumns=True)
+        known = [F.col(f.name) if f.name in both.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA]
+        return both.select(known)
+
+    put("registry_docs", [])
+    put("coin_thresholds", [("btc", 1.0, "T")])
+    put("alert_routes", [(1, None, "email", "ops@example.com", True)])
+    job = AlertJob(spark, str(tmp_path / "state"), folder)
+    job.handle(cycle("first", 10), 0)
+    job.handle(cycle("later", 11), 1)
+    assert {(r.account, r.kind, r.address) for r in job.outbox().collect()} == {
+        ("first", "offline", "ops@example.com"), ("later", "offline", "ops@example.com")
+    }
+    put("alert_routes", [(1, None, "email", "desk@example.com", True)])
+    put("coin_thresholds", [("btc", 1.0, "T")])
+    job.handle(cycle("later", 12), 2)
+    assert {r.address for r in job.outbox().where(F.hour("poll_ts") == 12).collect()} == {"desk@example.com"}
+    # the batch is delivered again when its machine is no longer offline: its messages go
+    job.handle(cycle("later", 12).withColumn("hashrate", F.when(F.col("src") == "sample", 5.0)), 2)
+    assert job.outbox().where(F.hour("poll_ts") == 12).count() == 0
+    assert job.alerts().count() == 2
