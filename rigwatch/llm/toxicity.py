@@ -100,16 +100,16 @@ def _start(seed: int = 0) -> list[np.ndarray]:
 
 
 def _read(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """States of a gated recurrent layer at every place of x (places, windows, inputs)."""
-    fed = (x.reshape(-1, x.shape[2]) @ w + b).reshape(*x.shape[:2], -1)
-    h, states = np.zeros((x.shape[1], HIDDEN), x.dtype), np.empty((*x.shape[:2], HIDDEN), x.dtype)
+    """States of a gated recurrent layer at every place of x (places, inputs, windows)."""
+    fed = w.T @ x + b[:, None]
+    h, states = np.zeros((HIDDEN, x.shape[2]), x.dtype), np.empty((len(x), HIDDEN, x.shape[2]), x.dtype)
     for t in range(len(x)):
-        own = h @ u
-        gates = _sigmoid(fed[t, :, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(fed[t, :, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
+        own = u.T @ h
+        gates = _sigmoid(fed[t, : 2 * HIDDEN] + own[: 2 * HIDDEN])
+        keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+        new = np.tanh(fed[t, 2 * HIDDEN :] + reset * own[2 * HIDDEN :])
         if trace is not None:
-            trace.append((h, keep, reset, new, own[:, 2 * HIDDEN :]))
+            trace.append((h, keep, reset, new, own[2 * HIDDEN :]))
         h = new + keep * (h - new)
         states[t] = h
     return states
@@ -117,51 +117,57 @@ def _read(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, trace: lis
 
 def _read_back(x: np.ndarray, u: np.ndarray, trace: list, slope: np.ndarray) -> list[np.ndarray]:
     """Slopes of a layer's weights, given those of its states."""
-    fed, du, dh = np.empty((*x.shape[:2], 3 * HIDDEN)), np.zeros_like(u), 0.0
+    fed, du, dh = np.empty((len(x), 3 * HIDDEN, x.shape[2]), x.dtype), np.zeros_like(u), 0.0
     for t in range(len(x) - 1, -1, -1):
         h, keep, reset, new, own = trace[t]
         dh = dh + slope[t]
         d_new = dh * (1 - keep) * (1 - new**2)
         d_keep = dh * (h - new) * keep * (1 - keep)
         d_reset = d_new * own * reset * (1 - reset)
-        fed[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        d_own = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        du += h.T @ d_own
-        dh = dh * keep + d_own @ u.T
-    flat = fed.reshape(-1, 3 * HIDDEN)
-    return [x.reshape(len(flat), -1).T @ flat, du, flat.sum(axis=0)]
+        fed[t] = np.concatenate([d_keep, d_reset, d_new])
+        d_own = np.concatenate([d_keep, d_reset, d_new * reset])
+        du += h @ d_own.T
+        dh = dh * keep + u @ d_own
+    return [(x @ fed.transpose(0, 2, 1)).sum(axis=0), du, fed.sum(axis=(0, 2))]
 
 
 def window_scores(weights: list[np.ndarray], x: np.ndarray, real: np.ndarray, truth: np.ndarray | None = None):
     """Logits of windows; with ``truth`` (labels and weights) the likelihood's slopes instead."""
     ahead, back = ([], []) if truth is not None else (None, None)
+    # windows come last, so that numpy's inner loops run over many windows, not a few states
+    x = np.ascontiguousarray(x.transpose(0, 2, 1))
     states = np.concatenate(
-        [_read(x, *weights[:3], ahead), _read(x[::-1], *weights[3:6], back)[::-1]], axis=2
+        [_read(x, *weights[:3], ahead), _read(x[::-1], *weights[3:6], back)[::-1]], axis=1
     )
     attention, output, bias = weights[6:]
-    focus = np.where(real, states @ attention, -30)
+    focus = np.where(real, attention @ states, -30)
     focus = np.exp(focus - focus.max(axis=0)) * real
     focus = focus / np.maximum(focus.sum(axis=0), 1e-9)
-    value = states @ output
+    value = output @ states
     logit = (focus * value).sum(axis=0)
     if truth is None:
         return logit + bias
     label, weight = truth
     error = (label - _sigmoid(logit + bias)) * weight / weight.sum()
     d_value, d_focus = error * focus, error * focus * (value - logit)
-    slope = d_value[..., None] * output + d_focus[..., None] * attention
+    slope = d_value[:, None] * output[:, None] + d_focus[:, None] * attention[:, None]
     return [
-        *_read_back(x, weights[1], ahead, slope[..., :HIDDEN]),
-        *_read_back(x[::-1], weights[4], back, slope[::-1, :, HIDDEN:]),
-        np.einsum("tb,tbh->h", d_focus, states),
-        np.einsum("tb,tbh->h", d_value, states),
+        *_read_back(x, weights[1], ahead, slope[:, :HIDDEN]),
+        *_read_back(x[::-1], weights[4], back, slope[::-1, HIDDEN:]),
+        (states @ d_focus[..., None]).sum(axis=0)[:, 0],
+        (states @ d_value[..., None]).sum(axis=0)[:, 0],
         error.sum(),
     ]
 
 
+def _brief(weights: list[np.ndarray]) -> list[np.ndarray]:
+    """Weights in single precision, as the inputs are."""
+    return [w.astype(np.float32) for w in weights]
+
+
 def _heights(weights: list[np.ndarray], x: np.ndarray, real: np.ndarray) -> np.ndarray:
     """Logits of any number of windows, some thousands at a time."""
-    brief = [w.astype(np.float32) for w in weights]
+    brief = _brief(weights)
     return np.concatenate(
         [window_scores(brief, x[:, lo : lo + 4096], real[:, lo : lo + 4096]) for lo in range(0, x.shape[1], 4096)]
     )
@@ -215,16 +221,16 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         owners.append(text + rows.start)
     x, real, owner = np.concatenate(xs, axis=1), np.concatenate(reals, axis=1), np.concatenate(owners)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    weight = np.where(toxic == 1, 0.5 / totals[0], 0.5 / totals[1])
+    truth = (toxic.astype(np.float32), np.where(toxic == 1, 0.5 / totals[0], 0.5 / totals[1]).astype(np.float32))
     model = ToxicityModel(*(_excess(c[1], c[0], totals) for c in counts))
     ascent, height = Ascent(model.weights, 0.02), x[..., :2].max(axis=(0, 2))
     for _ in range(_EPOCHS):
         # the highest window of each document, by the network as it is now
         order = np.lexsort((-height, owner))
         top = order[first]
-        x_top, real_top = x[:, top].astype(np.float64), real[:, top]
+        x_top, real_top = x[:, top], real[:, top]
         for _ in range(_STEPS):
-            ascent.step(window_scores(ascent.values, x_top, real_top, (toxic, weight)))
+            ascent.step(window_scores(_brief(ascent.values), x_top, real_top, truth))
         height = _heights(ascent.values, x, real)
     model.weights = ascent.values
     return model
