@@ -1,14 +1,15 @@
 """Streaming landing of worker samples into the deduplicated reading history.
 
 Samples arrive in the order they were received. Each micro-batch keeps, per
-(account, poll_ts, worker), its first-received copy, drops keys the history
-already holds, and writes the rest into the history partitioned by UTC day
+(account, poll_ts, worker), its first-received copy, drops those of which the
+history already holds the same or an earlier copy, and writes the rest into the history partitioned by UTC day
 (and batch id, so that a replayed batch rewrites only its own files).
 
 Copies of a reading arrive at most five days after the first one, so the
 lookup of known keys reads only history rows received within five days before
 the batch's first row, in the days the batch touches: the state consulted is
-bounded by that horizon, not by the size of the history.
+bounded by that horizon, not by the size of the history. A copy that arrives
+out of order is stored as well, and readers of the history get the first one.
 """
 
 from __future__ import annotations
@@ -70,15 +71,16 @@ class SampleLandingJob:
             horizon = micros(F.lit(bounds["lo"])) - F.lit(self.horizon_us)
             known = known.where(
                 F.col("day").isin(days) & (F.col("batch_id") < batch_id) & (micros("received_ts") >= horizon)
-            ).select(*KEY)
-            fresh = fresh.join(known, on=KEY, how="left_anti")
+            ).select(*[F.col(k).alias(f"_{k}") for k in KEY], F.struct("received_ts", "sample_id").alias("_copy"))
+            same = [F.col(k) == F.col(f"_{k}") for k in KEY]
+            fresh = fresh.join(known, [*same, F.col("_copy") <= F.struct("received_ts", "sample_id")], "left_anti")
         self.store.land("history", fresh, batch_id, ["day"])
 
     def history(self) -> DataFrame:
         h = self.store.read("history", HISTORY_SCHEMA)
         if h is None:
             return self.store.spark.createDataFrame([], HISTORY_SCHEMA).drop("batch_id")
-        return h.drop("batch_id")
+        return rd.first_received(h.drop("batch_id"), KEY)
 
 
 def stream_sample_dedupe(spark: SparkSession, data_dir: str, trigger: dict | None = None,

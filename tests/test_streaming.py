@@ -139,3 +139,18 @@ def test_running_stream_follows_new_accounts_registry_and_routes(spark, tmp_path
     job.handle(cycle("later", 12).withColumn("hashrate", F.when(F.col("src") == "sample", 5.0)), 2)
     assert job.outbox().where(F.hour("poll_ts") == 12).count() == 0
     assert job.alerts().count() == 2
+
+
+def test_copies_received_together_keep_the_smaller_id_across_batches(spark, tmp_path):
+    """The samples here are made up for the test."""
+    at = dt.datetime(2024, 5, 1, 10)
+
+    def sample(sample_id):
+        row = {"sample_id": sample_id, "account": "a", "poll_ts": at, "received_ts": at, "worker": "rig1"}
+        schema = SCHEMAS["worker_samples"]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema)
+
+    job = sample_stream.SampleLandingJob(spark, str(tmp_path / "state"))
+    for batch_id, sample_id in enumerate([9, 3, 5]):
+        job.handle(sample(sample_id), batch_id)
+    assert [r.sample_id for r in job.history().collect()] == [3]
