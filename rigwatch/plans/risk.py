@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.states import LOW, OFFLINE, UNKNOWN
@@ -72,13 +72,21 @@ def features(s: DataFrame) -> DataFrame:
     )
 
 
-def fit_and_score(feats: DataFrame, last_ts) -> tuple[DataFrame, float]:
-    """Train on early labelled readings, measure held-out AUC, score latest readings."""
+def fit_and_score(feats: DataFrame, last_ts) -> tuple[DataFrame, float | None]:
+    """Train on early labelled readings, measure held-out AUC, score latest readings.
+
+    Without a labelled reading (a history under six hours) every risk is null;
+    without a later one to hold out, the AUC is.
+    """
+    w = Window.partitionBy("account", "worker").orderBy(F.col("poll_ts").desc())
+    latest = feats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     horizon_end = micros(F.lit(last_ts)) - F.lit(HORIZON_HOURS * MICROS_PER_HOUR)
     labelled = feats.where(micros("poll_ts") <= horizon_end).withColumn(
         "label", F.coalesce(F.col("_future_off"), F.lit(0)).cast("double")
     )
     span = labelled.agg(F.min(micros("poll_ts")).alias("lo"), F.max(micros("poll_ts")).alias("hi")).first()
+    if span["lo"] is None:
+        return _risks(latest, F.lit(None).cast("double")), None
     split = span["lo"] + int((span["hi"] - span["lo"]) * TRAIN_SHARE)
     train = labelled.where(micros("poll_ts") <= F.lit(split))
     test = labelled.where(micros("poll_ts") > F.lit(split))
@@ -90,18 +98,22 @@ def fit_and_score(feats: DataFrame, last_ts) -> tuple[DataFrame, float]:
         ]
     )
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    w = Window.partitionBy("account", "worker").orderBy(F.col("poll_ts").desc())
-    latest = feats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    scored = model.transform(latest).select(
+    auc = None
+    if split < span["hi"]:
+        evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+        auc = float(evaluator.evaluate(model.transform(test)))
+    return _risks(model.transform(latest), vector_to_array("probability")[1]), auc
+
+
+def _risks(latest: DataFrame, risk: Column) -> DataFrame:
+    return latest.select(
         "account",
         "worker",
         F.col("poll_ts").alias("scored_at"),
-        vector_to_array("probability")[1].alias("risk"),
+        risk.alias("risk"),
         F.col("offline_6h").cast("long").alias("recent_offline"),
         F.col("low_6h").cast("long").alias("recent_low"),
     )
-    return scored, float(auc)
 
 
 def worker_fault_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +127,4 @@ def worker_fault_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = feats.checkpoint(eager=True)
     last_ts = f.polls.agg(F.max("poll_ts").alias("p")).first()["p"]
     scored, auc = fit_and_score(feats, last_ts)
-    return scored.withColumn("holdout_auc", F.lit(auc))
+    return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))

@@ -136,3 +136,13 @@ def test_report_for_some_days_equals_full_report(spark, sf_mid):
     want = full[full["day"].isin(days)]
     assert len(part) > 0
     assert_same(part, want, key=["day", "account", "worker"])
+
+
+def test_fault_risk_is_null_while_the_history_is_short(spark, sf_small, tmp_path):
+    for name in ["pool_polls", "worker_samples", "coin_thresholds"]:
+        table = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        if "poll_ts" in table.columns:
+            table = table.where("poll_ts < timestamp'2026-03-02 03:00:00'")
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = risk.worker_fault_risk(spark, str(tmp_path)).toPandas()
+    assert len(got) > 0 and got["risk"].isna().all() and got["holdout_auc"].isna().all()
