@@ -1,13 +1,18 @@
 """Tunable parameters of the monitoring rules.
 
-Every threshold the reports use lives here so a team can change the policy
-without touching the jobs. Defaults describe a pool that is polled every 15
+Every threshold the reports use lives here. A team changes the policy by setting
+``rigwatch.params.<name>`` on its session (lists joined by commas); every job of
+that session follows it. Defaults describe a pool that is polled every 15
 minutes, quiet hours from 23:00 to 07:00 UTC and the M / H / D site layout.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, fields
+
+from pyspark.sql import SparkSession
+
+PARAMS_CONF = "rigwatch.params."
 
 
 @dataclass(frozen=True)
@@ -35,12 +40,9 @@ class Params:
     worst_k: int = 5
     # relative error of the quantile sketch (bucket width in log space)
     quantile_relative_error: float = 0.005
-    # relative standard deviation of the distinct-count sketch
-    distinct_rsd: float = 0.005
     # readings in the trailing window needed before a z-score is trusted
     anomaly_min_baseline: int = 8
     anomaly_z: float = 3.0
-    extra: dict = field(default_factory=dict)
 
     @property
     def poll_micros(self) -> int:
@@ -48,3 +50,17 @@ class Params:
 
 
 DEFAULT = Params()
+
+
+def session_params(spark: SparkSession) -> Params:
+    """The parameters set on the session, with defaults for the rest."""
+    found = {}
+    for f in fields(Params):
+        text = spark.conf.get(PARAMS_CONF + f.name, None)
+        if text is None:
+            continue
+        if isinstance(f.default, tuple):
+            found[f.name] = tuple(part.strip() for part in text.split(",") if part.strip())
+        else:
+            found[f.name] = type(f.default)(text)
+    return Params(**found)

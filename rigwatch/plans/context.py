@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigwatch.config import DEFAULT, Params
+from rigwatch.config import Params, session_params
 from rigwatch.operators import cycles as cyc
 from rigwatch.operators import readings as rd
 from rigwatch.operators import registry as reg
@@ -21,10 +21,10 @@ from rigwatch.sources.tables import Tables
 
 
 class Fleet:
-    def __init__(self, spark: SparkSession, data_dir: str, params: Params = DEFAULT):
+    def __init__(self, spark: SparkSession, data_dir: str, params: Params | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.params = params
+        self.params = params or session_params(spark)
         self.tables = Tables(spark, data_dir)
 
     # landed tables -------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigwatch.config import DEFAULT, Params
+from rigwatch.config import Params, session_params
 from rigwatch.functions.timeparts import micros, utc_day
 from rigwatch.operators import alerts as al
 from rigwatch.operators import readings as rd
@@ -104,11 +104,11 @@ class AlertJob:
     micro-batch, so changes to them take effect without a restart.
     """
 
-    def __init__(self, spark: SparkSession, base: str, data_dir: str, params: Params = DEFAULT):
+    def __init__(self, spark: SparkSession, base: str, data_dir: str, params: Params | None = None):
         self.spark = spark
         self.store = VersionedStore(spark, base)
         self.data_dir = data_dir
-        self.params = params
+        self.params = params or session_params(spark)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
@@ -166,7 +166,7 @@ STREAM_NAME = f"stream_alerts_v{STATE_LAYOUT}"
 
 def start(spark: SparkSession, data_dir: str, trigger: dict | None = None, polls_path: str | None = None,
           samples_path: str | None = None, max_files_per_trigger: int | None = None,
-          params: Params = DEFAULT) -> AlertJob:
+          params: Params | None = None) -> AlertJob:
     """Start (or resume) the alert stream of ``data_dir``: one streaming job per
     landed folder, writing both the alert versions and the routed outbox
     messages, with one checkpoint."""

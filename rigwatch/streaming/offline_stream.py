@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigwatch.config import DEFAULT, Params
+from rigwatch.config import Params, session_params
 from rigwatch.functions.timeparts import MICROS_PER_HOUR, floor_to, in_hours, micros, utc_day, utc_hour
 from rigwatch.operators import readings as rd
 from rigwatch.plans.alerts import offline_hours
@@ -58,9 +58,9 @@ def hour_of(ts: str) -> F.Column:
 
 
 class OfflineReportJob:
-    def __init__(self, spark: SparkSession, base: str, params: Params = DEFAULT):
+    def __init__(self, spark: SparkSession, base: str, params: Params | None = None):
         self.store = VersionedStore(spark, base)
-        self.params = params
+        self.params = params or session_params(spark)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
