@@ -9,6 +9,7 @@ Worker names are kept exactly as given (case, spaces, Unicode).
 The choice is a ``row_number() = 1`` filter over the key; Spark plans it with a
 partial ``WindowGroupLimit`` before the shuffle, so even a key delivered a
 huge number of times sends at most one row per map task across the network.
+Where only key columns are wanted, all copies are alike and no choice is made.
 """
 
 from __future__ import annotations
@@ -45,12 +46,15 @@ def first_received(df: DataFrame, key: list[str]) -> DataFrame:
 def readings(samples: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated readings with the given columns (default: the history columns).
 
-    Only the needed columns are read from the scan; the key and the ordering
-    columns are always kept for the choice of the copy.
+    Only these columns are read from the scan, with the key and, where copies can
+    differ, the columns that order them.
     """
     cols = list(columns or HISTORY_COLUMNS)
+    named = samples.where(F.col("worker").isNotNull())
+    if set(cols) <= set(READING_KEY):
+        return named.select(*READING_KEY).distinct().select(*cols)
     needed = list(dict.fromkeys(READING_KEY + ["received_ts", "sample_id"] + cols))
-    kept = first_received(samples.where(F.col("worker").isNotNull()).select(*needed), READING_KEY)
+    kept = first_received(named.select(*needed), READING_KEY)
     return kept.select(*cols)
 
 

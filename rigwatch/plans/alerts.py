@@ -2,13 +2,14 @@
 status boards, alert transitions and digests.
 
 Alerts are small per cycle (a few rows per account, site and kind), so after
-the first aggregate over readings everything here moves little data. The
-registry is broadcast only after its row count is checked.
+the first aggregate over readings everything here moves little data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,6 +215,11 @@ def gate_hours(df: DataFrame, f: Fleet) -> DataFrame:
     return df.where(~quiet)
 
 
+def in_hour(start: dt.datetime) -> Column:
+    """Whether poll_ts lies in the hour from ``start``; reaches the scan as a range."""
+    return (F.col("poll_ts") >= F.lit(start)) & (F.col("poll_ts") < F.lit(start + dt.timedelta(hours=1)))
+
+
 def hourly_messages(base: str, report: DataFrame) -> DataFrame:
     """One hourly offline message per reported hour, its report partition attached."""
     per_hour = report.groupBy("hour_start").agg(
@@ -239,25 +245,39 @@ def hourly_messages(base: str, report: DataFrame) -> DataFrame:
     )
 
 
-def hourly_offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_offline_report(spark: SparkSession, data_dir: str, hours: list[dt.datetime] | None = None) -> DataFrame:
     """Hourly offline machines per account and site, withheld during quiet hours.
 
-    The report is stored partitioned by day and hour, rewritten whole (every
-    hour is recomputed); each hour's message row carries the path of its
-    partition as the attachment.
+    The report is stored partitioned by day and hour; each hour's message row
+    carries the path of its partition as the attachment. By default every hour is
+    recomputed and the report rewritten whole. With ``hours`` (a time within each,
+    UTC unless it has a zone) only their samples are read and only their partitions
+    replaced, also where nothing is offline any more; their rows are returned.
     """
     from rigwatch.session import table_path
     from rigwatch.sinks.tables import read_table, replace_table
 
     f = Fleet(spark, data_dir)
-    report = gate_hours(offline_hours(f.site_readings(["account", "poll_ts", "worker", "hashrate"])), f)
+    readings = f.site_readings(["account", "poll_ts", "worker", "hashrate"])
     base = table_path(spark, data_dir, "hourly_offline_report")
-    parts = report.withColumn("day", utc_day("hour_start")).withColumn("hour", micros("hour_start"))
-    replace_table(parts, base, ["day", "hour"])
-    stored = read_table(spark, base, HOURLY_REPORT_SCHEMA).drop("day", "hour")
-    messages = hourly_messages(base, stored)
-    replace_table(messages, table_path(spark, data_dir, "hourly_messages"), ["day", "hour"])
-    return stored
+    outbox = table_path(spark, data_dir, "hourly_messages")
+    if hours is None:
+        report = gate_hours(offline_hours(readings), f)
+        parts = report.withColumn("day", utc_day("hour_start")).withColumn("hour", micros("hour_start"))
+        replace_table(parts, base, ["day", "hour"])
+        stored = read_table(spark, base, HOURLY_REPORT_SCHEMA).drop("day", "hour")
+        replace_table(hourly_messages(base, stored), outbox, ["day", "hour"])
+        return stored
+    keys = []
+    for time in hours:
+        start = time.replace(minute=0, second=0, microsecond=0, tzinfo=time.tzinfo or dt.timezone.utc)
+        keys.append(int(start.timestamp()) * 1_000_000)
+        part = f"day={start.astimezone(dt.timezone.utc):%Y-%m-%d}/hour={keys[-1]}"
+        report = gate_hours(offline_hours(readings.where(in_hour(start))), f)
+        replace_table(report, f"{base}/{part}")
+        stored = read_table(spark, f"{base}/{part}", report.schema)
+        replace_table(hourly_messages(base, stored).drop("day", "hour"), f"{outbox}/{part}")
+    return read_table(spark, base, HOURLY_REPORT_SCHEMA).where(F.col("hour").isin(keys)).drop("day", "hour")
 
 
 ACCOUNT_SUMMARY_SQL = with_ctes(

@@ -239,19 +239,23 @@ def daily_messages(spark: SparkSession, base: str, summary: DataFrame) -> DataFr
     )
 
 
-def daily_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_export(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None) -> DataFrame:
     """Publish the daily report as a table partitioned by day.
 
-    Only the days present in the recomputed rows are replaced (dynamic
-    partition overwrite), so rerunning is idempotent and other days are left
-    untouched. A daily message per day, carrying its partition path as the
+    ``days`` names the days to publish (default: the whole history); only what they
+    depend on is read. Only the days present in the recomputed rows are replaced
+    (dynamic partition overwrite), so rerunning is idempotent and other days are
+    left untouched. A daily message per day, carrying its partition path as the
     attachment, is written next to it. Returns per-day row, flag and account counts.
     """
     f = Fleet(spark, data_dir)
     base = report_path(spark, data_dir)
-    report = build_daily_report(f.states, f.params)
-    replace_partitions(report, base, ["day"], spread_by=["account"])
+    whole = days is None
+    report = build_daily_report(f.states, f.params) if whole else report_for_days(f.states, days, f.params)
+    replace_partitions(report, base, ["day"])
     stored = read_table(spark, base, DAILY_REPORT_SCHEMA)
+    if not whole:
+        stored = stored.where(F.col("day").isin(days))
     summary = export_summary(stored)
     replace_partitions(daily_messages(spark, base, summary), table_path(spark, data_dir, "daily_messages"), ["day"])
     return summary.select("day", "rows", "flagged", "accounts")
@@ -283,7 +287,7 @@ def restate_days(spark: SparkSession, data_dir: str, listing: DataFrame) -> None
     days = sorted(r["day"] for r in listing.select("day").distinct().collect())
     if not days:
         return
-    replace_partitions(report_for_days(f.states, days, f.params), base, ["day"], spread_by=["account"])
+    replace_partitions(report_for_days(f.states, days, f.params), base, ["day"])
 
 
 MEAN_TIME_BETWEEN_FAILURES_SQL = with_ctes(

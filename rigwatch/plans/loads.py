@@ -61,7 +61,7 @@ def sample_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     f = Fleet(spark, data_dir)
     path = table_path(spark, data_dir, "reading_history")
-    replace_table(history_rows(f.samples), path, ["day"], spread_by=["account", "worker"])
+    replace_table(history_rows(f.samples), path, ["day"])
     quarantine = f.samples.where(F.col("worker").isNull()).withColumn("reason", F.lit("null_worker"))
     replace_table(quarantine, table_path(spark, data_dir, "sample_quarantine"))
     stored = read_table(spark, path, HISTORY_SCHEMA)
@@ -90,7 +90,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
         batch.where(F.col("worker").isNotNull()).select(*rd.HISTORY_COLUMNS), HISTORY_KEY
     ).withColumn("day", utc_day("poll_ts"))
     if not table_exists(spark, path):
-        replace_table(incoming, path, ["day"], spread_by=["account", "worker"])
+        replace_table(incoming, path, ["day"])
         return
     stored = read_table(spark, path, HISTORY_SCHEMA)
     days = incoming.select("day").distinct()
@@ -130,10 +130,9 @@ def history_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime = UPSERT
     whole table at once; merging the same batch again changes nothing."""
     f = Fleet(spark, data_dir)
     path = table_path(spark, data_dir, "upserted_history")
-    cut_us = int(cut.timestamp() * 1_000_000)
-    early = f.samples.where(micros("received_ts") < F.lit(cut_us))
-    late = f.samples.where(micros("received_ts") >= F.lit(cut_us))
-    replace_table(history_rows(early), path, ["day"], spread_by=["account", "worker"])
+    early = f.samples.where(F.col("received_ts") < F.lit(cut))
+    late = f.samples.where(F.col("received_ts") >= F.lit(cut))
+    replace_table(history_rows(early), path, ["day"])
     merge_batch(spark, path, late)
     return read_table(spark, path, HISTORY_SCHEMA)
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigwatch.functions.states import OFFLINE
-from rigwatch.functions.timeparts import in_hours, micros, utc_hour
+from rigwatch.functions.timeparts import micros
 from rigwatch.operators import alerts as al
 from rigwatch.operators import routing as rt
 from rigwatch.plans.alerts import rules
@@ -104,15 +103,13 @@ OUTBOX_SCHEMA = T.StructType(
 
 
 def cycle_alerts(f: Fleet, cycle_ts) -> DataFrame:
-    """Alerts of one cycle: offline and low from its readings (offline withheld in
-    quiet hours), missing only when the account's fetch at that cycle was ok or empty."""
+    """Alerts of one cycle, gated in quiet hours: offline and low from its
+    readings, missing only when the account's fetch at that cycle was ok or empty."""
     at = F.col("poll_ts") == F.lit(cycle_ts).cast("timestamp")
     states = f.states.where(at)
-    quiet = in_hours(utc_hour(F.lit(cycle_ts).cast("timestamp")), f.params.quiet_start_hour, f.params.quiet_end_hour)
-    state_rows = al.state_alerts(states).where(~((F.col("kind") == OFFLINE) & quiet))
     polls_at = f.polls.where(at)
     missing = al.missing_alerts(f.registry, polls_at, f.site_readings(["account", "poll_ts", "worker"]).where(at), f.params)
-    return al.combine([state_rows, missing])
+    return al.quiet_hours_gate(al.combine([al.state_alerts(states), missing]), f.params)
 
 
 MONITORING_CYCLE_SQL = with_ctes(

@@ -48,9 +48,10 @@ def snapshot_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots of two sources with different columns (btc rows without 24h
     hashrate, other coins with it) stacked into one frame."""
     snaps = Fleet(spark, data_dir).readings(["account", "coin", "poll_ts", "worker", "hashrate", "hashrate_24h"])
-    a = snaps.where(F.col("coin") == "btc").select("account", "coin", "poll_ts", "worker", "hashrate")
-    b = snaps.where(F.col("coin") != "btc")
-    return stack_sources([a, b]).select("account", "coin", "poll_ts", "worker", "hashrate", "hashrate_24h")
+    # both come from one landed table, so one pass yields the stacked rows
+    return snaps.where(F.col("coin").isNotNull()).withColumn(
+        "hashrate_24h", F.when(F.col("coin") != "btc", F.col("hashrate_24h"))
+    )
 
 
 SITE_CLASSIFY_SQL = """
@@ -253,30 +254,23 @@ COMPARED = ["coin", "hashrate", "hashrate_1h", "hashrate_24h", "last_share_ts",
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples landed more than once, and whether the copies disagree.
 
-    The repeated keys are found first with a narrow aggregate; only their
-    copies are then compared, so the wide ``detail`` text of the other 99% of
-    rows never crosses the network.
+    Copies are compared by a 64-bit hash of their values and of which are null, so
+    one aggregate does it and the wide ``detail`` text never crosses the network.
     """
     s = Fleet(spark, data_dir).samples.where(F.col("worker").isNotNull())
     key = ["account", "poll_ts", "worker"]
-    dup = (
-        s.groupBy(*key)
+    content = F.xxhash64(*COMPARED, *[F.isnull(c) for c in COMPARED])
+    return (
+        s.select(*key, "received_ts", content.alias("content"))
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("copies"),
+            (F.min("content") != F.max("content")).alias("conflicting"),
             F.min("received_ts").alias("first_received"),
             F.max("received_ts").alias("last_received"),
         )
         .where(F.col("copies") > 1)
     )
-    copies = s.select(*key, *COMPARED).join(dup.select(*key), on=key, how="left_semi")
-    variants = copies.groupBy(*key).agg(F.count_distinct(F.struct(*COMPARED)).alias("_variants"))
-    return dup.join(variants, on=key, how="inner").select(
-        *key,
-        "copies",
-        (F.col("_variants") > 1).alias("conflicting"),
-        "first_received",
-        "last_received",
-    )
 
 
 LATE_SAMPLES_SQL = """
@@ -291,11 +285,11 @@ def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows arrived after their cycle was over, per account and day."""
     from rigwatch.functions.timeparts import utc_day, whole_units
 
-    s = Fleet(spark, data_dir).samples
+    f = Fleet(spark, data_dir)
     delay = micros("received_ts") - micros("poll_ts")
-    return s.groupBy("account", utc_day("poll_ts").alias("day")).agg(
+    return f.samples.groupBy("account", utc_day("poll_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(delay > F.lit(15 * 60 * 1_000_000)).alias("late_rows"),
+        F.count_if(delay > F.lit(f.params.poll_micros)).alias("late_rows"),
         F.max(whole_units(delay, 1_000_000)).alias("max_delay_seconds"),
     )
 

@@ -16,33 +16,30 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def clustered(df: DataFrame, partition_by: list[str], spread_by: list[str] | None = None) -> DataFrame:
-    """Range-partition rows by the output partition columns (then ``spread_by``)
-    before a partitioned write: each task then holds a contiguous run of
-    partition values and writes a few files, instead of every task writing a
-    small file into every partition. ``spread_by`` lets one very large
-    partition value span several tasks."""
-    return df.repartitionByRange(*partition_by, *(spread_by or []))
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of each output partition together before a partitioned write,
+    so that a task writes a few files instead of a small one into every partition.
+    Adaptive execution spreads a very large partition over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  spread_by: list[str] | None = None) -> None:
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     if partition_by:
-        df = clustered(df, partition_by, spread_by)
+        df = clustered(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       spread_by: list[str] | None = None, cluster: bool = True) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = True) -> None:
     """Overwrite only the partitions that ``df`` has rows for."""
     if cluster:
-        df = clustered(df, partition_by, spread_by)
+        df = clustered(df, partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,7 +81,7 @@ def replace_partitions_from(
 ) -> None:
     """Replace partitions of ``path`` with ``df`` even when ``df`` reads ``path``."""
     stage = staging_path(path)
-    clustered(df, partition_by, ["account"]).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
     try:
         replace_partitions(read_table(spark, stage, schema), path, partition_by, cluster=False)
     finally:

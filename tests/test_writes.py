@@ -1,18 +1,21 @@
 """Jobs that write tables: idempotent reruns, partition-only rewrites, and
 results equal to their one-shot counterparts."""
 
+import datetime as dt
 import os
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from rigwatch.plans import alerts as al
 from rigwatch.plans import daily as dl
 from rigwatch.plans import hashrate as hr
 from rigwatch.plans import loads as ld
 from rigwatch.plans import polls as pl
 from rigwatch.plans import risk
 from rigwatch.plans import routing as rt
+from rigwatch.plans.context import Fleet
 from rigwatch.session import table_path
 from tests import registry_reference as ref
 from tests.frames import assert_same, run_sql
@@ -102,8 +105,6 @@ def test_monitoring_cycle_matches_reference_sql(spark, sf_small):
 
 
 def test_hourly_report_attaches_each_hour(spark, sf_small):
-    from rigwatch.plans import alerts as al
-
     report = al.hourly_offline_report(spark, sf_small).toPandas()
     messages = spark.read.parquet(table_path(spark, sf_small, "hourly_messages")).toPandas()
     assert len(messages) == report["hour_start"].nunique()
@@ -125,10 +126,6 @@ def test_sample_load_counts_what_it_drops(spark, odd):
 
 
 def test_report_for_some_days_equals_full_report(spark, sf_mid):
-    import datetime as dt
-
-    from rigwatch.plans.context import Fleet
-
     f = Fleet(spark, sf_mid)
     days = [dt.date(2026, 3, 3), dt.date(2026, 3, 6)]
     part = dl.report_for_days(f.states, days, f.params).toPandas()
@@ -146,3 +143,91 @@ def test_fault_risk_is_null_while_the_history_is_short(spark, sf_small, tmp_path
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     got = risk.worker_fault_risk(spark, str(tmp_path)).toPandas()
     assert len(got) > 0 and got["risk"].isna().all() and got["holdout_auc"].isna().all()
+
+
+def files_by_partition(base: str) -> dict[str, list[str]]:
+    """Data files under each partition folder of a written table."""
+    return {
+        os.path.relpath(folder, base): sorted(n for n in names if n.endswith(".parquet"))
+        for folder, _, names in os.walk(base)
+        if any(n.endswith(".parquet") for n in names)
+    }
+
+
+def changed_partitions(before: dict, after: dict) -> set[str]:
+    return {part for part in before.keys() | after.keys() if before.get(part) != after.get(part)}
+
+
+def test_daily_export_of_one_day_leaves_other_days(spark, sf_small):
+    whole = dl.daily_report_export(spark, sf_small).toPandas()
+    base = dl.report_path(spark, sf_small)
+    before = files_by_partition(base)
+    day = dt.date(2026, 3, 4)
+    one = dl.daily_report_export(spark, sf_small, days=[day]).toPandas()
+    assert_same(one, whole[whole["day"] == day], key=["day"])
+    assert changed_partitions(before, files_by_partition(base)) == {"day=2026-03-04"}
+
+
+def test_hourly_report_of_given_hours_leaves_other_hours(spark, sf_small):
+    whole = al.hourly_offline_report(spark, sf_small).toPandas()
+    base = table_path(spark, sf_small, "hourly_offline_report")
+    messages = table_path(spark, sf_small, "hourly_messages")
+    before, sent = files_by_partition(base), files_by_partition(messages)
+    hour = whole["hour_start"].min()
+    start = dt.datetime(hour.year, hour.month, hour.day, hour.hour, 20)
+    night = dt.datetime(2026, 3, 3, 2)
+    one = al.hourly_offline_report(spark, sf_small, hours=[start, night]).toPandas()
+    assert_same(one, whole[whole["hour_start"] == hour], key=["hour_start", "account", "site"])
+    changed = changed_partitions(before, files_by_partition(base))
+    assert changed == changed_partitions(sent, files_by_partition(messages))
+    assert {part.split("/")[0] for part in changed} == {f"day={start:%Y-%m-%d}", "day=2026-03-03"} and len(changed) == 2
+
+
+def test_hourly_report_empties_an_hour_without_offline_machines(spark, sf_small):
+    hour = al.hourly_offline_report(spark, sf_small).agg(F.min("hour_start").alias("h")).first()["h"]
+    start = hour.astimezone(dt.timezone.utc)
+    spark.conf.set("rigwatch.params.quiet_end_hour", str(start.hour + 1))
+    try:
+        assert al.hourly_offline_report(spark, sf_small, hours=[start]).count() == 0
+    finally:
+        spark.conf.unset("rigwatch.params.quiet_end_hour")
+    stored = spark.read.schema(al.HOURLY_REPORT_SCHEMA).parquet(table_path(spark, sf_small, "hourly_offline_report"))
+    assert stored.where(F.col("hour_start") == F.lit(start)).count() == 0 and stored.count() > 0
+
+
+def test_late_restatement_replaces_only_the_listed_days(spark, sf_small, tmp_path):
+    """Made-up delays: every sample comes in time but those of one account and day."""
+    for name in ["pool_polls", "worker_samples", "coin_thresholds"]:
+        table = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        came = {"pool_polls": "fetched_ts", "worker_samples": "received_ts"}.get(name)
+        if came:
+            table = table.withColumn(came, F.col("poll_ts") + F.expr("interval 1 minute"))
+        if name == "worker_samples":
+            account = table.where("to_date(poll_ts) = '2026-03-04'").agg(F.min("account")).first()[0]
+            late = (F.col("account") == account) & (F.to_date("poll_ts") == "2026-03-04")
+            table = table.withColumn(came, F.when(late, F.col("poll_ts") + F.expr("interval 3 days")).otherwise(F.col(came)))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    data = str(tmp_path)
+    dl.daily_report_export(spark, data)
+    base = dl.report_path(spark, data)
+    before, report = files_by_partition(base), spark.read.parquet(base).toPandas()
+    listing = pl.late_day_restatement(spark, data).collect()
+    assert [(r["day"], r["account"]) for r in listing] == [(dt.date(2026, 3, 4), account)]
+    assert changed_partitions(before, files_by_partition(base)) == {"day=2026-03-04"}
+    assert_same(spark.read.parquet(base).toPandas(), report, key=["day", "account", "worker"])
+
+
+CYCLE_STATUS_SQL = """
+WITH a AS (SELECT *, CASE status WHEN 'ok' THEN 3 WHEN 'empty' THEN 2 ELSE 1 END AS rank FROM pool_polls)
+SELECT account, poll_ts, CASE max(rank) WHEN 3 THEN 'ok' WHEN 2 THEN 'empty' ELSE 'error' END AS status,
+       count(*)::BIGINT AS attempts, min(fetched_ts) AS first_fetched_ts, max(fetched_ts) AS last_fetched_ts
+FROM a GROUP BY account, poll_ts
+"""
+
+
+def test_poll_log_load_keeps_one_status_per_cycle(spark, sf_small):
+    got = pl.poll_log_load(spark, sf_small)
+    assert got.columns == ["account", "coin", "poll_ts", "status", "attempts", "first_fetched_ts", "last_fetched_ts"]
+    assert_same(got.drop("coin").toPandas(), run_sql(sf_small, CYCLE_STATUS_SQL), key=["account", "poll_ts"])
+    coins = spark.read.parquet(os.path.join(sf_small, "pool_polls.parquet")).select("account", "poll_ts", "coin").distinct()
+    assert got.join(coins, ["account", "poll_ts", "coin"], "left_anti").count() == 0
