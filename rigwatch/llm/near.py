@@ -41,7 +41,7 @@ THRESHOLD = 85  # percent
 BANDS, BAND_ROWS = 20, 6
 REGISTERS = BANDS * BAND_ROWS
 SKETCH_BASE, SKETCH_RATE = 1.001, 20.0
-#: a pair is implausible if the threshold's log-likelihood is this much below the best
+#: a pair is implausible if no similarity from the threshold up has a log-likelihood this close to the best
 IMPLAUSIBLE = 10.0
 _COLUMNS = 4096
 
@@ -116,9 +116,13 @@ def plausible(sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_siz
         p, q = chance(u - v * j), chance(v - u * j)
         return more * np.log(p) + less * np.log(q) + same * np.log(np.maximum(1 - p - q, 1e-12))
 
-    best = np.max([likelihood(limit * j) for j in np.linspace(0.1, 0.999, 12)], axis=0)
-    at = likelihood(np.minimum(limit, THRESHOLD / 100))
-    return (limit * 100 >= THRESHOLD) & (at >= best - IMPLAUSIBLE)
+    # best over all similarities, and over those from the threshold up
+    reached = best = likelihood(np.minimum(limit, THRESHOLD / 100))
+    for j in np.linspace(0.1, 0.999, 12):
+        value = likelihood(limit * j)
+        best = np.maximum(best, value)
+        reached = np.where(limit * j * 100 >= THRESHOLD, np.maximum(reached, value), reached)
+    return (limit * 100 >= THRESHOLD) & (reached >= best - IMPLAUSIBLE)
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:

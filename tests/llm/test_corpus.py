@@ -85,6 +85,15 @@ def test_near_duplicates_and_odd_rows(docs):
     assert (got[4].component_id, got[5].component_id, got[10].component_id) == (4, 5, 9)
 
 
+def test_long_texts_that_differ_in_one_word_are_linked(spark):
+    rows = []
+    for i in range(0, 80, 2):
+        words = prose(100 + i, 1000 + 50 * i)
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:500] + ["changed"] + words[501:]))]
+    got = by_id(near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].component_id for i in range(80)] == [i - i % 2 for i in range(80)]
+
+
 def test_shared_passage_is_found_and_clean_text_is_not(docs):
     got = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     found = got[8, 7]
