@@ -8,7 +8,8 @@
 3. Matches of two documents are chained in the order of both texts. The best earlier
    match for each one, less the cost of the gap between them, comes from a Fenwick tree.
 4. Each chain is aligned word by word, over small insertions, deletions and
-   replacements, and reaches out beyond its ends as far as the texts agree.
+   replacements, and reaches out beyond its ends as far as the texts agree. Where the
+   texts part for longer, the alignment begins anew at the chain's next match.
 
 A passage has at least MIN_WORDS words, of which IDENTITY agree. Case of A-Z is ignored.
 Null, empty and shorter texts have none; a document is never compared with itself, and
@@ -101,16 +102,16 @@ class HighestBefore:
         return found
 
 
-def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
-    """Collinear chains of matches (x, y), sorted by x: the first and last match of each.
+def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], int]]:
+    """Collinear chains of matches (x, y), sorted by x: the first match of each piece, and the last of all.
 
-    Matches that follow each other at equal distance in both texts are joined first.
+    Matches that follow each other at equal distance in both texts are joined to pieces first.
     """
     apart = (np.diff(x) != np.diff(y)) | (np.diff(x) > SEED + WINDOW)
     first = np.concatenate([[0], np.flatnonzero(apart) + 1])
     last = np.append(first[1:] - 1, len(x) - 1)
     if len(first) == 1:
-        return [(0, len(x) - 1)]
+        return [([0], len(x) - 1)]
     x0, y0, x1, y1 = x[first].tolist(), y[first].tolist(), (x[last] + SEED).tolist(), (y[last] + SEED).tolist()
     rank = np.searchsorted(np.unique(y[last] + SEED), y[last] + SEED).tolist()
     below = np.searchsorted(np.unique(y[last] + SEED), y[first], "right").tolist()
@@ -130,40 +131,45 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     for i in sorted(range(len(first)), key=lambda i: -total[i]):
         if i in used:
             continue
-        start = i
+        pieces = [i]
         used.add(i)
-        while back[start] >= 0 and back[start] not in used:
-            start = back[start]
-            used.add(start)
-        chains.append((int(first[start]), int(last[i])))
+        while back[pieces[-1]] >= 0 and back[pieces[-1]] not in used:
+            pieces.append(back[pieces[-1]])
+            used.add(pieces[-1])
+        chains.append((first[pieces[::-1]].tolist(), int(last[i])))
     return chains
 
 
 def _chains(table: pa.Table) -> dict:
-    """The chains between two documents, with the bytes they cover in both."""
+    """The pieces (at, other_at) of the chains between two documents, with the bytes each chain covers in both."""
     here, there = table.column("place").to_numpy(), table.column("other_place").to_numpy()
     order = np.argsort(here)
     here, there = here[order], there[order]
-    ends = np.array(chain(here >> 32, there >> 32))
-    a, b = ends[:, 0], ends[:, 1]
+    chains = chain(here >> 32, there >> 32)
+    sizes = [len(pieces) for pieces, _ in chains]
+    at = np.concatenate([pieces for pieces, _ in chains])
+    a, b = (np.repeat(ends, sizes) for ends in zip(*((pieces[0], last) for pieces, last in chains)))
     full = lambda name: np.full(len(a), table.column(name)[0].as_py())
     return {
         "doc_id": full("doc_id"), "other_id": full("other_id"), "start": here[a], "other_start": there[a],
-        "stop": here[b] & 0xFFFFFFFF, "other_stop": there[b] & 0xFFFFFFFF,
+        "stop": here[b] & 0xFFFFFFFF, "other_stop": there[b] & 0xFFFFFFFF, "at": here[at], "other_at": there[at],
     }
 
 
-def follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+def follow(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]] | None = None) -> tuple[int, int, int]:
     """Align two word sequences from their beginnings: words covered in each, and how many agree.
 
     Where they differ, the nearest place at which AGREE words agree again is taken; with
-    none within LOOK_AHEAD words, the alignment ends.
+    none within LOOK_AHEAD words, the alignment ends. Runs of equal words are added to
+    ``runs`` as (place in a, place in b, words).
     """
     i = j = same = 0
     while i < len(a) and j < len(b):
         n = min(len(a) - i, len(b) - j)
         differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
         run = int(differ[0]) if len(differ) else n
+        if runs is not None and run:
+            runs.append((i, j, run))
         i, j, same = i + run, j + run, same + run
         if run == n:
             break
@@ -182,26 +188,59 @@ def follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     return i, j, same
 
 
+def passages_along(runs: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """The longest passages among the runs of an alignment: begin and end in both texts, and words that agree."""
+    found, todo = [], [(0, len(runs))]
+    begin, end = runs[:, :2], runs[:, :2] + runs[:, 2:]
+    total = np.concatenate([[0], np.cumsum(runs[:, 2])])
+    while todo:
+        lo, hi = todo.pop()
+        best = (MIN_WORDS - 1, 0, 0)
+        for first in range(lo, hi):
+            if end[hi - 1, 0] - begin[first, 0] <= best[0]:
+                break
+            size = end[first:hi] - begin[first]
+            fits = np.flatnonzero(total[first + 1 : hi + 1] - total[first] >= IDENTITY * size.max(axis=1))
+            if len(fits):
+                best = max(best, (int(size[fits[-1], 0]), first, first + int(fits[-1]) + 1))
+        _, first, stop = best
+        if stop:
+            found.append((*begin[first].tolist(), *end[stop - 1].tolist(), int(total[stop] - total[first])))
+            todo += [(lo, first), (stop, hi)]
+    return found
+
+
 def _align(table: pa.Table) -> dict | None:
-    """Extend a chain from its first match in both directions and measure it."""
-    if table.num_rows < 2:
+    """Align the two texts of a chain from each match that no earlier alignment covers, and measure what agrees."""
+    rows = {0: [], 1: [], 2: []}
+    for row in table.to_pylist():
+        rows[row["side"]].append(row)
+    if not rows[0] or not rows[1]:
         return None
-    table = table.sort_by("side")
     sides = []
-    for row in table.slice(0, 2).to_pylist():
+    for row in (rows[0][0], rows[1][0]):
         data = np.frombuffer(row["region"], np.uint8)
         words = find_words(data, np.array([0, len(data)]))
-        sides.append((words.hash, int(np.searchsorted(words.start, row["anchor"])), row))
-    (a, i, one), (b, j, two) = sides
-    ahead, other_ahead, same = follow(a[i:], b[j:])
-    back, other_back, more = follow(a[:i][::-1], b[:j][::-1])
-    length, agree = ahead + back, same + more
-    if length < MIN_WORDS or agree < IDENTITY * max(length, other_ahead + other_back):
+        sides.append((words.hash, row["word"] - int(np.searchsorted(words.start, row["anchor"])), row["doc_id"]))
+    (a, before, doc), (b, other_before, other) = sides
+    places = [(rows[0][0]["word"], rows[1][0]["word"]), *((row["word"], row["anchor"]) for row in rows[2])]
+    covered, other_covered, found = 0, 0, []
+    for i, j in sorted((x - before, y - other_before) for x, y in places):
+        if i < covered:
+            continue
+        back, ahead = [], []
+        other_covered = min(other_covered, j)
+        follow(a[covered:i][::-1], b[other_covered:j][::-1], back)
+        covered, other_covered, _ = np.add(follow(a[i:], b[j:], ahead), (i, j, 0)).tolist()
+        runs = [(i - x - n, j - y - n, n) for x, y, n in reversed(back)] + [(i + x, j + y, n) for x, y, n in ahead]
+        found += passages_along(np.array(runs))
+    if not found:
         return None
+    x, y, x1, y1, agree = np.array(found).T
     return {
-        "doc_id": np.array([one["doc_id"]]), "other_id": np.array([two["doc_id"]]),
-        "first_word": np.array([one["word"] - back]), "n_words": np.array([length]),
-        "other_first_word": np.array([two["word"] - other_back]), "identity": np.array([agree / max(length, other_ahead + other_back)]),
+        "doc_id": np.full(len(x), doc), "other_id": np.full(len(x), other),
+        "first_word": x + before, "n_words": x1 - x, "other_first_word": y + other_before,
+        "identity": agree / np.maximum(x1 - x, y1 - y),
     }
 
 
@@ -216,9 +255,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     matches = seeds.join(owners, "seed").where("doc_id <> other_id").withColumn("pair", F.xxhash64("doc_id", "other_id"))
     chains = map_groups(
         matches.drop("seed"), "pair", _chains,
-        "doc_id long, other_id long, start long, other_start long, stop long, other_stop long",
+        "doc_id long, other_id long, start long, other_start long, stop long, other_stop long, at long, other_at long",
     )
-    chains = checkpointed(chains.withColumn("chain", F.xxhash64("doc_id", "other_id", "start", "other_start")))
+    pieces = checkpointed(chains.withColumn("chain", F.xxhash64("doc_id", "other_id", "start", "other_start")))
+    chains = pieces.where("at = start")
     side = lambda number, doc, start, stop: F.struct(
         F.lit(number).alias("side"), F.col(doc).alias("doc_id"), F.col(start).alias("start"), F.col(stop).alias("stop")
     )
@@ -237,8 +277,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             F.substring(F.col("text").cast("binary"), (F.col("low") + 1).cast("int"), (F.col("stop") - F.col("low") + MARGIN).cast("int")).alias("region"),
         )
     )
+    later = pieces.where("at <> start").select(
+        "chain", F.lit(2).alias("side"), "doc_id",
+        F.shiftright("at", 32).alias("word"), F.shiftright("other_at", 32).alias("anchor"), F.lit(None).cast("binary").alias("region"),
+    )
     return map_groups(
-        regions, "chain", _align,
+        regions.union(later), "chain", _align,
         "doc_id long, other_id long, first_word long, n_words long, other_first_word long, identity double",
     )
 

@@ -101,6 +101,18 @@ def test_shared_passage_is_found_and_clean_text_is_not(docs):
     assert set(got) == {(8, 7), (2, 1), (3, 1)}
 
 
+def test_all_passages_of_a_chain_are_found(spark):
+    rows, want = [], set()
+    for i, (one, gap, two) in enumerate([(80, 40, 80), (80, 100, 80), (30, 40, 200), (55, 30, 55)]):
+        first, second = prose(300 + i, one), prose(400 + i, two)
+        for side in (0, 1):
+            text = prose(500 + 2 * i + side, 20) + first + prose(600 + 2 * i + side, gap) + second
+            rows.append((2 * i + side, " ".join(text)))
+        want |= {(2 * i + 1, at, n) for at, n in ((20, one), (20 + one + gap, two)) if n >= 50}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == want and len(found) == len(want)
+
+
 def test_passage_with_edits_is_one_alignment():
     a = np.arange(100)
     b = np.concatenate([a[:30], [900], a[31:60], a[63:]])
