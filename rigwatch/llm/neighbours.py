@@ -4,10 +4,12 @@
 2. Random hyperplanes deal the representatives into small groups; comparing each group
    gives everyone a first list of NEIGHBOURS near vectors.
 3. Descent: a vector's neighbours, in either direction, are compared with each other,
-   and everyone keeps the nearest found. A sample of vectors is compared with the whole
-   table to audit which links are found; below RECALL another round follows.
-4. A list full of links may hide more. Lists therefore grow to everything reachable
-   through links: each such group is compared completely, in blocks of bounded size.
+   and everyone keeps the nearest found. Vectors reachable through links form groups.
+4. A list full of links may hide more. Everyone therefore keeps the nearest of its own
+   group and, apart from them, the nearest of all others; rounds go on until no groups join.
+5. A sample of vectors is compared with the whole table to audit which links lie inside
+   groups. Below RECALL, all vectors count as one group.
+6. Each group is compared completely, in blocks of bounded size.
 
 Two vectors are linked when their cosine, in double precision, is at least THRESHOLD.
 Vectors that are null, zero, or hold null or non-finite components link with nothing;
@@ -31,7 +33,7 @@ from rigwatch.llm.tables import checkpointed, map_arrow, read
 
 THRESHOLD = 0.9
 NEIGHBOURS, PLANES_TRIED, GROUP_ROWS = 10, 8, 128
-RECALL, AUDITED, MOST_ROUNDS = 0.99, 200, 6
+RECALL, AUDITED = 0.99, 200
 #: single precision is enough to search; what comes this close is compared exactly
 _SLACK = 1e-5
 
@@ -78,23 +80,29 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _nearest(table: pa.Table) -> dict | None:
-    """For each vector of a cell its nearest others, as (a, b, near)."""
-    table = table.group_by("rep", use_threads=False).aggregate([("brief", "first")])
+    """For each vector of a cell the nearest of its own group and of all others, as (a, b, near)."""
+    table = table.group_by("rep", use_threads=False).aggregate([("brief", "first"), ("part", "first")])
     ids, x = table.column("rep").to_numpy(), _matrix(table.column("brief_first"), np.float32)
     if len(ids) < 2:
         return None
-    near = x @ x.T
+    part, near = table.column("part_first").to_numpy(), x @ x.T
     np.fill_diagonal(near, -2)
-    k = min(NEIGHBOURS, len(ids) - 1)
-    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    return {"a": np.repeat(ids, k), "b": ids[best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()}
+    own, k, found = part[:, None] == part[None, :], min(NEIGHBOURS, len(ids) - 1), []
+    for some in (own, ~own):
+        value = np.where(some, near, -2)
+        best = np.argpartition(-value, k - 1, axis=1)[:, :k]
+        value = np.take_along_axis(value, best, 1)
+        row, column = np.nonzero(value > -2)
+        found.append((ids[row], ids[best[row, column]], value[row, column]))
+    return dict(zip(("a", "b", "near"), map(np.concatenate, zip(*found))))
 
 
-def _lists(found: DataFrame) -> DataFrame:
-    """The NEIGHBOURS nearest of each vector."""
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-    found = found.groupBy("a", "b").agg(F.max("near").alias("near"))
-    return checkpointed(found.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
+def _lists(found: DataFrame, reps: DataFrame) -> DataFrame:
+    """The NEIGHBOURS nearest of each vector in its own group, and as many of all others."""
+    of = lambda end: reps.select(F.col("rep").alias(end), F.col("part").alias(f"{end}_part"))
+    found = found.groupBy("a", "b").agg(F.max("near").alias("near")).join(of("a"), "a").join(of("b"), "b")
+    rank = F.row_number().over(Window.partitionBy("a", F.col("a_part") == F.col("b_part")).orderBy(F.desc("near"), "b"))
+    return checkpointed(found.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "near"))
 
 
 def _compare(groups: DataFrame, briefs: DataFrame) -> DataFrame:
@@ -104,9 +112,10 @@ def _compare(groups: DataFrame, briefs: DataFrame) -> DataFrame:
     return map_groups(cells.select("cell", "rep").join(briefs, "rep"), "cell", _nearest, "a long, b long, near double")
 
 
-def _linked(lists: DataFrame) -> DataFrame:
-    links = lists.where(F.col("near") >= THRESHOLD - _SLACK)
-    return checkpointed(connected_components(links, "a", "b"))
+def _linked(lists: DataFrame, reps: DataFrame) -> DataFrame:
+    """The groups of before, joined by the links of the lists."""
+    links = lists.where(F.col("near") >= THRESHOLD - _SLACK).select("a", "b")
+    return checkpointed(connected_components(links.union(reps.where("rep <> part").select("rep", "part")), "a", "b"))
 
 
 def audit(reps: DataFrame, groups: DataFrame) -> float:
@@ -152,17 +161,25 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     classes = checkpointed(units.groupBy("h1", "h2").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
     columns = units.select(F.col("vec_id").alias("rep"), "unit", "brief", "leaves").dropDuplicates(["rep"])
     reps = checkpointed(classes.select("rep", "copies").join(columns, "rep"))
-    briefs = reps.select("rep", "brief")
-    lists = _lists(_compare(reps.select("rep", F.explode("leaves").alias("group")), briefs))
-    groups = None
-    for _ in range(MOST_ROUNDS):
+    leaves = reps.select("rep", F.explode("leaves").alias("group"))
+    briefs = reps.select("rep", "brief", F.col("rep").alias("part"))
+    lists, joined = _lists(_compare(leaves, briefs), briefs), 0
+    while True:
         # around every vector: itself, its neighbours, and those that name it as theirs
         around = lists.select(F.col("a").alias("group"), F.col("b").alias("rep"))
         around = around.union(lists.select("b", "a")).union(lists.select("a", "a")).distinct()
-        lists = _lists(lists.union(_compare(around, briefs)))
-        groups = _linked(lists)
-        if audit(reps, groups) >= RECALL:
+        found = lists.union(_compare(around, briefs))
+        lists = _lists(found.union(_compare(leaves, briefs)) if joined else found, briefs)
+        groups = _linked(lists, briefs)
+        before, joined = joined, groups.where("node <> component").count()
+        if joined == before:
             break
+        named = groups.select(F.col("node").alias("rep"), "component")
+        briefs = checkpointed(
+            reps.select("rep", "brief").join(named, "rep", "left").select("rep", "brief", F.coalesce("component", "rep").alias("part"))
+        )
+    if audit(reps, groups) < RECALL:
+        groups = reps.select(F.col("rep").alias("node"), F.lit(0).cast("long").alias("component"))
     sizes = checkpointed(groups.groupBy("component").agg(F.count("*").alias("members")))
     cells = block_pairs(groups.join(sizes, "component"), "component", "node", F.col("members"))
     cells = cells.select("cell", "cross", "block", F.col("node").alias("rep")).join(reps.select("rep", "copies", "unit"), "rep")

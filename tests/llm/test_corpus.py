@@ -148,6 +148,19 @@ def test_vectors_link_by_cosine(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in (900, 901, 902))
 
 
+def test_groups_beyond_full_neighbour_lists_are_linked(spark):
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(60, 64))
+    x[:30] = np.linalg.qr(draw.normal(size=(64, 33)))[0].T[3:] * 0.02**0.5
+    centre = np.linalg.qr(np.vstack([x[:30], draw.normal(size=(3, 64))]).T)[0].T[30:]
+    x[:30] += centre[0] * 0.92**0.5
+    x[:15] += centre[1] * 0.06**0.5
+    x[15:30] += centre[2] * 0.06**0.5
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = by_id(neighbours.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    assert [(got[i].n_links, got[i].component_id) for i in range(30)] == [(29, 0)] * 30
+
+
 def test_tokens_equal_tiktoken_and_decode_exactly(spark, docs):
     ranks = bpe.default_ranks()
     pairs = bpe.vocabulary(ranks)
