@@ -22,8 +22,11 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold no text in any language (null, empty or without a letter)."""
+    model = langid.learn(docs)
+    if model is None:
+        return docs.where(langid.has_letters())
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    found = langid.identify(rows, langid.learn(docs), keep=("row",))
+    found = langid.identify(rows, model, keep=("row",))
     return found.where(F.col("lang_pred") != langid.UNKNOWN).select("row.*")
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.llm.samples import Ascent, training_sample
@@ -215,6 +215,11 @@ def learn(docs: DataFrame) -> LanguageModel | None:
     return train([r.text for r in sample], [r.label for r in sample]) if sample else None
 
 
+def has_letters() -> Column:
+    """Whether the column ``text`` holds a letter of any script."""
+    return F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns of every document with lang_pred and score (0 to 1)."""
     keep = tuple(name for name in keep if name not in ("lang_pred", "score"))
@@ -233,8 +238,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: tuple[str, ...]
                     [*keep, "_letters", "lang_pred", "score"],
                 )
 
-    letters = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
-    chosen = docs.select(*keep, letters.alias("_letters"), F.col("text").alias("_text"))
+    chosen = docs.select(*keep, has_letters().alias("_letters"), F.col("text").alias("_text"))
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.drop("_text").schema]
     found = map_arrow(chosen, run, ", ".join([*schema, "lang_pred string", "score double"]))
     return found.select(

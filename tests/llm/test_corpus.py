@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rigwatch.llm import bpe, exact, langid, lines, mixing, near, neighbours, passages, shards, toxicity
 
 SCHEMA = "doc_id long, text string, source string, lang string, score string"
@@ -194,6 +195,12 @@ def test_language_of_held_out_documents(spark, sf_mid, docs):
     assert [odd_rows[i].lang_pred for i in (4, 5, 6, 9)] == ["und", "und", "und", "en"]
 
 
+def test_texts_are_kept_when_no_language_can_be_learned(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(1, 20)) - {4, 5, 6}
+
+
 def test_toxicity_of_held_out_documents():
     def text(seed: int, bad: bool) -> str:
         words = prose(seed, 150)
