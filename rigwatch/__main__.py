@@ -34,6 +34,9 @@ JOB_MODULES = [
     "rigwatch.plans.daily",
     "rigwatch.plans.hashrate",
     "rigwatch.plans.risk",
+    "rigwatch.plans.machines",
+    "rigwatch.plans.faults",
+    "rigwatch.plans.mail",
     "rigwatch.streaming.alerts_stream",
     "rigwatch.streaming.offline_stream",
     "rigwatch.streaming.sample_stream",

@@ -8,7 +8,7 @@ minutes, quiet hours from 23:00 to 07:00 UTC and the M / H / D site layout.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +43,10 @@ class Params:
     # readings in the trailing window needed before a z-score is trusted
     anomaly_min_baseline: int = 8
     anomaly_z: float = 3.0
+    # minutes between cycles that raise alerts, counted from midnight UTC
+    alert_minutes: int = 15
+    # minimum hashrates as coin=value, replacing or adding to the thresholds table
+    min_hashrates: tuple[str, ...] = ()
 
     @property
     def poll_micros(self) -> int:
@@ -52,8 +56,8 @@ class Params:
 DEFAULT = Params()
 
 
-def session_params(spark: SparkSession) -> Params:
-    """The parameters set on the session, with defaults for the rest."""
+def session_params(spark: SparkSession, base: Params = DEFAULT) -> Params:
+    """The parameters set on the session, with those of ``base`` for the rest."""
     found = {}
     for f in fields(Params):
         text = spark.conf.get(PARAMS_CONF + f.name, None)
@@ -63,4 +67,4 @@ def session_params(spark: SparkSession) -> Params:
             found[f.name] = tuple(part.strip() for part in text.split(",") if part.strip())
         else:
             found[f.name] = type(f.default)(text)
-    return Params(**found)
+    return replace(base, **found)

@@ -62,6 +62,15 @@ def with_site(df: DataFrame) -> DataFrame:
     return df.withColumn("site", site_of(F.col("worker")))
 
 
+def with_minimums(thresholds: DataFrame, minimums: tuple[str, ...]) -> DataFrame:
+    """The thresholds with minimum hashrates of the caller's own, given as ``coin=value``."""
+    own = [(coin, float(value), None) for coin, _, value in (text.rpartition("=") for text in minimums)]
+    if not own:
+        return thresholds
+    others = thresholds.where(~F.col("coin").isin([coin for coin, _, _ in own]))
+    return others.unionByName(thresholds.sparkSession.createDataFrame(own, thresholds.schema))
+
+
 def with_state(df: DataFrame, thresholds: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Add ``state`` (ok / low / offline / unknown) from the coin's threshold.
 

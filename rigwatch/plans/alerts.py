@@ -13,10 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rigwatch.config import Params, session_params
 from rigwatch.functions.states import LOW, OFFLINE, OK, UNKNOWN
-from rigwatch.functions.timeparts import hour_start, in_hours, micros, utc_day, utc_hour, utc_minute_text
+from rigwatch.functions.timeparts import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    hour_start,
+    in_hours,
+    micros,
+    utc_day,
+    utc_hour,
+    utc_minute_text,
+)
 from rigwatch.operators import alerts as al
 from rigwatch.operators import cycles as cyc
+from rigwatch.operators import readings as rd
 from rigwatch.plans.context import Fleet
 from rigwatch.plans.oracle_parts import ALERTS, READINGS, STATES, with_ctes
 
@@ -127,6 +138,40 @@ FROM g FULL OUTER JOIN p ON g.account = p.account
 )
 
 
+ALERT_WAIT_TIMES_SQL = with_ctes(
+    ALERTS,
+    """
+, waits AS (SELECT unnest([1, 5, 15, 60]) AS wait),
+kinds AS (SELECT unnest(['offline', 'low', 'missing']) AS kind),
+early_states AS (SELECT * FROM states JOIN waits ON received_ts <= poll_ts + wait * INTERVAL 1 MINUTE),
+early_cycles AS (
+  SELECT DISTINCT wait, account, poll_ts FROM pool_polls JOIN waits ON fetched_ts <= poll_ts + wait * INTERVAL 1 MINUTE
+  WHERE status IN ('ok', 'empty')
+),
+early AS (
+  SELECT wait, account, poll_ts, site, state AS kind, count(*) AS machines FROM early_states
+  WHERE state IN ('offline', 'low') GROUP BY ALL
+  UNION ALL
+  SELECT c.wait, c.account, c.poll_ts, g.site, 'missing', g.registered_count - count(s.worker)
+  FROM early_cycles c JOIN registry g ON g.account = c.account LEFT JOIN early_states s
+    ON s.wait = c.wait AND s.account = c.account AND s.poll_ts = c.poll_ts AND s.site = g.site
+  GROUP BY c.wait, c.account, c.poll_ts, g.site, g.registered_count HAVING g.registered_count > count(s.worker)
+),
+pairs AS (
+  SELECT coalesce(e.wait, f.wait) AS wait, coalesce(e.kind, f.kind) AS kind, e.machines AS early, f.machines AS final
+  FROM early e FULL OUTER JOIN (SELECT * FROM alerts_all CROSS JOIN waits) f
+    ON e.wait = f.wait AND e.account = f.account AND e.poll_ts = f.poll_ts AND e.kind = f.kind
+   AND e.site IS NOT DISTINCT FROM f.site
+)
+SELECT w.wait::BIGINT AS wait_minutes, k.kind, count(final)::BIGINT AS final_alerts,
+       count(*) FILTER (early = final)::BIGINT AS same, count(*) FILTER (early <> final)::BIGINT AS changed,
+       count(*) FILTER (final IS NOT NULL AND early IS NULL)::BIGINT AS late,
+       count(*) FILTER (final IS NULL AND early IS NOT NULL)::BIGINT AS false_alerts
+FROM waits w CROSS JOIN kinds k LEFT JOIN pairs p ON p.wait = w.wait AND p.kind = k.kind GROUP BY 1, 2
+""",
+)
+
+
 def missing_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered machines not listed, per account, site and ok or empty cycle."""
     f = Fleet(spark, data_dir)
@@ -156,6 +201,98 @@ def quiet_hours_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.quiet_hours_gate(rules(f), f.params)
 
 
+#: hourly alerts for sites that are staffed by day, with minimum hashrates of their own
+DAY_SHIFT = Params(
+    alert_minutes=60,
+    quiet_start_hour=22,
+    quiet_end_hour=8,
+    gated_kinds=(OFFLINE, LOW),
+    min_hashrates=("btc=100", "dash=1.5"),
+)
+
+
+def on_alert_period(params: Params) -> Column:
+    """Whether poll_ts is a whole number of alert periods after midnight UTC."""
+    of_day = F.pmod(micros("poll_ts"), F.lit(MICROS_PER_DAY))
+    return of_day % F.lit(params.alert_minutes * MICROS_PER_MINUTE) == 0
+
+
+def alerts_with_settings(spark: SparkSession, data_dir: str, settings: Params = DAY_SHIFT) -> DataFrame:
+    """Alerts under the caller's own period, minimum hashrates, quiet hours and gated kinds.
+
+    What is set on the session or the command line comes before ``settings``. With
+    ``settings=Params()`` and nothing set, the alerts are those of ``quiet_hours_gate``.
+    """
+    f = Fleet(spark, data_dir, session_params(spark, settings))
+    due = on_alert_period(f.params)
+    alerts = al.rule_set(f.states.where(due), f.registry, f.polls.where(due), f.params)
+    return al.quiet_hours_gate(alerts, f.params)
+
+
+#: minutes that a cycle might wait for its data before it raises alerts
+WAITS = (1, 5, 15, 60)
+
+
+def alert_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts would be false, changed or late if cycles alerted after each wait.
+
+    A reading counts for a wait if its first copy had arrived by then, and so does a fetch
+    attempt; both are compared with the alerts over all data. Each reading is counted for
+    all waits at once, so the samples are read and shuffled once.
+    """
+    f = Fleet(spark, data_dir)
+    waits = [*WAITS, None]
+
+    def by(wait: int | None, arrived: str) -> Column:
+        delay = micros(arrived) - micros("poll_ts")
+        return F.lit(True) if wait is None else delay <= F.lit(wait * MICROS_PER_MINUTE)
+
+    columns = ["account", "coin", "poll_ts", "worker", "hashrate", "received_ts"]
+    states = rd.with_state(f.site_readings(columns), f.thresholds, f.params)
+    counts = states.groupBy("account", "poll_ts", "site").agg(
+        *[F.count_if(by(w, "received_ts")).alias(f"live_{w}") for w in waits],
+        *[F.count_if(by(w, "received_ts") & (F.col("state") == k)).alias(f"{k}_{w}") for w in waits for k in (OFFLINE, LOW)],
+    )
+    answered = F.col("status").isin(cyc.OK, cyc.EMPTY)
+    cycles = f.polls.groupBy("account", "poll_ts").agg(
+        *[F.bool_or(answered & by(w, "fetched_ts")).alias(f"answered_{w}") for w in waits]
+    )
+    expected = cycles.where("answered_None").join(f.registry.select("account", "site", "registered_count"), "account")
+    both = counts.join(expected, ["account", "poll_ts", "site"], "full_outer")
+
+    def machines(kind: str, wait: int | None) -> Column:
+        if kind != al.MISSING:
+            return F.coalesce(f"{kind}_{wait}", F.lit(0))
+        short = F.col("registered_count") - F.coalesce(f"live_{wait}", F.lit(0))
+        return F.when(F.col(f"answered_{wait}") & (short > 0), short).otherwise(0)
+
+    pairs = [
+        F.struct(
+            F.lit(w).cast("long").alias("wait_minutes"),
+            F.lit(kind).alias("kind"),
+            machines(kind, w).cast("long").alias("early"),
+            machines(kind, None).cast("long").alias("final"),
+        )
+        for w in WAITS
+        for kind in (OFFLINE, LOW, al.MISSING)
+    ]
+    early, final = F.col("early"), F.col("final")
+    found = (
+        both.select(F.inline(F.array(*pairs)))
+        .groupBy("wait_minutes", "kind")
+        .agg(
+            F.count_if(final > 0).alias("final_alerts"),
+            F.count_if((final > 0) & (early == final)).alias("same"),
+            F.count_if((final > 0) & (early > 0) & (early != final)).alias("changed"),
+            F.count_if((final > 0) & (early == 0)).alias("late"),
+            F.count_if((final == 0) & (early > 0)).alias("false_alerts"),
+        )
+    )
+    rows = [(w, kind) for w in WAITS for kind in (OFFLINE, LOW, al.MISSING)]
+    every = spark.createDataFrame(rows, "wait_minutes long, kind string")
+    return every.join(found, ["wait_minutes", "kind"], "left").na.fill(0)
+
+
 OFFLINE_REPORT_SQL = with_ctes(
     READINGS,
     """
@@ -470,7 +607,7 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("offline_machines").cast("long").alias("offline_machines"),
         F.col("low_machines").cast("long").alias("low_machines"),
         F.col("missing_machines").cast("long").alias("missing_machines"),
-        F.format_string("%s at %s: %s", F.col("account"), F.col("poll_ts").cast("string"), F.col("_items")).alias(
+        F.format_string("%s at %s UTC: %s", F.col("account"), utc_minute_text("poll_ts"), F.col("_items")).alias(
             "summary"
         ),
     )

@@ -42,12 +42,16 @@ class Fleet:
 
     @property
     def thresholds(self) -> DataFrame:
-        return self.tables.thresholds
+        return rd.with_minimums(self.tables.thresholds, self.params.min_hashrates)
 
     @property
     def routes(self) -> DataFrame:
         return self.tables.routes
 
+    @property
+    def scans(self) -> DataFrame:
+        return self.tables.scans
+
     # registry ------------------------------------------------------------
     @cached_property
     def entries(self) -> DataFrame:

@@ -429,14 +429,18 @@ STATUS_CHART_SERIES_SQL = with_ctes(
 )
 
 
-def status_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of readings per state for each account (data behind the status charts)."""
-    s = Fleet(spark, data_dir).states
-    return s.groupBy("account", hour_start("poll_ts").alias("hour_start"), "state").agg(
+def hourly_states(states: DataFrame) -> DataFrame:
+    """account, hour_start, state, readings: readings per state and clock hour."""
+    return states.groupBy("account", hour_start("poll_ts").alias("hour_start"), "state").agg(
         F.count(F.lit(1)).alias("readings")
     )
 
 
+def status_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of readings per state for each account (data behind the status charts)."""
+    return hourly_states(Fleet(spark, data_dir).states)
+
+
 WORKER_UPTIME_DAILY_SQL = with_ctes(
     READINGS + "," + CYCLES,
     """

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigwatch.functions.details import is_detail
 from rigwatch.functions.sites import site_of
 from rigwatch.functions.timeparts import micros, shift_minutes
 from rigwatch.operators import cycles as cyc
@@ -314,12 +315,8 @@ DETAIL_SCHEMA = "fw STRING, temp_c ARRAY<INT>, fan_rpm ARRAY<INT>, log STRING"
 
 def detail_columns(detail) -> tuple:
     """(valid, parsed struct) of a sample's optional JSON detail."""
-    # the key listing alone accepts text after the object, single quotes and raw control characters
-    alone = F.concat(F.lit("["), detail, F.lit("]"))
-    strict = F.try_parse_json(alone).isNotNull() & F.coalesce(F.json_array_length(alone) == 1, F.lit(False))
-    valid = F.json_object_keys(detail).isNotNull() & strict
     parsed = F.from_json(detail, DETAIL_SCHEMA, {"mode": "PERMISSIVE"})
-    return valid, parsed
+    return is_detail(detail), parsed
 
 
 def detail_parse(spark: SparkSession, data_dir: str) -> DataFrame:

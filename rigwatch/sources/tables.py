@@ -1,12 +1,13 @@
 """Readers for the landed tables, always with a fixed schema (nothing inferred).
 
-The five landed tables are:
+The landed tables are:
 
 * ``registry_docs``   - raw registry YAML files as loaded.
 * ``pool_polls``      - one row per fetch attempt of an account.
 * ``worker_samples``  - workers listed by the pool in ok fetches (largest table).
 * ``coin_thresholds`` - minimum acceptable hashrate per coin.
 * ``alert_routes``    - where the alerts of an account go.
+* ``machine_scans``   - rounds through the racks, one row per machine scanned.
 
 Each is stored as ``<data_dir>/<name>.parquet`` (a file or a folder of files).
 """
@@ -74,12 +75,25 @@ ALERT_ROUTES = T.StructType(
     ]
 )
 
+MACHINE_SCANS = T.StructType(
+    [
+        T.StructField("scan_id", T.LongType()),
+        T.StructField("scanned_ts", T.TimestampType()),
+        T.StructField("serial", T.StringType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("worker", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("rated_hashrate", T.DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "registry_docs": REGISTRY_DOCS,
     "pool_polls": POOL_POLLS,
     "worker_samples": WORKER_SAMPLES,
     "coin_thresholds": COIN_THRESHOLDS,
     "alert_routes": ALERT_ROUTES,
+    "machine_scans": MACHINE_SCANS,
 }
 
 
@@ -134,6 +148,7 @@ class Tables:
             "samples": "worker_samples",
             "thresholds": "coin_thresholds",
             "routes": "alert_routes",
+            "scans": "machine_scans",
         }
         name = alias.get(item, item)
         if name not in SCHEMAS:

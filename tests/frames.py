@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["registry_docs", "pool_polls", "worker_samples", "coin_thresholds", "alert_routes"]
+TABLES = ["registry_docs", "pool_polls", "worker_samples", "coin_thresholds", "alert_routes", "machine_scans"]
 
 
 def duck(data_dir: str, extra: dict[str, pd.DataFrame] | None = None) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from rigwatch.plans import alerts as al
+from rigwatch.plans import machines as ma
 from rigwatch.plans import reconcile as rc
 from rigwatch.plans import routing as rt
 from tests import registry_reference as ref
@@ -27,6 +28,8 @@ CASES = [
     ("account_status_board", al.account_status_board, al.ACCOUNT_STATUS_BOARD_SQL, ["account"]),
     ("site_status_board", al.site_status_board, al.SITE_STATUS_BOARD_SQL, ["account", "site"]),
     ("alert_transitions", al.alert_transitions, al.ALERT_TRANSITIONS_SQL, ["account", "site", "kind", "poll_ts"]),
+    ("alert_wait_times", al.alert_wait_times, al.ALERT_WAIT_TIMES_SQL, ["wait_minutes", "kind"]),
+    ("registry_audit", ma.registry_audit, ma.REGISTRY_AUDIT_SQL, ["account", "site"]),
     ("registry_coverage", al.registry_coverage, al.REGISTRY_COVERAGE_SQL, ["account"]),
     ("channel_fanout", rt.channel_fanout, rt.CHANNEL_FANOUT_SQL, ["account", "poll_ts", "site", "kind", "channel", "address"]),
     ("alert_volume_daily", al.alert_volume_daily, al.ALERT_VOLUME_DAILY_SQL, ["day", "account", "kind"]),

@@ -9,8 +9,10 @@ import pytest
 
 from rigwatch.plans import alerts as al
 from rigwatch.plans import daily as dl
+from rigwatch.plans import faults as fa
 from rigwatch.plans import hashrate as hr
 from rigwatch.plans import loads as ld
+from rigwatch.plans import machines as ma
 from rigwatch.plans import polls as pl
 from rigwatch.plans import reconcile as rc
 from rigwatch.plans import routing as rt
@@ -69,6 +71,15 @@ CASES = [
     ("distinct_workers_approx", hr.distinct_workers_approx, hr.DISTINCT_WORKERS_SQL, ["day", "coin"]),
     ("offline_hour_profile", al.offline_hour_profile, al.OFFLINE_HOUR_PROFILE_SQL, ["account", "site", "hour_of_day"]),
     ("site_outages", al.site_outages, al.SITE_OUTAGES_SQL, ["account", "poll_ts", "site"]),
+    ("hashrate_loss_daily", ma.hashrate_loss_daily, ma.HASHRATE_LOSS_DAILY_SQL, ["day", "account"]),
+    ("machine_record", ma.machine_record, ma.MACHINE_RECORD_SQL, ["serial"]),
+    ("missing_machine_names", ma.missing_machine_names, ma.MISSING_MACHINE_NAMES_SQL, ["serial"]),
+    ("repair_worklist", ma.repair_worklist, ma.REPAIR_WORKLIST_SQL, ["account", "worker", "serial"]),
+    ("worker_moves", ma.worker_moves, ma.WORKER_MOVES_SQL, ["serial", "moved_ts"]),
+    ("monitoring_outages", pl.monitoring_outages, pl.MONITORING_OUTAGES_SQL, ["account", "start_ts"]),
+    ("machine_log_faults", fa.machine_log_faults, fa.MACHINE_LOG_FAULTS_SQL, ["account", "worker", "message"]),
+    ("firmware_health", fa.firmware_health, fa.FIRMWARE_HEALTH_SQL, ["coin", "fw"]),
+    ("outage_precursors", fa.outage_precursors, fa.OUTAGE_PRECURSORS_SQL, ["message"]),
     ("coin_threshold_gaps", sn.coin_threshold_gaps, sn.COIN_THRESHOLD_GAPS_SQL, ["coin"]),
 ]
 
