@@ -43,10 +43,13 @@ def of_days(rows: DataFrame, days: list[dt.date] | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("day").isin(days))
 
 
-def chart_series(f: Fleet, days: list[dt.date] | None) -> DataFrame:
-    """The hourly counts behind the charts, with their day."""
+def stored_series(f: Fleet, days: list[dt.date] | None) -> DataFrame:
+    """The hourly counts behind the charts, stored by day and account, and read back."""
+    path = table_path(f.spark, f.data_dir, "mail/series")
     states = f.states if days is None else f.states.where(utc_day("poll_ts").isin(days))
-    return hourly_states(states).withColumn("day", utc_day("hour_start"))
+    series = hourly_states(states).withColumn("day", utc_day("hour_start"))
+    store(series.withColumn("account_key", account_key()), path, days, ["account_key"])
+    return of_days(read_table(f.spark, path, series.schema), days)
 
 
 def draw_charts(series: DataFrame) -> DataFrame:
@@ -58,8 +61,9 @@ def draw_charts(series: DataFrame) -> DataFrame:
 
 
 def daily_status_charts(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None) -> DataFrame:
-    """Each account's status chart of each day (or of ``days``), stored as one file per chart."""
-    charts = draw_charts(chart_series(Fleet(spark, data_dir), days))
+    """Each account's status chart of each day (or of ``days``), stored as one file per chart
+    next to the counts it shows."""
+    charts = draw_charts(stored_series(Fleet(spark, data_dir), days))
     files = charts.select("day", account_key().alias("account_key"), "chart")
     store(files, table_path(spark, data_dir, "mail/charts"), days, ["account_key"], "text")
     return charts
@@ -102,8 +106,6 @@ def daily_report_mail(spark: SparkSession, data_dir: str, days: list[dt.date] |
     base = table_path(spark, data_dir, "mail")
     report = build_daily_report(f.states, f.params) if days is None else report_for_days(f.states, days, f.params)
     store(report.withColumn("account_key", account_key()), f"{base}/reports", days, ["account_key"])
-    series = chart_series(f, days)
-    store(series.withColumn("account_key", account_key()), f"{base}/series", days, ["account_key"])
     daily_status_charts(spark, data_dir, days)
 
     stored = of_days(read_table(spark, f"{base}/reports", DAILY_REPORT_SCHEMA), days)
