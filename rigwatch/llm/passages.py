@@ -1,10 +1,12 @@
 """Passages that repeat across documents, exactly or with small edits, by collinear chaining.
 
-1. Seeds are runs of SEED words. Of every WINDOW neighbouring runs the one with the
-   smallest hash is taken, so two texts that share SEED + WINDOW - 1 words in a row
-   always share a seed there.
+1. Seeds are runs of SEED words whose hash is among the lowest DENSITY of all hashes. Two
+   texts that share a run of words thus always agree on whether it is a seed, whatever
+   stands around it, so passages with edits keep enough seeds in common.
 2. All documents with a seed are matched with the smallest doc_id that holds it, so a
-   passage in n documents costs n matches and not n * n pairs.
+   passage in n documents costs n matches and not n * n pairs. That document may hold
+   only a part of the passage; pairs of shared seeds that lie SPAN words apart are
+   therefore matched in the same way, with the smallest doc_id that holds both.
 3. Matches of two documents are chained in the order of both texts. The best earlier
    match for each one, less the cost of the gap between them, comes from a Fenwick tree.
 4. Each chain is aligned word by word, over small insertions, deletions and
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.llm.groups import map_groups
@@ -30,35 +32,32 @@ from rigwatch.llm.tables import checkpointed, map_arrow, read
 from rigwatch.llm.words import Words, find_words, hashed, mix, text_chunks
 
 MIN_WORDS, IDENTITY = 50, 0.8
-SEED, WINDOW = 8, 16
+SEED, DENSITY = 6, 0.2
+#: words between two seeds that are matched as a pair: at least and at most
+SPAN = (36, 72)
+#: matches at equal distance in both texts are one piece up to this many words apart
+NEAR = 24
 #: cost of a skipped word, and the furthest that an alignment looks ahead to find its way again
-GAP_COST, LOOK_AHEAD, AGREE = 0.25, 32, 3
+GAP_COST, LOOK_AHEAD, AGREE = 0.05, 32, 3
 #: bytes of text beyond a chain's ends that are given to the alignment
-MARGIN = 2048
+MARGIN = 1024
 _PLACE = hashed(SEED, 9) | np.uint64(1)
-_INDEX_BITS = np.uint64(26)
+_SEED_BELOW = np.uint64(int(DENSITY * 2**64))
 
 
 def find_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, first word, hash) of the seeds of a chunk; of equal seeds of a text, the first."""
     n = len(words.hash) - SEED + 1
-    none = np.zeros(0, np.int64)
-    if n < WINDOW:
+    if n < 1:
+        none = np.zeros(0, np.int64)
         return none, none, none
     value = np.zeros(n, np.uint64)
     for k in range(SEED):
         value += words.hash[k : k + n] * _PLACE[k]
     mix(value)
-    mask = (np.uint64(1) << _INDEX_BITS) - np.uint64(1)
-    low = (value & ~mask) | np.arange(n, dtype=np.uint64)
-    reach = 1
-    while reach < WINDOW:
-        low = np.minimum(low[: len(low) - reach], low[reach:])
-        reach *= 2
     text = np.repeat(np.arange(len(words.counts)), words.counts)
-    last = np.arange(len(low)) + WINDOW + SEED - 2
-    long = words.counts[text[: len(low)]] >= MIN_WORDS
-    picked = np.unique((low & mask)[(text[: len(low)] == text[last]) & long]).astype(np.int64)
+    whole = (text[:n] == text[SEED - 1 :]) & (words.counts[text[:n]] >= MIN_WORDS)
+    picked = np.flatnonzero(whole & (value < _SEED_BELOW))
     owner = text[picked]
     order = np.lexsort((picked, value[picked], owner))
     new = np.ones(len(order), bool)
@@ -107,7 +106,7 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], int]]:
 
     Matches that follow each other at equal distance in both texts are joined to pieces first.
     """
-    apart = (np.diff(x) != np.diff(y)) | (np.diff(x) > SEED + WINDOW)
+    apart = (np.diff(x) != np.diff(y)) | (np.diff(x) > NEAR)
     first = np.concatenate([[0], np.flatnonzero(apart) + 1])
     last = np.append(first[1:] - 1, len(x) - 1)
     if len(first) == 1:
@@ -184,7 +183,13 @@ def follow(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]] | None
         if not len(u):
             break
         near = np.argmin(np.maximum(u, v) * 2 * LOOK_AHEAD + u + v)
-        i, j = i + int(u[near]), j + int(v[near])
+        u, v = int(u[near]), int(v[near])
+        if u == v:  # words were replaced: single ones in between may still agree
+            kept = np.flatnonzero(left[:u] == right[:u])
+            same += len(kept)
+            if runs is not None:
+                runs += [(i + int(k), j + int(k), 1) for k in kept]
+        i, j = i + u, j + v
     return i, j, same
 
 
@@ -244,17 +249,36 @@ def _align(table: pa.Table) -> dict | None:
     }
 
 
+def _matches(seeds: DataFrame) -> DataFrame:
+    """doc_id, other_id, place and other_place of seeds that an earlier document holds too."""
+    here = F.struct("doc_id", "place")
+
+    def with_first(rows: DataFrame, key: str) -> DataFrame:
+        same = Window.partitionBy(key)
+        found = rows.select("*", F.min(here).over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+        return found.where(F.col("first.doc_id") < F.col("last"))
+
+    shared = with_first(seeds, "seed").select("doc_id", "place", "seed", "first")
+    word = F.shiftright("place", 32)
+    ahead = Window.partitionBy("doc_id").orderBy("word").rangeBetween(*SPAN)
+    pairs = shared.withColumn("word", word).withColumn("far", F.first("seed").over(ahead)).where(F.col("far").isNotNull())
+    spans = with_first(
+        pairs.select("doc_id", "place", F.xxhash64("seed", "far").alias("span"), F.col("first.doc_id").alias("known")), "span"
+    )
+    found = shared.select("doc_id", "place", "first").union(
+        spans.where(F.col("first.doc_id") != F.col("known")).select("doc_id", "place", "first")
+    )
+    return found.where(F.col("doc_id") != F.col("first.doc_id")).select(
+        "doc_id", F.col("first.doc_id").alias("other_id"), "place", F.col("first.place").alias("other_place")
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, other_id (a smaller doc_id with the passage), first_word, n_words, other_first_word, identity."""
     docs = docs.select("doc_id", "text")
-    seeds = _seeds(docs)
-    owners = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("other_id"), F.max("doc_id").alias("_last"), F.min_by("place", "doc_id").alias("other_place")
-    )
-    owners = checkpointed(owners.where("other_id < _last").drop("_last"))
-    matches = seeds.join(owners, "seed").where("doc_id <> other_id").withColumn("pair", F.xxhash64("doc_id", "other_id"))
+    matches = _matches(_seeds(docs)).withColumn("pair", F.xxhash64("doc_id", "other_id"))
     chains = map_groups(
-        matches.drop("seed"), "pair", _chains,
+        matches, "pair", _chains,
         "doc_id long, other_id long, start long, other_start long, stop long, other_stop long, at long, other_at long",
     )
     pieces = checkpointed(chains.withColumn("chain", F.xxhash64("doc_id", "other_id", "start", "other_start")))
@@ -281,10 +305,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "chain", F.lit(2).alias("side"), "doc_id",
         F.shiftright("at", 32).alias("word"), F.shiftright("other_at", 32).alias("anchor"), F.lit(None).cast("binary").alias("region"),
     )
-    return map_groups(
+    found = map_groups(
         regions.union(later), "chain", _align,
         "doc_id long, other_id long, first_word long, n_words long, other_first_word long, identity double",
     )
+    # two chains of one passage lead to the same alignment
+    return found.dropDuplicates(["doc_id", "other_id", "first_word"])
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

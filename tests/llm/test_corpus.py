@@ -114,6 +114,32 @@ def test_all_passages_of_a_chain_are_found(spark):
     assert {(r.doc_id, r.first_word, r.n_words) for r in found} == want and len(found) == len(want)
 
 
+def test_most_edited_passages_are_found_end_to_end(spark):
+    draw, rows = random.Random(8), []
+    for i in range(300):
+        shared = prose(7000 + i, (60, 80, 120)[i % 3])
+        edited = list(shared)
+        for at in draw.sample(range(len(shared)), len(shared) // 5):  # one word in five is replaced
+            edited[at] = f"edit{draw.random()}"
+        for side, passage in enumerate((shared, edited)):
+            text = prose(8000 + 2 * i + side, 50) + passage + prose(9000 + 2 * i + side, 50)
+            rows.append((2 * i + side, " ".join(text)))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.other_id == r.doc_id - 1 and r.identity >= passages.IDENTITY for r in found)
+    assert len({r.doc_id for r in found}) >= 0.9 * 300
+
+
+def test_passage_is_found_though_earlier_documents_hold_its_halves(spark):
+    rows, want = [], set()
+    for i in range(0, 160, 4):
+        shared = prose(10000 + i, 80)
+        halves = (shared[:45], shared[35:], shared, shared)
+        rows += [(i + k, " ".join(prose(11000 + 4 * i + k, 40) + h + prose(20000 + 4 * i + k, 40))) for k, h in enumerate(halves)]
+        want.add((i + 3, i + 2))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(want & {(r.doc_id, r.other_id) for r in found}) >= 0.9 * len(want)
+
+
 def test_passage_with_edits_is_one_alignment():
     a = np.arange(100)
     b = np.concatenate([a[:30], [900], a[31:60], a[63:]])
