@@ -70,12 +70,29 @@ def test_digest_index_remembers_earlier_batches(spark, docs, tmp_path):
     assert index.deduplicate(docs.limit(0)).count() == 0
 
 
-def test_line_store_merges_full_levels(spark, tmp_path):
-    store = lines.LineStore(spark, str(tmp_path / "lines"), fanout=2)
+def test_line_store_counts_batches_once_and_merges_full_levels(spark, tmp_path):
+    draw, store, seen = random.Random(9), lines.LineStore(spark, str(tmp_path / "lines"), 4, fanout=2), {}
+    assert store.repeated().count() == 0
     for batch in range(5):
-        store.add(spark.createDataFrame([(batch, bytearray(b"same")), (batch, bytearray([batch]))], "doc_id long, line binary"))
-    assert [level for level, _ in store.runs()[1]] == [0, 2]
-    assert [(bytes(r.line), r.last_doc) for r in store.repeated().collect()] == [(b"same", 4)]
+        rows = [(10 * batch + doc, line) for doc in range(4) for line in draw.sample(range(12 + 3 * batch), 6)]
+        for doc, line in rows:
+            seen.setdefault(line, []).append(doc)
+        frame = spark.createDataFrame([(doc, bytearray([line])) for doc, line in rows], "doc_id long, line binary")
+        for _ in range(2):  # a batch that is run again changes nothing
+            store.add(frame, f"batch {batch}")
+        want = {line: max(docs) for line, docs in seen.items() if len(docs) >= lines.MIN_DOCUMENTS}
+        assert {r.line[0]: r.last_doc for r in store.repeated().collect()} == want
+    assert [run.level for run in store.contents().runs] == [0, 2]
+    stored = [r.line[0] for run in store.contents().runs for r in spark.read.parquet(f"{store.path}/{run.name}").collect()]
+    assert sorted(stored) == sorted(seen)  # every line is in one run
+
+
+def test_runs_are_joined_without_a_shuffle(spark, tmp_path):
+    store = lines.LineStore(spark, str(tmp_path / "lines"), 4)
+    store.add(spark.createDataFrame([(1, bytearray(b"a"))], "doc_id long, line binary"), "one")
+    run = store._run(store.contents().runs[0].name).hint("merge")
+    plan = run.join(run.select("line"), "line", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
 def test_near_duplicates_and_odd_rows(docs):
