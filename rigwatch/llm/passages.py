@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from rigwatch.llm.groups import map_groups
 from rigwatch.llm.tables import checkpointed, map_arrow, read
-from rigwatch.llm.words import Words, find_words, hashed, mix, text_chunks
+from rigwatch.llm.words import Words, find_words, hashed, mix, sliding, text_chunks
 
 MIN_WORDS, IDENTITY = 50, 0.8
-SEED, DENSITY = 6, 0.2
+SEED, DENSITY, WINDOW = 6, 0.2, 32
 #: words between two seeds that are matched as a pair: at least and at most
 SPAN = (36, 72)
 #: matches at equal distance in both texts are one piece up to this many words apart
@@ -57,7 +57,11 @@ def find_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mix(value)
     text = np.repeat(np.arange(len(words.counts)), words.counts)
     whole = (text[:n] == text[SEED - 1 :]) & (words.counts[text[:n]] >= MIN_WORDS)
-    picked = np.flatnonzero(whole & (value < _SEED_BELOW))
+    least = sliding(np.where(whole, value, np.iinfo(np.uint64).max), WINDOW, np.minimum)
+    last = np.minimum(np.arange(n) + WINDOW + SEED - 2, len(text) - 1)
+    least[(least < _SEED_BELOW) | (text[:n] != text[last]) | (np.arange(n) + WINDOW > n)] = 0
+    lowest = value == sliding(least[::-1], WINDOW, np.maximum)[::-1]
+    picked = np.flatnonzero(whole & ((value < _SEED_BELOW) | lowest))
     owner = text[picked]
     order = np.lexsort((picked, value[picked], owner))
     new = np.ones(len(order), bool)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.llm.tables import map_arrow, read
-from rigwatch.llm.words import hashed, mix, running_hash, span_hash, text_chunks
+from rigwatch.llm.words import hashed, mix, running_hash, sliding, span_hash, text_chunks
 
 LENGTH, SEED = 50, 16
 #: bytes of a string that may lie before its anchor
@@ -42,16 +42,6 @@ _LAST = (1 << 63) - 1
 _NONE = np.uint64(2**64 - 1)
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over values[i : i + width], cut off at the end."""
-    out, have = values.copy(), 1
-    while have < width:
-        step = min(have, width - have)
-        out[:-step] = pick(out[:-step], out[step:])
-        have += step
-    return out
-
-
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all texts whose boundaries are ``bounds``."""
     at = np.arange(len(data))
@@ -59,10 +49,10 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     whole = np.flatnonzero(at + SEED <= end)
     value = np.full(len(data), _NONE)
     value[whole] = mix(span_hash(running_hash(hashed(256, 7)[data]), whole, whole + SEED)) >> np.uint64(1)
-    least = _sliding(value, LEAD + 1, np.minimum)
+    least = sliding(value, LEAD + 1, np.minimum)
     least[at + LENGTH > end] = 0
     # an anchor is the least of some string that holds it
-    most = _sliding(least[::-1], LEAD + 1, np.maximum)[::-1]
+    most = sliding(least[::-1], LEAD + 1, np.maximum)[::-1]
     found = np.flatnonzero((value == most) & (most > 0))
     return found, value[found].astype(np.int64)
 

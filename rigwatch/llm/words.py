@@ -75,6 +75,16 @@ def span_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return (total[end] - total[start]) * _POWERS.down[start]
 
 
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over values[i : i + width], cut off at the end."""
+    out, have = values.copy(), 1
+    while have < width:
+        step = min(have, width - have)
+        out[:-step] = pick(out[:-step], out[step:])
+        have += step
+    return out
+
+
 @dataclass
 class Words:
     """Words of a chunk: byte ranges, hashes, and where each text's words begin."""

@@ -157,6 +157,15 @@ def test_passage_is_found_though_earlier_documents_hold_its_halves(spark):
     assert len(want & {(r.doc_id, r.other_id) for r in found}) >= 0.9 * len(want)
 
 
+def test_text_that_repeats_one_word_is_a_passage_too(spark):
+    rows = []
+    for i in range(60):
+        junk = [f"junk{i}"] * 70
+        rows += [(2 * i + side, " ".join(prose(40000 + 2 * i + side, 60) + junk)) for side in (0, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2 * i + 1, 2 * i) for i in range(60)}
+
+
 def test_passage_with_edits_is_one_alignment():
     a = np.arange(100)
     b = np.concatenate([a[:30], [900], a[31:60], a[63:]])
