@@ -36,8 +36,14 @@ PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: distinct words whose tokens a worker remembers before it starts afresh
+#: pairs of tokens that a worker remembers before it starts afresh
 _REMEMBERED = 200_000
+#: bytes of words and their tokens that it remembers, and the longest word among them
+_REMEMBERED_BYTES, _WORD_CHARS = 64 << 20, 64
+#: about what a remembered word takes besides its letters and tokens
+_ENTRY_BYTES = 200
+#: pieces beyond this size are encoded one by one; together with others they would hold those up
+_LONG_PIECE = 256
 _PART_BYTES = 1 << 20
 
 
@@ -247,15 +253,23 @@ class TextEncoder:
     """
 
     def __init__(self, pairs: BytePairs):
-        self.pieces, self.known = ManyPieces(pairs), {"": b""}
+        self.pieces, self.known, self.remembered = ManyPieces(pairs), {"": b""}, 0
         self.split, self.gap = regex.compile(PATTERN), re.compile(r" (?:\s|$)")
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the tokens of parts that are new."""
         matches = [self.split.findall(part) for part in parts]
         spelled = [match.encode() for found in matches for match in found]
+        long = {i: self.pieces.pairs.encode(piece) for i, piece in enumerate(spelled) if len(piece) > _LONG_PIECE}
+        for i in long:
+            spelled[i] = b""
         first = np.cumsum([0, *map(len, spelled)])
         ids, counts = self.pieces.encode(np.frombuffer(b"".join(spelled), np.uint8), first)
+        if long:
+            sizes = [len(found) for found in long.values()]
+            place = (np.cumsum(counts) - counts)[list(long)]
+            ids = np.insert(ids, np.repeat(place, sizes), np.concatenate(list(long.values())))
+            counts[list(long)] = sizes
         ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, matches)])] * 4
         coded = ids.tobytes()
         for part, lo, hi in zip(parts, ends.tolist(), ends[1:].tolist()):
@@ -269,12 +283,17 @@ class TextEncoder:
                 cut.append(self.split.findall(text))
             else:
                 cut.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        if len(self.known) >= _REMEMBERED:
-            self.known = {"": b""}
+        if self.remembered >= _REMEMBERED_BYTES:
+            self.known, self.remembered = {"": b""}, 0
         new = set().union(*cut).difference(self.known)
         if new:
             self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        coded = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        for part in new:  # text without spaces is one long word, and hardly comes again
+            if len(part) > _WORD_CHARS:
+                del self.known[part]
+        self.remembered += sum(_ENTRY_BYTES + 4 * len(part) for part in new if len(part) <= _WORD_CHARS)
+        return coded
 
 
 @functools.lru_cache(2)

@@ -16,13 +16,18 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.llm.tables import checkpointed, read, working_path
 from rigwatch.llm.text import without_white
 
 
+def text_digest() -> Column:
+    """What equal texts have in common: the SHA-256 of the text without white space."""
+    return F.sha2(without_white(F.coalesce("text", F.lit(""))), 256)
+
+
 class DigestIndex:
     """Digests seen so far, kept at ``path``; ``buckets`` must not change for a path."""
 
@@ -44,7 +49,7 @@ class DigestIndex:
         text = F.coalesce("text", F.lit(""))
         prints = checkpointed(
             docs.select(
-                "doc_id", F.sha2(without_white(text), 256).alias("digest"), F.char_length(text).alias("length")
+                "doc_id", text_digest().alias("digest"), F.char_length(text).alias("length")
             )
         )
         best = F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), F.col("doc_id")))

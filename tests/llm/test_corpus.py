@@ -228,6 +228,19 @@ def test_tokens_equal_tiktoken_and_decode_exactly(spark, docs):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_long_texts_without_spaces_are_encoded_and_not_remembered():
+    pairs, draw = bpe.vocabulary(bpe.default_ranks()), random.Random(5)
+    known = tiktoken.Encoding("own", pat_str=r"\p{L}+|[^\p{L}]+", mergeable_ranks=pairs.ranks, special_tokens={})
+    texts = ["".join(draw.choices("漢字仮名交文", k=900)) for _ in range(40)] + ["".join(draw.choices("abcdeiorst", k=20000)), "x" * 3000]
+    texts += ["a " + texts[0] + " b " + texts[1] + " c"]
+    encoder = bpe.TextEncoder(pairs)
+    coded = [np.frombuffer(c, np.int32).tolist() for c in encoder.encode(texts)]
+    assert coded[:-1] == [known.encode_ordinary(t) for t in texts[:-1]]
+    parts = ["a", " " + texts[0], " b", " " + texts[1], " c"]
+    assert coded[-1] == [i for p in parts for i in pairs.encode(p.encode())]
+    assert max(map(len, encoder.known)) <= 64 and encoder.remembered < 10_000
+
+
 def test_prefix_table_survives_appends_and_edits():
     pairs, draw = bpe.vocabulary(bpe.default_ranks()), random.Random(4)
     for _ in range(300):
@@ -253,6 +266,21 @@ def test_texts_are_kept_when_no_language_can_be_learned(spark, docs):
     assert {r.doc_id for r in kept.collect()} == set(range(1, 20)) - {4, 5, 6}
 
 
+def test_deduplication_stages_decide_per_row(spark):
+    base = prose(50, 200)
+    near_copy = " ".join(base[:100] + ["changed"] + base[101:])
+    rows = [(1, " ".join(base)), (2, " ".join(base)), (2, "other text"), (3, near_copy), (3, near_copy), (None, "no id"), (None, "nor here"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "k") for i, t in rows], "doc_id long, text string, digest string")
+    exact_kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    want = [(1, rows[0][1]), (2, "other text"), (3, near_copy), (4, None), (None, "no id"), (None, "nor here")]
+    as_text = lambda found: sorted(map(str, found))
+    assert as_text((r.doc_id, r.text) for r in exact_kept.collect()) == as_text(want) and exact_kept.columns == docs.columns
+    near_kept = corpus_pipeline.drop_near_copies(spark, exact_kept, "")
+    assert as_text((r.doc_id, r.text) for r in near_kept.collect()) == as_text(w for w in want if w[0] != 3)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
+        assert stage(spark, docs.withColumn("source", F.lit("s")).limit(0), "").count() == 0
+
+
 def test_toxicity_of_held_out_documents():
     def text(seed: int, bad: bool) -> str:
         words = prose(seed, 150)
