@@ -14,12 +14,6 @@ from rigwatch.llm import bpe, exact, langid, mixing, near
 from rigwatch.llm.tables import read, working_path
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``ids``; rows that repeat a doc_id count once."""
-    ids = ids.select(F.col("doc_id").alias("_kept"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold no text in any language (null, empty or without a letter)."""
     model = langid.learn(docs)
@@ -31,13 +25,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text, white space aside."""
-    return _only(docs, exact.new_index(spark).deduplicate(docs).where("kept"))
+    """Keep one document of each text, white space aside.
+
+    A row is known by its doc_id and its text, so different texts that share a doc_id, or
+    lack one, each stay.
+    """
+    key = lambda digest: F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), digest))
+    kept = exact.new_index(spark).deduplicate(docs).where("kept").select(key(F.col("digest")).alias("_key"))
+    return docs.withColumn("_key", key(exact.text_digest())).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicates."""
-    return _only(docs, near.near_duplicates(docs).where("doc_id = component_id"))
+    """Drop every document but the smallest doc_id of each group of near-duplicates."""
+    copies = near.near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
