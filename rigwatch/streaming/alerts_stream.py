@@ -4,11 +4,11 @@ Both landed tables are read as one stream (their rows tagged by source). Each
 micro-batch:
 
 1. lands its poll attempts and samples as one events table, partitioned by
-   source, UTC day and batch id and sorted by cycle inside each file (a
+   UTC day and batch id and sorted by cycle inside each file (a
    replayed batch overwrites its own partitions);
 2. lists the cycles (account, poll_ts) it touched;
 3. recomputes the alerts of exactly those cycles from everything landed for
-   them so far (day partitions are pruned and row groups skipped by cycle),
+   them so far (only their days are listed, and row groups skipped by cycle),
    with the registry and thresholds as they are now;
 4. appends the gated alerts and their routed outbox messages as a new
    version of those cycles, with one marker row per recomputed cycle.
@@ -54,33 +54,24 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("site", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("machines", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-CYCLE_SCHEMA = T.StructType(
-    [
-        T.StructField("account", T.StringType()),
-        T.StructField("poll_ts", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
+CYCLE_SCHEMA = T.StructType([f for f in ALERT_SCHEMA.fields if f.name in CYCLE_KEY])
 LANDED_EVENTS = T.StructType(
-    [f for f in EVENT_SCHEMA.fields if f.name != "src"]
+    EVENT_SCHEMA.fields
     + [
         T.StructField("cycle", T.LongType()),
-        T.StructField("src", T.StringType()),
         T.StructField("day", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 OUTBOX_SCHEMA = T.StructType(
-    ALERT_SCHEMA.fields[:5]
+    ALERT_SCHEMA.fields
     + [
         T.StructField("channel", T.StringType()),
         T.StructField("address", T.StringType()),
         T.StructField("subject", T.StringType()),
         T.StructField("contents", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -106,7 +97,7 @@ class AlertJob:
 
     def __init__(self, spark: SparkSession, base: str, data_dir: str, params: Params | None = None):
         self.spark = spark
-        self.store = VersionedStore(spark, base)
+        self.store = VersionedStore(spark, base, CYCLE_SCHEMA, {"alerts": ALERT_SCHEMA, "outbox": OUTBOX_SCHEMA})
         self.data_dir = data_dir
         self.params = params or session_params(spark)
 
@@ -119,13 +110,11 @@ class AlertJob:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.withColumn("cycle", micros("poll_ts")).withColumn("day", utc_day("poll_ts"))
-        self.store.land("landed_events", events, batch_id, ["src", "day"], ["cycle", "account"])
+        self.store.land("landed_events", events, batch_id, ["cycle", "account"])
         touched = events.select(*CYCLE_KEY, "cycle", "day").distinct()
         # the distinct cycle times of one micro-batch: a few per trigger, a few
         # hundred when days-late rows arrive - a bounded list used for pruning
         spans = touched.select("cycle", "day").distinct().collect()
-        if not spans:
-            return
         keys = touched.select(*CYCLE_KEY)
         cycle_events = self.with_earlier(events.drop("day"), spans, keys, batch_id)
         hist_polls = cycle_events.where(F.col("src") == "poll").select(*POLL_COLUMNS)
@@ -133,32 +122,28 @@ class AlertJob:
         now = Fleet(self.spark, self.data_dir, self.params)
         states = rd.worker_states(hist_samples, now.thresholds, self.params)
         alerts = al.quiet_hours_gate(al.rule_set(states, now.registry, hist_polls, self.params), self.params)
-        alerts = alerts.select(*[f.name for f in ALERT_SCHEMA.fields if f.name != "batch_id"])
-        self.store.write_version("alerts", alerts, keys, batch_id, keys_name="cycles")
-        written = self.store.read("alerts_rows", ALERT_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
-        routed = rt.message_columns(rt.fanout(written, now.routes))
-        cols = [f.name for f in OUTBOX_SCHEMA.fields if f.name != "batch_id"]
-        self.store.write_version("outbox", routed.select(*cols), None, batch_id)
+        written = self.store.write("alerts", alerts, batch_id)
+        self.store.write("outbox", rt.message_columns(rt.fanout(written, now.routes)), batch_id)
+        self.store.publish(keys, batch_id)
 
     def with_earlier(self, current: DataFrame, spans, keys: DataFrame, batch_id: int) -> DataFrame:
         """This batch's events of the touched cycles plus those landed by earlier
-        batches (day partitions pruned, row groups skipped by cycle). The first
+        batches (only the touched days are listed, row groups skipped by cycle). The first
         batch has no earlier batch to read."""
-        stored = self.store.read("landed_events", LANDED_EVENTS) if batch_id > 0 else None
+        stored = self.store.landed("landed_events", LANDED_EVENTS, [r["day"] for r in spans]) if batch_id > 0 else None
         if stored is None:
             return current
-        days = sorted({r["day"] for r in spans})
-        cycles = sorted({r["cycle"] for r in spans})
+        cycles = sorted({r["cycle"] for r in spans if r["cycle"] is not None})
         earlier = stored.where(
-            F.col("day").isin(days) & F.col("cycle").isin(cycles) & (F.col("batch_id") < batch_id)
+            F.col("cycle").isin(cycles) & (F.col("batch_id") < batch_id)
         ).join(keys, on=CYCLE_KEY, how="left_semi")
         return current.unionByName(earlier.select(*current.columns))
 
     def alerts(self) -> DataFrame:
-        return self.store.current("alerts", CYCLE_KEY, ALERT_SCHEMA, CYCLE_SCHEMA, keys_name="cycles")
+        return self.store.current("alerts")
 
     def outbox(self) -> DataFrame:
-        return self.store.current("outbox", CYCLE_KEY, OUTBOX_SCHEMA, CYCLE_SCHEMA, keys_name="cycles")
+        return self.store.current("outbox")
 
 
 STREAM_NAME = f"stream_alerts_v{STATE_LAYOUT}"

@@ -41,16 +41,9 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("site", T.StringType()),
         T.StructField("offline_workers", T.LongType()),
         T.StructField("workers", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-KEY_SCHEMA = T.StructType(
-    [
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("account", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
+KEY_SCHEMA = T.StructType([f for f in REPORT_SCHEMA.fields if f.name in HOUR_KEY])
 
 
 def hour_of(ts: str) -> F.Column:
@@ -59,7 +52,7 @@ def hour_of(ts: str) -> F.Column:
 
 class OfflineReportJob:
     def __init__(self, spark: SparkSession, base: str, params: Params | None = None):
-        self.store = VersionedStore(spark, base)
+        self.store = VersionedStore(spark, base, KEY_SCHEMA, {"report": REPORT_SCHEMA})
         self.params = params or session_params(spark)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,30 +64,26 @@ class OfflineReportJob:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SAMPLE_COLUMNS).withColumn("hour", hour_of("poll_ts")).withColumn("day", utc_day("poll_ts"))
-        self.store.land("landed_samples", rows, batch_id, ["day"], ["hour", "account"])
+        self.store.land("landed_samples", rows, batch_id, ["hour", "account"])
         # distinct hours of one micro-batch: a bounded list used for pruning
         spans = rows.select("hour", "day").distinct().collect()
-        if not spans:
-            return
         touched = rows.select(F.timestamp_micros("hour").alias("hour_start"), "account").distinct()
         hist = rows.drop("day")
-        stored = self.store.read("landed_samples", LANDED) if batch_id > 0 else None
+        stored = self.store.landed("landed_samples", LANDED, [r["day"] for r in spans]) if batch_id > 0 else None
         if stored is not None:
-            days = sorted({r["day"] for r in spans})
-            hours = sorted({r["hour"] for r in spans})
-            earlier = stored.where(
-                F.col("day").isin(days) & F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)
-            )
+            hours = sorted({r["hour"] for r in spans if r["hour"] is not None})
+            earlier = stored.where(F.col("hour").isin(hours) & (F.col("batch_id") < batch_id))
             hist = hist.unionByName(earlier.select(*hist.columns))
         hist = hist.withColumn("hour_start", F.timestamp_micros("hour")).join(touched, on=HOUR_KEY, how="left_semi")
         readings = rd.with_site(rd.readings(hist, ["account", "poll_ts", "worker", "hashrate"]))
         report = offline_hours(readings)
         quiet = in_hours(utc_hour(F.col("hour_start")), self.params.quiet_start_hour, self.params.quiet_end_hour)
         report = report.where(~quiet)
-        self.store.write_version("report", report, touched, batch_id)
+        self.store.write("report", report, batch_id)
+        self.store.publish(touched, batch_id)
 
     def report(self) -> DataFrame:
-        return self.store.current("report", HOUR_KEY, REPORT_SCHEMA, KEY_SCHEMA)
+        return self.store.current("report")
 
 
 def hourly_offline_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,

@@ -66,18 +66,18 @@ class SampleLandingJob:
             return
         # the distinct days of one micro-batch: a bounded list used for partition pruning
         days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        known = self.store.read("history", HISTORY_SCHEMA) if batch_id > 0 else None
+        known = self.store.landed("history", HISTORY_SCHEMA, days) if batch_id > 0 else None
         if known is not None:
             horizon = micros(F.lit(bounds["lo"])) - F.lit(self.horizon_us)
             known = known.where(
-                F.col("day").isin(days) & (F.col("batch_id") < batch_id) & (micros("received_ts") >= horizon)
+                (F.col("batch_id") < batch_id) & (micros("received_ts") >= horizon)
             ).select(*[F.col(k).alias(f"_{k}") for k in KEY], F.struct("received_ts", "sample_id").alias("_copy"))
             same = [F.col(k) == F.col(f"_{k}") for k in KEY]
             fresh = fresh.join(known, [*same, F.col("_copy") <= F.struct("received_ts", "sample_id")], "left_anti")
-        self.store.land("history", fresh, batch_id, ["day"])
+        self.store.land("history", fresh, batch_id)
 
     def history(self) -> DataFrame:
-        h = self.store.read("history", HISTORY_SCHEMA)
+        h = self.store.landed("history", HISTORY_SCHEMA)
         if h is None:
             return self.store.spark.createDataFrame([], HISTORY_SCHEMA).drop("batch_id")
         return rd.first_received(h.drop("batch_id"), KEY)

@@ -14,6 +14,7 @@ import tempfile
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rigwatch.plans import alerts as al
 from rigwatch.plans import loads as ld
@@ -21,6 +22,7 @@ from rigwatch.plans import routing as rt
 from rigwatch.sources.tables import SCHEMAS, load
 from rigwatch.streaming import alerts_stream, offline_stream, sample_stream
 from rigwatch.streaming.alerts_stream import EVENT_SCHEMA, POLL_COLUMNS, SAMPLE_COLUMNS, AlertJob
+from rigwatch.streaming.versioned import VersionedStore
 from tests.frames import assert_same
 
 STATIC = ["registry_docs", "coin_thresholds", "alert_routes"]
@@ -154,3 +156,38 @@ def test_copies_received_together_keep_the_smaller_id_across_batches(spark, tmp_
     for batch_id, sample_id in enumerate([9, 3, 5]):
         job.handle(sample(sample_id), batch_id)
     assert [r.sample_id for r in job.history().collect()] == [3]
+
+
+def test_merged_runs_keep_the_newest_version_of_every_key(spark, tmp_path):
+    """The versions here are made up for the test: batch n gives keys n % 3 and 9 new values."""
+    key, value = T.StructType().add("k", "long"), T.StructType().add("k", "long").add("v", "long")
+    store = VersionedStore(spark, str(tmp_path / "state"), key, {"values": value}, runs=2)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(batch_id % 3, batch_id), (batch_id % 3, -batch_id), (9, batch_id)]
+        if batch_id == 5:
+            rows = rows[:2]  # key 9 is recomputed, and has no rows any more
+        for _ in range(1 + (batch_id == 3)):  # batch 3 is delivered again after its runs were merged
+            store.write("values", spark.createDataFrame(rows, value), batch_id)
+            store.publish(spark.createDataFrame([(batch_id % 3,), (9,)], key), batch_id)
+        expected |= {batch_id % 3: [], 9: []}
+        for k, v in rows:
+            expected[k].append(v)
+        got = sorted((r.k, r.v) for r in store.current("values").collect())
+        assert got == sorted((k, v) for k, found in expected.items() for v in found)
+    assert [p.split("/values/")[1] for p in store.run_paths("values")] == ["level-2/run-0", "level-1/run-2", "level-0/run-6"]
+    merged = spark.read.parquet(store.run_paths("values")[0])
+    assert {(r.k, r.batch_id) for r in merged.collect()} == {(0, 3), (1, 1), (2, 2), (9, 3)}
+
+
+def test_micro_batches_list_only_the_days_they_touch(spark, tmp_path):
+    """The rows here are made up for the test."""
+    store = VersionedStore(spark, str(tmp_path / "state"))
+    schema = T.StructType().add("v", "long").add("day", "date").add("batch_id", "long")
+    days = [dt.date(2024, 5, d) for d in (1, 2, 3)]
+    assert store.landed("rows", schema, days) is None
+    for batch_id, day in enumerate(days):
+        store.land("rows", spark.createDataFrame([(batch_id, day), (batch_id + 10, days[0])], "v long, day date"), batch_id)
+    some = store.landed("rows", schema, [days[1], None, dt.date(2024, 6, 1)])
+    assert len(some.inputFiles()) == 1 and [tuple(r) for r in some.collect()] == [(1, days[1], 1)]
+    assert store.landed("rows", schema).count() == 6
