@@ -2,7 +2,7 @@
 
 A document is the set of its distinct five-word shingles (A-Z lower-cased; a shorter
 text is one shingle of all its words). Documents are linked when their sets have a
-Jaccard similarity of at least THRESHOLD percent, and linked documents form
+Jaccard similarity of at least ``threshold`` percent, and linked documents form
 components. The steps:
 
 1. One pass over the texts gives each document its set size, a digest of its set and
@@ -25,6 +25,7 @@ read; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,12 @@ from rigwatch.llm.tables import checkpointed, map_arrow, read
 from rigwatch.llm.words import Words, find_words, hashed, mix, text_chunks
 
 SHINGLE = 5
-THRESHOLD = 85  # percent
-BANDS, BAND_ROWS = 20, 6
-REGISTERS = BANDS * BAND_ROWS
+THRESHOLD = 80  # percent
+#: what ``near_duplicate_documents`` removes: texts closer than most rewrites are
+STRICT_THRESHOLD = 85
+REGISTERS = 120
+#: chance that no band of a pair at the threshold agrees
+MISSED = 1e-4
 SKETCH_BASE, SKETCH_RATE = 1.001, 20.0
 #: a pair is implausible if no similarity from the threshold up has a log-likelihood this close to the best
 IMPLAUSIBLE = 10.0
@@ -91,7 +95,15 @@ def sketches(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def plausible(sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+def band_rows(threshold: int) -> int:
+    """The most registers a band may have for pairs at the threshold to be missed as rarely as MISSED."""
+    fits = [r for r in range(1, REGISTERS + 1) if REGISTERS % r == 0 and (1 - (threshold / 100) ** r) ** (REGISTERS // r) <= MISSED]
+    return max(fits, default=1)
+
+
+def plausible(
+    sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_size: np.ndarray, threshold: int
+) -> np.ndarray:
     """Which pairs of sets may reach the threshold, by the likelihood of their registers.
 
     Given the Jaccard similarity j and the sizes, a register of one set is larger than,
@@ -117,12 +129,12 @@ def plausible(sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_siz
         return more * np.log(p) + less * np.log(q) + same * np.log(np.maximum(1 - p - q, 1e-12))
 
     # best over all similarities, and over those from the threshold up
-    reached = best = likelihood(np.minimum(limit, THRESHOLD / 100))
+    reached = best = likelihood(np.minimum(limit, threshold / 100))
     for j in np.linspace(0.1, 0.999, 12):
         value = likelihood(limit * j)
         best = np.maximum(best, value)
-        reached = np.where(limit * j * 100 >= THRESHOLD, np.maximum(reached, value), reached)
-    return (limit * 100 >= THRESHOLD) & (reached >= best - IMPLAUSIBLE)
+        reached = np.where(limit * j * 100 >= threshold, np.maximum(reached, value), reached)
+    return (limit * 100 >= threshold) & (reached >= best - IMPLAUSIBLE)
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -152,25 +164,25 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(table: pa.Table) -> dict | None:
+def _candidates(table: pa.Table, threshold: int) -> dict | None:
     """Links that span the plausible pairs of one bucket (or of two of its blocks)."""
     ids, size = table.column("rep").to_numpy(), table.column("n_shingles").to_numpy()
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
     linked = np.zeros((len(ids), len(ids)), bool)
     for lo in range(0, len(ids), 128):
-        linked[lo : lo + 128] = plausible(sketch[lo : lo + 128], size[lo : lo + 128], sketch, size)
+        linked[lo : lo + 128] = plausible(sketch[lo : lo + 128], size[lo : lo + 128], sketch, size, threshold)
     np.fill_diagonal(linked, False)
     a, b = spanning_links(linked, ids)
     return {"a": a, "b": b} if len(a) else None
 
 
-def _confirmed(table: pa.Table) -> dict | None:
+def _confirmed(table: pa.Table, threshold: int) -> dict | None:
     """Links that span the pairs of one cell whose full sets reach the threshold."""
     ids, size = table.column("rep").to_numpy(), table.column("n_shingles").to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
     if len(ids) == 2:
         shared = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
-        if 100 * shared < THRESHOLD * (size[0] + size[1] - shared):
+        if 100 * shared < threshold * (size[0] + size[1] - shared):
             return None
         return {"a": ids.max(keepdims=True), "b": ids.min(keepdims=True)}
     # a column per shingle that two sets or more hold; row products count what they share
@@ -186,7 +198,7 @@ def _confirmed(table: pa.Table) -> dict | None:
         has = np.zeros((len(ids), _COLUMNS), np.float32)
         has[row[part], column[part] - lo] = 1
         shared += has @ has.T
-    linked = 100.0 * shared >= THRESHOLD * (size[:, None] + size[None, :] - shared.astype(np.float64))
+    linked = 100.0 * shared >= threshold * (size[:, None] + size[None, :] - shared.astype(np.float64))
     np.fill_diagonal(linked, False)
     a, b = spanning_links(linked, ids)
     return {"a": a, "b": b} if len(a) else None
@@ -221,7 +233,7 @@ def _sets_by_cell(docs: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id linked, itself included)."""
     prints = checkpointed(sketch_documents(docs))
     classes = prints.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -229,8 +241,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reps = checkpointed(
         classes.join(prints.select(F.col("doc_id").alias("rep"), "sketch").dropDuplicates(["rep"]), "rep")
     )
-    width = 2 * BAND_ROWS
-    keys = [F.xxhash64(F.lit(b), F.substring("sketch", 1 + b * width, width)) for b in range(BANDS)]
+    rows = band_rows(threshold)
+    width = 2 * rows
+    keys = [F.xxhash64(F.lit(b), F.substring("sketch", 1 + b * width, width)) for b in range(REGISTERS // rows)]
     banded = reps.select("rep", F.explode(F.array(*keys)).alias("bucket"))
     # bands in which the same documents meet are one bucket
     mark = F.sum(F.shiftright(F.xxhash64("rep"), 24)).alias("mark")
@@ -245,11 +258,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     meeting = checkpointed(banded.join(buckets, "bucket"))
     cells = block_pairs(meeting, "bucket", "rep", F.col("members")).select("cell", "rep")
     cells = cells.join(reps.select("rep", "n_shingles", "sketch"), "rep")
-    groups = checkpointed(connected_components(map_groups(cells, "cell", _candidates, "a long, b long"), "a", "b"))
+    likely = map_groups(cells, "cell", partial(_candidates, threshold=threshold), "a long, b long")
+    groups = checkpointed(connected_components(likely, "a", "b"))
     sizes = checkpointed(groups.groupBy("component").agg(F.count("*").alias("members")))
     cells = block_pairs(groups.join(sizes, "component"), "component", "node", F.col("members"))
     cells = cells.groupBy(F.col("node").alias("rep")).agg(F.collect_list("cell").alias("cells"))
-    links = map_groups(_sets_by_cell(docs, cells), "cell", _confirmed, "a long, b long")
+    links = map_groups(_sets_by_cell(docs, cells), "cell", partial(_confirmed, threshold=threshold), "a long, b long")
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "rep")
     component = F.coalesce("component", "rep").alias("component_id")
     named = checkpointed(classes.join(linked, "rep", "left").select("set_a", "set_b", "n_shingles", component))
@@ -260,5 +274,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document; its smallest doc_id is kept."""
-    found = near_duplicates(read(spark, data_dir, "documents"))
+    found = near_duplicates(read(spark, data_dir, "documents"), STRICT_THRESHOLD)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

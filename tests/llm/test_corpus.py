@@ -112,6 +112,32 @@ def test_long_texts_that_differ_in_one_word_are_linked(spark):
     assert [got[i].component_id for i in range(80)] == [i - i % 2 for i in range(80)]
 
 
+@pytest.mark.parametrize("threshold", [near.THRESHOLD, near.STRICT_THRESHOLD])
+def test_components_near_the_threshold_equal_brute_force(spark, threshold):
+    draw, texts = random.Random(12), {}
+    for i in range(0, 600, 3):
+        words = prose(50000 + i, draw.randint(60, 300))
+        for k in range(3):  # up to one word in forty is replaced: similarities from 0.6 to 1
+            copy = list(words)
+            for at in draw.sample(range(len(copy)), draw.randint(0, len(copy) // 40)):
+                copy[at] = f"edit{draw.random()}"
+            texts[i + k] = copy
+    sets = {i: {tuple(t[k : k + 5]) for k in range(len(t) - 4)} for i, t in texts.items()}
+    component, close = {i: i for i in texts}, 0
+    for i in sorted(texts):
+        for j in range(i - i % 3, i):
+            shared, union = len(sets[i] & sets[j]), len(sets[i] | sets[j])
+            close += abs(100 * shared / union - threshold) < 5
+            if 100 * shared >= threshold * union:
+                low, high = sorted((component[i], component[j]))
+                component = {d: low if c == high else c for d, c in component.items()}
+    assert close > 50
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    got = by_id(near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), threshold))
+    assert {i: row.component_id for i, row in got.items()} == component
+    assert all(row.n_shingles == len(sets[i]) for i, row in got.items())
+
+
 def test_shared_passage_is_found_and_clean_text_is_not(docs):
     got = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     found = got[8, 7]
@@ -180,12 +206,32 @@ def test_sources_reach_their_targets(docs):
     assert mixing.mixed_sizes(docs.limit(0)).count() == 0
 
 
+def test_targets_equal_repeated_resharing(spark):
+    sizes = {"a": 1000, "b": 10, "c": 500, "d": 40, "é": 3000, None: 7}
+    weights = dict(zip(sizes, [1, 2, 3, 1, 2, 3]))
+    want, left, todo = {}, float(sum(sizes.values())), set(sizes)
+    while todo:  # fill up every source whose share is too large, and share the rest again
+        level = left / sum(weights[s] for s in todo)
+        full = {s for s in todo if weights[s] * level > 3 * sizes[s]}
+        want |= {s: 3.0 * sizes[s] if s in full else weights[s] * level for s in full or todo}
+        left, todo = left - sum(3 * sizes[s] for s in full), todo - full if full else set()
+    rows = [(i, " ".join(["w"] * (n // 2 if half else n - n // 2)), s) for i, (s, n) in enumerate(sizes.items()) for half in (0, 1)]
+    got = mixing.mixed_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    names = list(sizes)
+    assert len(got) == len(rows) and all(r.target == pytest.approx(want[names[r.doc_id]]) for r in got)
+    for i, name in enumerate(names):
+        assert abs(sum(r.taken for r in got if r.doc_id == i) - want[name]) <= 1
+
+
 def test_shards_fit_their_limit(docs):
     rows = shards.assign_shards(docs, limit=3000).toPandas()
     sizes = rows.groupby("shard").bytes.agg(["sum", "count"])
     assert len(rows) == docs.count() and ((sizes["sum"] <= 3000) | (sizes["count"] == 1)).all()
     names = list(sizes.index)
     assert not any(a != b and b.startswith(a) for a in names for b in names)
+    for name in filter(None, names):  # only what was too large has been split
+        assert rows.bytes[rows["shard"].str.startswith(name[:-1])].sum() > 3000
+    assert shards.assign_shards(docs.limit(0)).count() == 0
 
 
 def test_vectors_link_by_cosine(spark):
@@ -214,6 +260,21 @@ def test_groups_beyond_full_neighbour_lists_are_linked(spark):
     assert [(got[i].n_links, got[i].component_id) for i in range(30)] == [(29, 0)] * 30
 
 
+def test_search_goes_on_with_longer_lists_when_the_audit_fails(spark, monkeypatch):
+    draw, audits, measure = np.random.default_rng(2), [], neighbours.audit
+    x = np.repeat(draw.normal(size=(500, 12)), 2, axis=0)
+    x[1::2] += draw.normal(size=(500, 12)) * 0.25
+    monkeypatch.setattr(neighbours, "NEIGHBOURS", 1)
+    # the first audit counts as failed
+    monkeypatch.setattr(neighbours, "audit", lambda *given: audits.append(measure(*given)) or audits[-1] * (len(audits) > 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = by_id(neighbours.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert len(audits) >= 2 and audits[-1] >= neighbours.RECALL
+    assert sum(got[i].n_links for i in range(1000)) >= 0.98 * links.sum() > 0
+
+
 def test_tokens_equal_tiktoken_and_decode_exactly(spark, docs):
     ranks = bpe.default_ranks()
     pairs = bpe.vocabulary(ranks)
