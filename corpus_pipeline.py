@@ -36,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every document but the smallest doc_id of each group of near-duplicates."""
+    """Drop every document but the smallest doc_id of each group of near-duplicates (a similarity of 80% or more)."""
     copies = near.near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
