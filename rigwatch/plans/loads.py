@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from rigwatch.operators import readings as rd
 from rigwatch.plans.context import Fleet
 from rigwatch.plans.snapshots import detail_columns
 from rigwatch.session import table_path
-from rigwatch.sinks.tables import read_table, replace_partitions_from, replace_table, table_exists
+from rigwatch.sinks.tables import read_table, replace_partitions, replace_table, table_exists
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -38,10 +38,26 @@ HISTORY_SCHEMA = T.StructType(
 
 HISTORY_KEY = ["account", "poll_ts", "worker"]
 
+#: tasks, and so files, that the readings of one day are spread over at most
+SLICES = 64
+#: readings that a merge writes with one task
+TASK_ROWS = 500_000
+
+
+def by_day(rows: DataFrame) -> DataFrame:
+    """Bring all copies of a reading together, and a day into few tasks, in one shuffle.
+
+    Adds ``slice``; windows over it, ``day`` and the key need no further shuffle,
+    nor does a write partitioned by day.
+    """
+    machine = F.pmod(F.xxhash64("account", "worker"), F.lit(SLICES))
+    return rows.withColumn("slice", machine).repartition("day", "slice")
+
 
 def history_rows(samples: DataFrame) -> DataFrame:
-    """Deduplicated readings with the history columns and their ``day``."""
-    return rd.readings(samples).withColumn("day", utc_day("poll_ts"))
+    """Deduplicated readings with the history columns and their ``day``, clustered by day."""
+    named = samples.where(F.col("worker").isNotNull()).select(*rd.HISTORY_COLUMNS, utc_day("poll_ts").alias("day"))
+    return rd.first_received(by_day(named), ["day", "slice", *HISTORY_KEY]).drop("slice")
 
 
 SAMPLE_LOAD_SQL = """
@@ -61,7 +77,7 @@ def sample_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     f = Fleet(spark, data_dir)
     path = table_path(spark, data_dir, "reading_history")
-    replace_table(history_rows(f.samples), path, ["day"])
+    replace_table(history_rows(f.samples), path, ["day"], cluster=False)
     quarantine = f.samples.where(F.col("worker").isNull()).withColumn("reason", F.lit("null_worker"))
     replace_table(quarantine, table_path(spark, data_dir, "sample_quarantine"))
     stored = read_table(spark, path, HISTORY_SCHEMA)
@@ -86,40 +102,47 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     smaller sample_id) wins. Only day partitions that gain or change a row are
     rewritten; merging the same batch again finds nothing to change.
     """
-    incoming = rd.first_received(
-        batch.where(F.col("worker").isNotNull()).select(*rd.HISTORY_COLUMNS), HISTORY_KEY
-    ).withColumn("day", utc_day("poll_ts"))
     if not table_exists(spark, path):
-        replace_table(incoming, path, ["day"])
+        replace_table(history_rows(batch), path, ["day"], cluster=False)
         return
+    columns = HISTORY_SCHEMA.fieldNames()
+    incoming = batch.where(F.col("worker").isNotNull()).withColumn("day", utc_day("poll_ts")).select(*columns)
     stored = read_table(spark, path, HISTORY_SCHEMA)
-    days = incoming.select("day").distinct()
-    current = stored.join(F.broadcast(days), on="day", how="left_semi")
-    cur = current.select(*HISTORY_KEY, F.col("received_ts").alias("_rx"), F.col("sample_id").alias("_sid"))
+    current = of_days(stored, incoming.select("day").distinct())
+    # stored copies take part with what orders them only; of equal copies the stored one stays
+    known = current.select("day", *HISTORY_KEY, "received_ts", "sample_id", F.lit(True).alias("known"))
+    copies = by_day(incoming.withColumn("known", F.lit(False)).unionByName(known, allowMissingColumns=True))
+    same = Window.partitionBy("day", "slice", *HISTORY_KEY)
+    place = F.row_number().over(same.orderBy("received_ts", "sample_id", F.col("known").desc()))
     better = (
-        incoming.join(cur, on=HISTORY_KEY, how="left")
-        .where(
-            F.col("_rx").isNull()
-            | (F.col("received_ts") < F.col("_rx"))
-            | ((F.col("received_ts") == F.col("_rx")) & (F.col("sample_id") < F.col("_sid")))
-        )
-        .drop("_rx", "_sid")
+        copies.select("*", place.alias("place"), F.max("known").over(same).alias("replaces"))
+        .where((F.col("place") == 1) & ~F.col("known"))
+        .select(*columns, "replaces")
         .persist()
     )
-    changed_days = better.select("day").distinct()
-    if changed_days.limit(1).count() == 0:
-        better.unpersist()
-        return
-    kept = current.join(F.broadcast(changed_days), on="day", how="left_semi").join(
-        better.select(*HISTORY_KEY), on=HISTORY_KEY, how="left_anti"
-    )
-    merged = kept.unionByName(better.select(*[c.name for c in HISTORY_SCHEMA.fields]))
+    # stored rows are rarely replaced: counted first, so that few of them are broadcast
+    replaced = better.where("replaces").select(*[F.col(c).alias(f"_{c}") for c in HISTORY_KEY]).persist()
     try:
-        replace_partitions_from(spark, merged, path, ["day"], HISTORY_SCHEMA)
+        replaced.count()
+        n = better.count()
+        if not n:
+            return
+        changed_days = better.select("day").distinct()
+        is_replaced = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in HISTORY_KEY]
+        kept = of_days(current, changed_days).join(replaced, is_replaced, "left_anti")
+        merged = kept.select(*columns).unionByName(better.select(*columns).coalesce(-(-n // TASK_ROWS)))
+        replace_partitions(merged, path, ["day"], cluster=False)
     finally:
+        replaced.unpersist()
         better.unpersist()
 
 
+def of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of the given days; a missing day counts as one."""
+    wanted = F.broadcast(days.select(F.col("day").alias("_day")))
+    return rows.join(wanted, F.col("day").eqNullSafe(F.col("_day")), "left_semi")
+
+
 # the cut time that splits the landed rows into a stored history and a new batch
 UPSERT_CUT = dt.datetime(2026, 3, 5, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -132,7 +155,7 @@ def history_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime = UPSERT
     path = table_path(spark, data_dir, "upserted_history")
     early = f.samples.where(F.col("received_ts") < F.lit(cut))
     late = f.samples.where(F.col("received_ts") >= F.lit(cut))
-    replace_table(history_rows(early), path, ["day"])
+    replace_table(history_rows(early), path, ["day"], cluster=False)
     merge_batch(spark, path, late)
     return read_table(spark, path, HISTORY_SCHEMA)
 

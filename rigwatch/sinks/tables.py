@@ -5,16 +5,12 @@
   leaving the others untouched (dynamic partition overwrite).
 * ``read_table``          - read a written table back with its schema.
 
-A job that must read a table while replacing some of its partitions first
-writes the new partitions to a staging folder of its own (made and removed by
-the same run), since Spark cannot overwrite a path it is reading from.
+A job may read the table whose partitions it replaces: Spark writes the new
+partitions aside and puts them in place when all of them are complete.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +23,8 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    if partition_by:
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = True) -> None:
+    if partition_by and cluster:
         df = clustered(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -63,29 +59,3 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def staging_path(base: str) -> str:
-    """A fresh folder name next to ``base`` for one run's staged rows."""
-    parent = os.path.dirname(base.rstrip("/"))
-    return os.path.join(parent, "_staging", f"{os.path.basename(base.rstrip('/'))}-{uuid.uuid4().hex}")
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def replace_partitions_from(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: list[str], schema: T.StructType
-) -> None:
-    """Replace partitions of ``path`` with ``df`` even when ``df`` reads ``path``."""
-    stage = staging_path(path)
-    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-    try:
-        replace_partitions(read_table(spark, stage, schema), path, partition_by, cluster=False)
-    finally:
-        remove_own_folder(spark, stage)

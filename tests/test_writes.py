@@ -47,6 +47,27 @@ def test_merge_rewrites_only_touched_days(spark, sf_small):
     assert again == after
 
 
+def test_history_rows_reach_their_day_in_one_shuffle(spark, sf_small):
+    rows = ld.history_rows(Fleet(spark, sf_small).samples)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(day" in plan
+
+
+def test_merge_keeps_the_first_copy_even_without_account_or_time(spark, tmp_path):
+    # readings made up for this test
+    columns = "account string, coin string, poll_ts timestamp, worker string, hashrate double, hashrate_1h double, " \
+        "hashrate_24h double, last_share_ts timestamp, received_ts timestamp, sample_id long"
+    t = lambda minute: dt.datetime(2026, 3, 2, 0, minute, tzinfo=dt.timezone.utc)
+    row = lambda account, poll, worker, received, n: (account, "btc", poll, worker, 1.0, 1.0, 1.0, None, received, n)
+    first = [row("a", t(0), "w1", t(5), 1), row(None, t(0), "w1", t(5), 2), row("a", None, "w1", t(5), 3), row("a", t(0), "w2", t(5), 4)]
+    second = [row("a", t(0), "w1", t(3), 5), row(None, t(0), "w1", t(6), 6), row("a", None, "w2", t(6), 7), row("a", t(0), None, t(1), 8)]
+    path = str(tmp_path / "history")
+    for rows in (first, second, second, first):
+        ld.merge_batch(spark, path, spark.createDataFrame(rows, columns))
+        stored = sorted(r.sample_id for r in spark.read.parquet(path).collect())
+    assert stored == [2, 3, 4, 5, 7]
+
+
 def test_daily_report_export_is_idempotent(spark, sf_small):
     first = dl.daily_report_export(spark, sf_small).toPandas()
     base = dl.report_path(spark, sf_small)
