@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from rigwatch.functions.timeparts import MICROS_PER_DAY, micros, utc_day
 from rigwatch.operators import readings as rd
+from rigwatch.plans.loads import history_rows
 from rigwatch.session import table_path
 from rigwatch.sources.tables import load_stream, stream_location
-from rigwatch.streaming.versioned import STATE_LAYOUT, VersionedStore, run_stream, spread
+from rigwatch.streaming.versioned import STATE_LAYOUT, VersionedStore, run_stream
 
 KEY = ["account", "poll_ts", "worker"]
 HORIZON_DAYS = 5
@@ -51,24 +52,17 @@ class SampleLandingJob:
         self.horizon_us = horizon_days * MICROS_PER_DAY
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        try:
-            self._handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = rd.first_received(
-            batch.where(F.col("worker").isNotNull()).select(*rd.HISTORY_COLUMNS), KEY
-        ).withColumn("day", utc_day("poll_ts"))
-        bounds = fresh.agg(F.min("received_ts").alias("lo")).first()
-        if bounds["lo"] is None:
-            return
         # the distinct days of one micro-batch: a bounded list used for partition pruning
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        named = batch.where(F.col("worker").isNotNull())
+        found = named.groupBy(utc_day("poll_ts").alias("day")).agg(F.min(micros("received_ts")).alias("first")).collect()
+        if not found:
+            return
+        days = [r["day"] for r in found]
+        first_us = min((r["first"] for r in found if r["first"] is not None), default=None)
+        fresh = history_rows(batch)
         known = self.store.landed("history", HISTORY_SCHEMA, days) if batch_id > 0 else None
         if known is not None:
-            horizon = micros(F.lit(bounds["lo"])) - F.lit(self.horizon_us)
+            horizon = F.lit(first_us).cast("long") - F.lit(self.horizon_us)
             known = known.where(
                 (F.col("batch_id") < batch_id) & (micros("received_ts") >= horizon)
             ).select(*[F.col(k).alias(f"_{k}") for k in KEY], F.struct("received_ts", "sample_id").alias("_copy"))

@@ -158,6 +158,14 @@ def test_copies_received_together_keep_the_smaller_id_across_batches(spark, tmp_
     assert [r.sample_id for r in job.history().collect()] == [3]
 
 
+def test_first_batch_is_shuffled_once(spark, sf_small, tmp_path, monkeypatch):
+    job, landed = sample_stream.SampleLandingJob(spark, str(tmp_path / "state")), []
+    monkeypatch.setattr(job.store, "land", lambda name, rows, batch_id: landed.append(rows._jdf.queryExecution().toString()))
+    job.handle(load(spark, sf_small, "worker_samples"), 0)
+    plan = landed[0].split("== Physical Plan ==")[1]
+    assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(day" in plan
+
+
 def test_merged_runs_keep_the_newest_version_of_every_key(spark, tmp_path):
     """The versions here are made up for the test: batch n gives keys n % 3 and 9 new values."""
     key, value = T.StructType().add("k", "long"), T.StructType().add("k", "long").add("v", "long")
