@@ -4,16 +4,17 @@ Every string of LENGTH bytes that also starts in a document with a smaller doc_i
 removed. Strings are judged on the input and never cross documents.
 
 1. In every string of LENGTH bytes, the run of SEED bytes with the smallest hash is its
-   anchor. Equal strings have equal anchors, so only anchors that two documents share
-   can lie in a repeated string.
-2. Around shared anchors, documents send pieces of text to the first document that has
+   anchor. Equal strings have equal anchors, and they also agree on the NEAR bytes before
+   or on the NEAR bytes after the anchor. Only anchors for which two documents agree so
+   far can lie in a repeated string.
+2. Around these anchors, documents send pieces of text to the first document that has
    the anchor. Strings that are equal meet there, whatever documents they come from.
-3. There, the suffixes that begin at anchors are sorted by a merge sort. Two suffixes are
-   compared by their longest common extension, found by binary search over prefix hashes.
-   Neighbours in that order show how far each string reaches to the right; a hash of the
-   bytes before the anchor tells which of them also agree to the left.
-4. What is found is compared byte by byte. Should two hashes ever agree by chance, the
-   sort is repeated with other hashes.
+3. There, the suffixes that begin at anchors are sorted. Neighbours in that order show how
+   far each string reaches to the right. Suffixes with the same text before them as well
+   stand together, so only the first of them is compared further; for the others, a hash
+   of the bytes before the anchor tells which of them also agree to the left.
+4. What is found by hash is compared byte by byte. Should two hashes ever agree by chance,
+   the search is repeated with other hashes.
 
 Null text is empty. Documents without doc_id come after all others and are returned
 without one. Rows that share a doc_id do not remove each other's text. Texts that are not
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.llm.tables import map_arrow, read
@@ -36,6 +37,10 @@ from rigwatch.llm.words import hashed, mix, running_hash, sliding, span_hash, te
 LENGTH, SEED = 50, 16
 #: bytes of a string that may lie before its anchor
 LEAD = LENGTH - SEED
+#: a string has at least this many bytes before or after its anchor
+NEAR = LEAD // 2
+#: bits of an anchor's code for the bytes before it, and as many for those after it
+SIDE_BITS = 12
 #: suffixes sorted at once; a group of pieces is never cut
 SUFFIXES = 1 << 17
 _LAST = (1 << 63) - 1
@@ -43,18 +48,28 @@ _NONE = np.uint64(2**64 - 1)
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all texts whose boundaries are ``bounds``."""
+    """Positions and codes of the anchors of all texts whose boundaries are ``bounds``.
+
+    A code is made of a hash of the anchor and short hashes of the NEAR bytes before and after it.
+    """
     at = np.arange(len(data))
     end = np.repeat(bounds[1:], np.diff(bounds))
     whole = np.flatnonzero(at + SEED <= end)
     value = np.full(len(data), _NONE)
-    value[whole] = mix(span_hash(running_hash(hashed(256, 7)[data]), whole, whole + SEED)) >> np.uint64(1)
+    total = running_hash(hashed(256, 7)[data])
+    value[whole] = mix(span_hash(total, whole, whole + SEED)) >> np.uint64(1)
     least = sliding(value, LEAD + 1, np.minimum)
     least[at + LENGTH > end] = 0
     # an anchor is the least of some string that holds it
     most = sliding(least[::-1], LEAD + 1, np.maximum)[::-1]
     found = np.flatnonzero((value == most) & (most > 0))
-    return found, value[found].astype(np.int64)
+    row = np.searchsorted(bounds, found, "right") - 1
+    before = span_hash(total, np.maximum(found - NEAR, bounds[row]), found)
+    after = span_hash(total, found + SEED, np.minimum(found + SEED + NEAR, bounds[row + 1]))
+    code = value[found] & np.uint64((1 << 63 - 2 * SIDE_BITS) - 1)
+    for side in (before, after):
+        code = code << np.uint64(SIDE_BITS) | mix(side) >> np.uint64(64 - SIDE_BITS)
+    return found, code.astype(np.int64)
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
@@ -75,6 +90,22 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
     return map_arrow(docs, run, "rank long, anchor long")
 
 
+def shared_anchors(anchors: DataFrame) -> DataFrame:
+    """rank, anchor and owner (its first document) of anchors that may lie in a string of two documents."""
+    seed = F.shiftright("anchor", 2 * SIDE_BITS)
+    rows = anchors.repartition(seed).withColumn("seed", seed)
+    before = F.shiftright("anchor", SIDE_BITS).bitwiseAND((1 << SIDE_BITS) - 1)
+    after = F.col("anchor").bitwiseAND((1 << SIDE_BITS) - 1)
+
+    def several(*keys) -> Column:
+        same = Window.partitionBy("seed", *keys)
+        return F.min("rank").over(same) < F.max("rank").over(same)
+
+    rows = rows.withColumn("several", several()).where("several")
+    rows = rows.withColumn("before", several(before)).withColumn("after", several(after)).where("before or after")
+    return rows.select("rank", "anchor", F.min("rank").over(Window.partitionBy("seed")).alias("owner"))
+
+
 def shared_pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Text around the anchors that documents share, addressed to each anchor's first document."""
     rows = docs.join(shared, "rank").select("rank", F.xxhash64("text").alias("print"), "text", "anchors", "owners")
@@ -123,97 +154,95 @@ def _row_keys(anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
 
 
 class Suffixes:
-    """Suffixes of a text at the positions ``at``, each no longer than ``size`` bytes."""
-
-    def __init__(self, data: np.ndarray, at: np.ndarray, size: np.ndarray, seed: int):
-        self.data, self.at, self.size = np.append(data, 0), at, size
-        self.total = running_hash(hashed(256, seed)[data])
-
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the longest common extension of the suffixes a and b."""
-        low, high = np.zeros(len(a), np.int64), np.minimum(self.size[a], self.size[b])
-        x, y = self.at[a], self.at[b]
-        for _ in range(LENGTH.bit_length()):
-            middle = (low + high + 1) // 2
-            same = span_hash(self.total, x, x + middle) == span_hash(self.total, y, y + middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
-
-    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether suffix a sorts before suffix b; a suffix comes before its extensions."""
-        n = self.common(a, b)
-        ended = (n == self.size[a]) | (n == self.size[b])
-        return np.where(ended, self.size[a] < self.size[b], self.data[self.at[a] + n] < self.data[self.at[b] + n])
+    """Suffixes of a text at the positions ``at``: ``size`` bytes each, at most LENGTH, and ``lead`` bytes before them.
+
+    ``text`` has a row for each, with the suffix from column LEAD on; what is not part of it is 0.
+    """
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, size: np.ndarray, lead: np.ndarray | int):
+        self.size, self.lead = size, np.broadcast_to(lead, len(at))
+        padded = np.concatenate([np.zeros(LEAD, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+        width = LEAD + LENGTH
+        around = np.ndarray(len(data) + 1, f"V{width}", padded, strides=(1,))
+        self.text = around[at].view(np.uint8).reshape(-1, width)
+        cut = np.flatnonzero((self.lead < LEAD) | (size < LENGTH))
+        column = np.arange(width)
+        self.text[cut] *= (column >= LEAD - self.lead[cut, None]) & (column < LEAD + size[cut, None])
 
     def sort(self, group: np.ndarray) -> np.ndarray:
-        """Order of the suffixes within runs of equal ``group``, by merging sorted runs of growing width."""
-        order = np.arange(len(group))
-        first = np.searchsorted(group, group)
-        size = np.searchsorted(group, group, "right") - first
-        place, width = order - first, 1
-        while len(size) and width < size.max():
-            other = (place // width ^ 1) * width  # where the run begins that this one is merged with
-            rows = np.flatnonzero(other < size)
-            low, high = other[rows], np.minimum(other[rows] + width, size[rows])
-            is_left = other[rows] > place[rows]
-            for _ in range(width.bit_length()):
-                middle = np.minimum((low + high) // 2, size[rows] - 1)
-                there = order[first[rows] + middle]
-                # equal suffixes of the left run stay before those of the right one
-                passed = np.where(is_left, self.before(there, order[rows]), ~self.before(order[rows], there)) & (low < high)
-                low, high = np.where(passed, middle + 1, low), np.where(passed, high, middle)
-            target = np.arange(len(group))
-            target[rows] = first[rows] + np.minimum(place[rows] // width * width, other[rows]) + place[rows] % width + low - other[rows]
-            merged = np.empty_like(order)
-            merged[target] = order
-            order, width = merged, width * 2
-        return order
+        """Order of the suffixes by ``group`` and text; a suffix comes before its extensions.
+
+        Equal suffixes are ordered by the bytes before them, and stay as they are if these are equal too.
+        """
+        parts = [
+            group.astype(">u8").view(np.uint8).reshape(-1, 8),
+            self.text[:, LEAD:],
+            self.size.astype(np.uint8)[:, None],
+            self.text[:, :LEAD],
+            self.lead.astype(np.uint8)[:, None],
+        ]
+        key = np.concatenate(parts, axis=1)
+        return np.argsort(key.view(f"S{key.shape[1]}").ravel(), kind="stable")
 
 
 def repeated_spans(pieces: list[bytes], ranks: np.ndarray, anchors: list[bytes], seed: int = 8) -> tuple[np.ndarray, ...]:
     """Where pieces repeat strings of pieces with a smaller rank: (piece, start, end), merged."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     bounds = np.cumsum([0] + [len(p) for p in pieces])
-    counts = np.array([len(a) // 4 for a in anchors])
-    piece = np.repeat(np.arange(len(pieces)), counts)
+    piece = np.repeat(np.arange(len(pieces)), [len(a) // 4 for a in anchors])
     at = np.frombuffer(b"".join(anchors), np.int32) + bounds[piece]
-    group = span_hash(running_hash(hashed(256, seed)[data]), at, at + SEED)
-    order = np.argsort(group, kind="stable")
-    at, piece, group = at[order], piece[order], group[order]
+    order = np.argsort(ranks[piece], kind="stable")
+    at, piece = at[order], piece[order]
     lead, size = np.minimum(at - bounds[piece], LEAD), np.minimum(bounds[piece + 1] - at, LENGTH)
-    suffixes = Suffixes(data, at, size, seed)
-    order = suffixes.sort(group)
-    common = np.zeros(len(order), np.int64)
-    common[1:] = np.where(group[1:] == group[:-1], suffixes.common(order[:-1], order[1:]), 0)
-    at, lead, size, rank = at[order], lead[order], size[order], ranks[piece[order]]
-    starts, sources = [], []
+    suffixes = Suffixes(data, at, size, lead)
+    order = suffixes.sort(np.zeros(len(at)))
+    text, at, piece, lead, size = suffixes.text[order], at[order], piece[order], lead[order], size[order]
+    rank = ranks[piece]
+    same = text[1:] == text[:-1]
+    right = same[:, LEAD:]
+    common = np.zeros(len(at), np.int64)
+    common[1:] = np.minimum(np.where(right.all(axis=1), LENGTH, right.argmin(axis=1)), np.minimum(size[1:], size[:-1]))
+
+    # where all bytes around the anchor are those of an earlier document, every string there is repeated
+    new = np.ones(len(at), bool)
+    new[1:] = ~same.all(axis=1) | (size[1:] != size[:-1]) | (lead[1:] != lead[:-1])
+    copy = rank > rank[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+    whole = np.flatnonzero(copy & (lead + size >= LENGTH))
+    found = [(piece[whole], at[whole] - lead[whole], at[whole] + size[whole])]
+
+    # the rest is compared string by string, if anything else has the anchor
+    rest = np.flatnonzero(~copy)
+    run = np.cumsum(common[rest] < SEED)
+    rest = rest[np.bincount(run)[run] > 1]
+    text, at, piece, lead, size, rank, common = (x[rest] for x in (text, at, piece, lead, size, rank, common))
+    codes, left = hashed(256, seed), np.zeros(len(at), np.uint64)
     for before in range(LEAD + 1):
         # strings with this many bytes before the anchor: equal to the right within a run, to the left by hash
+        if before:
+            left = mix(left + codes[text[:, LEAD - before]])
         run = np.cumsum(common < LENGTH - before)
         rows = np.flatnonzero((lead >= before) & (size >= LENGTH - before))
-        left = span_hash(suffixes.total, at[rows] - before, at[rows])
-        key = mix(left ^ mix(run[rows].astype(np.uint64)))
+        key = mix(left[rows] ^ mix(run[rows].astype(np.uint64)))
         by = np.lexsort((rank[rows], key))
         new = np.ones(len(rows), bool)
         new[1:] = key[by][1:] != key[by][:-1]
-        source = rows[by][np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
-        later = rank[rows[by]] > rank[source]
-        starts.append(at[rows[by][later]] - before)
-        sources.append(at[source[later]] - before)
-    start, source = np.concatenate(starts), np.concatenate(sources)
-    for part in range(0, len(start), 1 << 16):
-        reach = np.arange(LENGTH)
-        a, b = start[part : part + (1 << 16), None] + reach, source[part : part + (1 << 16), None] + reach
-        if (data[a] != data[b]).any():
+        rows, source = rows[by], rows[by][np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
+        later = rank[rows] > rank[source]
+        rows, source = rows[later], source[later]
+        string = slice(LEAD - before, LEAD - before + LENGTH)
+        if (text[rows, string] != text[source, string]).any():
             return repeated_spans(pieces, ranks, anchors, seed + 1)
-    start = np.unique(start)
+        found.append((piece[rows], at[rows] - before, at[rows] - before + LENGTH))
+
+    piece, start, end = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(start, kind="stable")
+    piece, start, end = piece[order], start[order], np.maximum.accumulate(end[order])
     new = np.ones(len(start), bool)
-    new[1:] = np.diff(start) > LENGTH
-    new[1:] |= np.searchsorted(bounds, start[1:], "right") != np.searchsorted(bounds, start[:-1], "right")
+    new[1:] = (start[1:] > end[:-1]) | (piece[1:] != piece[:-1])
     first = np.flatnonzero(new)
-    end = start[np.append(first[1:], len(start)) - 1] + LENGTH if len(start) else start
-    found = np.searchsorted(bounds, start[first], "right") - 1
-    return found, start[first] - bounds[found], end - bounds[found]
+    end = end[np.append(first[1:], len(start)) - 1] if len(start) else end
+    piece = piece[first]
+    return piece, start[first] - bounds[piece], end - bounds[piece]
 
 
 def repeated_parts(pieces: DataFrame) -> DataFrame:
@@ -258,11 +287,8 @@ def repeated_parts(pieces: DataFrame) -> DataFrame:
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the remaining bytes) of every document."""
     docs = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("rank"), F.coalesce("text", F.lit("")).alias("text"))
-    same = Window.partitionBy("anchor")
     shared = (
-        anchor_rows(docs)
-        .select("rank", "anchor", F.min("rank").over(same).alias("owner"), F.max("rank").over(same).alias("last"))
-        .where("owner < last")
+        shared_anchors(anchor_rows(docs))
         .groupBy("rank")
         .agg(F.collect_list("anchor").alias("anchors"), F.collect_list("owner").alias("owners"))
     )

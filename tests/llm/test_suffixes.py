@@ -70,3 +70,15 @@ def test_suffixes_sort_like_their_text():
     order = suffixes.Suffixes(data, at, size, 1).sort(group)
     text = [(int(group[i]), data[at[i] : at[i] + size[i]].tobytes()) for i in range(700)]
     assert [text[i] for i in order] == sorted(text) and sorted(order) == list(range(700))
+
+
+def test_only_anchors_of_common_strings_are_shared(spark):
+    draw = random.Random(4)
+    phrase, passage = ("".join(draw.choices("abcdefgh", k=k)) for k in (20, 90))
+    noise = ["".join(draw.choices("abcdefgh", k=120)) for _ in range(80)]
+    # a short phrase in every text, a long passage in two
+    texts = [noise[2 * i] + phrase + noise[2 * i + 1] + (passage if i in (3, 30) else "") for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "rank long, text string")
+    found = suffixes.shared_anchors(suffixes.anchor_rows(docs)).collect()
+    assert {(r.rank, r.owner) for r in found} >= {(3, 3), (30, 3)}
+    assert len({r.rank for r in found} - {3, 30}) <= 2
