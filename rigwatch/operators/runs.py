@@ -13,6 +13,8 @@ of cycles in the history (96 a day) however large the account is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +40,16 @@ def with_run_id(states: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return marked.withColumn("run_id", F.sum(F.col("run_start").cast("int")).over(running))
 
 
-def with_run_length(numbered: DataFrame) -> DataFrame:
-    """Add ``run_readings``: the number of readings in each reading's run.
+def with_long_run(numbered: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Add ``long_run``: whether the run goes on from this reading for ``long_run_minutes`` at least.
 
-    The window is keyed by (account, worker, run_id), which the (account,
-    worker) partitioning of ``with_run_id`` already satisfies: no new shuffle.
+    At the reading that opens a run this tells whether the whole run is long. It looks
+    ahead in the order that ``with_run_id`` has sorted, so nothing is sorted again.
     """
-    w = Window.partitionBy(*MACHINE, "run_id")
-    return numbered.withColumn("run_readings", F.count(F.lit(1)).over(w))
+    ahead = max(math.ceil(params.long_run_minutes / params.poll_minutes) - 1, 0)
+    w = Window.partitionBy(*MACHINE).orderBy("poll_ts")
+    same_run = F.lead("run_id", ahead).over(w) == F.col("run_id")
+    return numbered.withColumn("long_run", F.coalesce(same_run, F.lit(False)))
 
 
 def runs(states: DataFrame, params: Params = DEFAULT) -> DataFrame:

@@ -165,13 +165,13 @@ DAILY_REPORT_SCHEMA = T.StructType(
 def build_daily_report(states: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The daily report rows from labelled readings (whole history).
 
-    One pass: each reading is marked with whether it opens a run and how long
-    its run is (windows over the machine's readings), then a single
+    One pass: each reading is marked with whether it opens a run and whether
+    that run is long (windows over the machine's readings), then a single
     aggregate per (day, account, worker) yields the counts and the flags of
     the runs that start that day.
     """
-    marked = rn.with_run_length(rn.with_run_id(states.select("account", "worker", "poll_ts", "state"), params))
-    long_run = F.col("run_readings") * F.lit(params.poll_minutes) >= F.lit(params.long_run_minutes)
+    marked = rn.with_long_run(rn.with_run_id(states.select("account", "worker", "poll_ts", "state"), params), params)
+    long_run = F.col("long_run")
     opens = F.col("run_start")
     offline = F.col("state") == OFFLINE
     low = F.col("state") == LOW

@@ -15,6 +15,7 @@ from rigwatch.operators import readings as rd
 from rigwatch.operators import routing as rt
 from rigwatch.operators import runs as rn
 from rigwatch.operators.quantiles import relative_quantiles
+from rigwatch.plans.daily import build_daily_report
 from rigwatch.plans.snapshots import stack_sources
 from rigwatch.sources.tables import ALERT_ROUTES, POOL_POLLS, WORKER_SAMPLES
 
@@ -84,6 +85,17 @@ def test_runs_follow_the_worked_example(spark):
     ])
 
 
+def test_daily_report_finds_long_runs_in_one_sort(spark):
+    # offline for 60 minutes (long), for 45 (not long), and across a gap (two short runs)
+    polls = {"a": [0, 15, 30, 45], "b": [0, 15, 30], "c": [0, 15, 45, 60]}
+    rows = [("acc", w, at(m), "offline") for w, minutes in polls.items() for m in minutes]
+    states = spark.createDataFrame(rows, "account string, worker string, poll_ts timestamp, state string")
+    report = build_daily_report(states)
+    assert {r.worker: r.long_offline for r in report.collect()} == {"a": True, "b": False, "c": False}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("Sort [") == 1
+
+
 def test_quiet_hours_bounds(spark):
     hours = spark.createDataFrame([(h,) for h in range(24)], "h int")
     quiet = [r["h"] for r in hours.where(in_hours(F.col("h"), 23, 7)).orderBy("h").collect()]
