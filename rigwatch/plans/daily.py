@@ -261,8 +261,8 @@ def daily_report_export(spark: SparkSession, data_dir: str, days: list[dt.date]
     return summary.select("day", "rows", "flagged", "accounts")
 
 
-def report_for_days(states: DataFrame, days: list, params: Params = DEFAULT) -> DataFrame:
-    """The daily report rows of the given days, reading only what they depend on.
+def near_days(states: DataFrame, days: list, params: Params = DEFAULT) -> DataFrame:
+    """The readings that the daily report rows of the given days depend on.
 
     A day's rows need its own readings, the reading one poll interval before
     it (does its first reading continue a run?) and ``long_run_minutes`` after
@@ -275,7 +275,12 @@ def report_for_days(states: DataFrame, days: list, params: Params = DEFAULT) ->
     for d in days:
         start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
         near = near | ((F.col("poll_ts") >= F.lit(start - before)) & (F.col("poll_ts") < F.lit(start + after)))
-    return build_daily_report(states.where(near), params).where(F.col("day").isin(days))
+    return states.where(near)
+
+
+def report_for_days(states: DataFrame, days: list, params: Params = DEFAULT) -> DataFrame:
+    """The daily report rows of the given days, reading only what they depend on."""
+    return build_daily_report(near_days(states, days, params), params).where(F.col("day").isin(days))
 
 
 def restate_days(spark: SparkSession, data_dir: str, listing: DataFrame) -> None:

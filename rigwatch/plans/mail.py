@@ -16,10 +16,10 @@ from rigwatch.functions.charts import status_chart
 from rigwatch.functions.timeparts import utc_day, utc_hour
 from rigwatch.operators import routing as rt
 from rigwatch.plans.context import Fleet
-from rigwatch.plans.daily import DAILY_REPORT_SCHEMA, build_daily_report, hourly_states, report_for_days
+from rigwatch.plans.daily import build_daily_report, hourly_states, near_days, report_for_days
 from rigwatch.plans.oracle_parts import ROUTES, RUNS, with_ctes
-from rigwatch.session import table_path
-from rigwatch.sinks.tables import clustered, read_table
+from rigwatch.session import checkpoint_dir, table_path
+from rigwatch.sinks.tables import clustered, read_table, stored_for_now
 
 EMAIL = "email"
 FLAGS = ("long_offline", "frequent_offline", "sustained_low", "frequent_low")
@@ -29,13 +29,23 @@ def account_key() -> Column:
     return F.sha2("account", 256).substr(1, 16)
 
 
+def one_file_each(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring the rows of each small file together, and spread the files over all tasks of a shuffle.
+
+    Writing them takes time by their number, not by their bytes, by which adaptive
+    execution would put them all into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def store(rows: DataFrame, path: str, days: list[dt.date] | None, keys: list[str], form: str = "parquet") -> None:
     """Write rows under their day and further ``keys``: everything anew, or the given days whole."""
+    gather = one_file_each if keys else clustered
     parts = [(path, ["day", *keys], rows)]
     if days is not None:
         parts = [(f"{path}/day={day}", keys, rows.where(F.col("day") == F.lit(day)).drop("day")) for day in days]
     for place, by, part in parts:
-        writer = (clustered(part, by) if by else part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = (gather(part, by) if by else part).write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer.partitionBy(*by) if by else writer).format(form).save(place)
 
 
@@ -43,13 +53,12 @@ def of_days(rows: DataFrame, days: list[dt.date] | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("day").isin(days))
 
 
-def stored_series(f: Fleet, days: list[dt.date] | None) -> DataFrame:
-    """The hourly counts behind the charts, stored by day and account, and read back."""
-    path = table_path(f.spark, f.data_dir, "mail/series")
-    states = f.states if days is None else f.states.where(utc_day("poll_ts").isin(days))
-    series = hourly_states(states).withColumn("day", utc_day("hour_start"))
-    store(series.withColumn("account_key", account_key()), path, days, ["account_key"])
-    return of_days(read_table(f.spark, path, series.schema), days)
+def stored_series(f: Fleet, states: DataFrame, days: list[dt.date] | None) -> DataFrame:
+    """The hourly counts behind the charts, stored by day and account."""
+    checkpoint_dir(f.spark)
+    series = of_days(hourly_states(states).withColumn("day", utc_day("hour_start")), days).checkpoint()
+    store(series.withColumn("account_key", account_key()), table_path(f.spark, f.data_dir, "mail/series"), days, ["account_key"])
+    return series
 
 
 def draw_charts(series: DataFrame) -> DataFrame:
@@ -60,13 +69,19 @@ def draw_charts(series: DataFrame) -> DataFrame:
     return drawn.select("day", "account", "readings", status_chart(F.col("account"), F.col("day"), F.col("bars")).alias("chart"))
 
 
+def stored_charts(f: Fleet, states: DataFrame, days: list[dt.date] | None) -> DataFrame:
+    """The charts, stored as one file each next to the counts they show."""
+    charts = draw_charts(stored_series(f, states, days))
+    files = charts.select("day", account_key().alias("account_key"), "chart")
+    store(files, table_path(f.spark, f.data_dir, "mail/charts"), days, ["account_key"], "text")
+    return charts
+
+
 def daily_status_charts(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None) -> DataFrame:
     """Each account's status chart of each day (or of ``days``), stored as one file per chart
     next to the counts it shows."""
-    charts = draw_charts(stored_series(Fleet(spark, data_dir), days))
-    files = charts.select("day", account_key().alias("account_key"), "chart")
-    store(files, table_path(spark, data_dir, "mail/charts"), days, ["account_key"], "text")
-    return charts
+    f = Fleet(spark, data_dir)
+    return stored_charts(f, f.states if days is None else f.states.where(utc_day("poll_ts").isin(days)), days)
 
 
 DAILY_REPORT_MAIL_SQL = with_ctes(
@@ -104,12 +119,16 @@ def daily_report_mail(spark: SparkSession, data_dir: str, days: list[dt.date] |
     """
     f = Fleet(spark, data_dir)
     base = table_path(spark, data_dir, "mail")
-    report = build_daily_report(f.states, f.params) if days is None else report_for_days(f.states, days, f.params)
-    store(report.withColumn("account_key", account_key()), f"{base}/reports", days, ["account_key"])
-    daily_status_charts(spark, data_dir, days)
-
-    stored = of_days(read_table(spark, f"{base}/reports", DAILY_REPORT_SCHEMA), days)
-    counts = stored.groupBy("day", "account").agg(
+    checkpoint_dir(spark)
+    states = f.states if days is None else near_days(f.states, days, f.params)
+    # the report and the charts both go over all readings
+    with stored_for_now(states.select("account", "worker", "poll_ts", "state")) as states:
+        report = build_daily_report(states, f.params) if days is None else report_for_days(states, days, f.params)
+        report = report.checkpoint()
+        store(report.withColumn("account_key", account_key()), f"{base}/reports", days, ["account_key"])
+        stored_charts(f, states, days)
+
+    counts = report.groupBy("day", "account").agg(
         F.count(F.lit(1)).alias("machines"), *[F.count_if(flag).alias(flag) for flag in FLAGS]
     )
     part = F.concat(F.lit("/day="), F.col("day").cast("string"), F.lit("/account_key="), account_key())

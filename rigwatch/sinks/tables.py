@@ -4,6 +4,7 @@
 * ``replace_partitions``  - rewrite only the partitions present in the new rows,
   leaving the others untouched (dynamic partition overwrite).
 * ``read_table``          - read a written table back with its schema.
+* ``stored_for_now``      - rows stored while a job goes over them several times.
 
 A job may read the table whose partitions it replaces: Spark writes the new
 partitions aside and puts them in place when all of them are complete.
@@ -11,10 +12,16 @@ partitions aside and puts them in place when all of them are complete.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rigwatch.session import checkpoint_dir
+
 
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Bring the rows of each output partition together before a partitioned write,
@@ -59,3 +66,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once and read them from the shared checkpoint folder until the block ends.
+
+    They are stored by column, so each reading takes only the columns it needs.
+    """
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    try:
+        rows.write.parquet(path)
+        yield read_table(spark, path, rows.schema)
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)

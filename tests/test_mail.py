@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 import xml.etree.ElementTree as ET
 from fractions import Fraction
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rigwatch.functions.charts import status_chart
 from rigwatch.functions.counts import count_to_int
 from rigwatch.plans import daily, mail
+from rigwatch.session import table_path
 from tests.frames import assert_same, run_sql
 
 
@@ -38,6 +40,15 @@ def test_mailing_a_day_again_replaces_only_its_messages(spark, sf_small):
     assert spark.read.parquet(outbox).count() == before
 
 
+def test_many_small_files_are_spread_over_the_tasks(spark, sf_small):
+    mail.daily_status_charts(spark, sf_small)
+    for kind in ("series", "charts"):
+        files = glob.glob(f"{table_path(spark, sf_small, f'mail/{kind}')}/day=*/account_key=*/part-*")
+        folders = {os.path.dirname(f) for f in files}
+        tasks = {os.path.basename(f).split("-")[1] for f in files}
+        assert len(files) == len(folders) > 8 and len(tasks) > 4
+
+
 def test_charts_hold_every_count_once(spark, sf_small):
     series = {(r.account, r.hour_start.replace(tzinfo=None), r.state): r.readings for r in daily.status_chart_series(spark, sf_small).collect()}
     seen = {}
